@@ -53,14 +53,20 @@ def global_rank(
 ) -> DataFrame:
     """Add ``rank_col`` (1..n, no ties) and ``_n`` (row count) by (value, id).
 
-    Nulls in ``value`` sort last.  The sorted rows are checkpointed to the
-    shared folder so that the partition sizes and the row numbers are taken
-    from the same materialised data.
+    Nulls in ``value`` sort last.
+    """
+    return rank_by(df, _sort_columns(value, id_col, descending), rank_col)
+
+
+def rank_by(df: DataFrame, order: list[Column], rank_col: str) -> DataFrame:
+    """Add ``rank_col`` (1..n) and ``_n`` (row count) for a total ``order``.
+
+    The sorted rows are checkpointed to the shared folder so that the
+    partition sizes and the row numbers are taken from the same
+    materialised data.
     """
     pos = "_pos"
-    ordered = df.orderBy(*_sort_columns(value, id_col, descending)).withColumn(
-        pos, F.monotonically_increasing_id()
-    )
+    ordered = df.orderBy(*order).withColumn(pos, F.monotonically_increasing_id())
     ordered = cut_lineage(ordered)
     part = F.shiftright(F.col(pos), _ROW_BITS)
     sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))

@@ -94,3 +94,101 @@ def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     return extracts.revenue_by_state(r.shop_orders, r.shop_customers, r.order_items)
+
+
+# --- churn -----------------------------------------------------------------
+
+from orderlens.plans import churn_features as cf  # noqa: E402
+from orderlens.plans import churn_model as cm  # noqa: E402
+from orderlens.session import cut_lineage  # noqa: E402
+
+
+def _features(r: RawTables) -> DataFrame:
+    return cf.churn_features(
+        r.shop_orders,
+        r.shop_customers,
+        r.order_items,
+        r.products,
+        r.category_translation,
+        r.sellers,
+        r.order_reviews,
+    )
+
+
+def first_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return cf.first_orders(r.shop_orders, r.shop_customers)
+
+
+def order_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return cf.order_review_scores(r.order_reviews, r.shop_orders)
+
+
+def churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _features(_raw(spark, source_dir))
+
+
+def churn_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cf.churn_rate(_features(_raw(spark, source_dir)))
+
+
+def churn_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cf.churn_breakdown(_features(_raw(spark, source_dir)))
+
+
+def label_encode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cf.label_encode(_features(_raw(spark, source_dir)))
+
+
+def feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cf.feature_matrix(_features(_raw(spark, source_dir)))
+
+
+def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    split = cm.split_features(_features(_raw(spark, source_dir)))
+    return split.select("unique_customer_id", "category", "seller_state", "churned", "split")
+
+
+def class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    split = cm.split_features(_features(_raw(spark, source_dir)))
+    from orderlens.operators.sampling import class_weights as weights
+
+    return weights(split.where("split = 'train'"), "churned")
+
+
+def _trained(spark: SparkSession, source_dir: str) -> cm.TrainedChurnModel:
+    features = cut_lineage(_features(_raw(spark, source_dir)))
+    return cm.train_churn_model(features)
+
+
+def churn_train(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cm.training_summary(spark, _trained(spark, source_dir))
+
+
+def churn_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cm.churn_scores(_trained(spark, source_dir))
+
+
+def classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cm.classification_report(cm.test_scores(_trained(spark, source_dir)))
+
+
+def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cm.roc_auc(cm.test_scores(_trained(spark, source_dir)))
+
+
+def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cm.confusion_matrix(cm.test_scores(_trained(spark, source_dir)))
+
+
+def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cm.feature_importance(spark, _trained(spark, source_dir))
+
+
+def churn_risk_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cm.churn_risk_by_category(cm.churn_scores(_trained(spark, source_dir)))
+
+
+def high_risk_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cm.high_risk_customers(cm.churn_scores(_trained(spark, source_dir)))
