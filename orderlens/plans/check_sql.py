@@ -204,3 +204,201 @@ FROM j JOIN prod p USING (product_id)
 UNION ALL
 SELECT 'by_order', CAST(coalesce(sum(price), 0) AS DECIMAL(28,2)), count(DISTINCT order_id) FROM j WHERE has_c AND purchase_date IS NOT NULL
 """
+
+_FIRST = """
+po AS (SELECT o.*, c.unique_customer_id FROM orders_d o JOIN cust c USING (customer_id)),
+fo AS (SELECT *, row_number() OVER (PARTITION BY unique_customer_id
+                  ORDER BY purchase_date ASC NULLS LAST, purchase_ts ASC NULLS LAST, order_id) AS rn,
+              count(*) OVER (PARTITION BY unique_customer_id) AS total_orders
+       FROM po),
+f AS (SELECT * FROM fo WHERE rn = 1)
+"""
+
+FIRST_ORDERS_SQL = f"""
+WITH {_ORDERS}, {_FIRST}
+SELECT unique_customer_id, order_id, purchase_date, total_orders FROM f
+"""
+
+ORDER_REVIEW_SCORES_SQL = """
+WITH rv AS (SELECT order_id, avg(review_score) AS s FROM order_reviews WHERE review_score IS NOT NULL GROUP BY 1)
+SELECT o.order_id, coalesce(rv.s, 3.0) AS review_score FROM shop_orders o LEFT JOIN rv USING (order_id)
+"""
+
+_FEATURES = f"""
+{_FIRST},
+sel AS (SELECT seller_id, {_strip('upper(seller_state)')} AS seller_state FROM sellers),
+rv AS (SELECT order_id, avg(review_score) AS s FROM order_reviews WHERE review_score IS NOT NULL GROUP BY 1),
+g AS (SELECT f.unique_customer_id, f.order_id, f.purchase_date, f.total_orders, p.category, s.seller_state,
+             sum(i.price) AS tp, sum(i.freight_value) AS tf, count(*) AS ic,
+             date_diff('day', f.purchase_ts, f.delivered_at) AS dd,
+             date_diff('day', f.delivered_at, f.estimated_at) AS de
+      FROM f JOIN items_p i USING (order_id) JOIN prod p USING (product_id) JOIN sel s USING (seller_id)
+      GROUP BY f.unique_customer_id, f.order_id, f.purchase_date, f.total_orders, p.category, s.seller_state,
+               f.purchase_ts, f.delivered_at, f.estimated_at),
+feat AS (
+  SELECT unique_customer_id, order_id, purchase_date, total_orders,
+         CAST(CASE WHEN total_orders = 1 THEN 1 ELSE 0 END AS INTEGER) AS churned,
+         CAST(tp AS DOUBLE) AS total_price, CAST(tf AS DOUBLE) AS total_freight, ic AS item_count,
+         category, seller_state, CAST(dd AS INTEGER) AS delivery_days, CAST(de AS INTEGER) AS days_early_or_late,
+         coalesce(rv.s, 3.0) AS review_score
+  FROM g LEFT JOIN rv USING (order_id) WHERE dd >= 0)
+"""
+
+CHURN_FEATURES_SQL = f"""
+WITH {_ORDERS}, {_FEATURES}
+SELECT * FROM feat
+"""
+
+CHURN_RATE_SQL = f"""
+WITH {_ORDERS}, {_FEATURES}
+SELECT count(*) AS feature_rows, {_pct('sum(churned)', 'count(*)')} AS churn_rate_pct FROM feat
+"""
+
+CHURN_BREAKDOWN_SQL = f"""
+WITH {_ORDERS}, {_FEATURES},
+pp AS (SELECT unique_customer_id, max(churned) AS c FROM feat GROUP BY 1),
+k AS (SELECT CASE WHEN c = 1 THEN 'Churned' ELSE 'Returned' END AS outcome, count(*) AS people FROM pp GROUP BY 1)
+SELECT outcome, people, {_pct('people', '(SELECT sum(people) FROM k)')} AS percentage FROM k ORDER BY outcome
+"""
+
+LABEL_ENCODE_SQL = f"""
+WITH {_ORDERS}, {_FEATURES},
+e AS (SELECT unique_customer_id, coalesce(category, 'unknown') AS category,
+             coalesce(seller_state, 'unknown') AS seller_state FROM feat)
+SELECT unique_customer_id, category, seller_state,
+       CAST(dense_rank() OVER (ORDER BY category) - 1 AS INTEGER) AS category_encoded,
+       CAST(dense_rank() OVER (ORDER BY seller_state) - 1 AS INTEGER) AS seller_state_encoded
+FROM e
+"""
+
+# --- cleaning and the star schema -------------------------------------------
+
+CLEAN_ORDERS_SQL = f"""
+SELECT order_id, customer_id, order_status,
+       {_ts('order_purchase_timestamp')} AS order_purchase_timestamp,
+       {_ts('order_approved_at')} AS order_approved_at,
+       {_ts('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+       {_ts('order_delivered_customer_date')} AS order_delivered_customer_date,
+       {_ts('order_estimated_delivery_date')} AS order_estimated_delivery_date,
+       coalesce(order_status = 'delivered', false) AS is_delivered
+FROM shop_orders
+"""
+
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT customer_id, customer_unique_id AS unique_customer_id, customer_zip_code_prefix AS zip_code,
+       {_strip(_title('customer_city'))} AS city, {_strip('upper(customer_state)')} AS state
+FROM shop_customers
+"""
+
+DIM_CUSTOMERS_SQL = CLEAN_CUSTOMERS_SQL
+
+CLEAN_SELLERS_SQL = f"""
+SELECT seller_id, seller_zip_code_prefix, {_strip(_title('seller_city'))} AS seller_city,
+       {_strip('upper(seller_state)')} AS seller_state
+FROM sellers
+"""
+
+DIM_SELLERS_SQL = f"""
+SELECT seller_id, seller_zip_code_prefix AS zip_code, {_strip(_title('seller_city'))} AS city,
+       {_strip('upper(seller_state)')} AS state
+FROM sellers
+"""
+
+_CATEGORY_LABEL = _strip(_title("replace(coalesce(t.product_category_name_english, 'unknown'), '_', ' ')"))
+
+CLEAN_PRODUCTS_SQL = f"""
+SELECT p.product_id, p.product_category_name, {_CATEGORY_LABEL} AS category_english,
+       CAST(coalesce(product_name_lenght, 0) AS INTEGER) AS product_name_lenght,
+       CAST(coalesce(product_description_lenght, 0) AS INTEGER) AS product_description_lenght,
+       CAST(coalesce(product_photos_qty, 0) AS INTEGER) AS product_photos_qty,
+       coalesce(product_weight_g, 0.0) AS product_weight_g, coalesce(product_length_cm, 0.0) AS product_length_cm,
+       coalesce(product_height_cm, 0.0) AS product_height_cm, coalesce(product_width_cm, 0.0) AS product_width_cm
+FROM products p LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name
+"""
+
+DIM_PRODUCTS_SQL = f"""
+SELECT p.product_id, {_CATEGORY_LABEL} AS category_english,
+       coalesce(product_weight_g, 0.0) AS weight_g, coalesce(product_length_cm, 0.0) AS length_cm,
+       coalesce(product_height_cm, 0.0) AS height_cm, coalesce(product_width_cm, 0.0) AS width_cm
+FROM products p LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name
+"""
+
+CLEAN_ORDER_ITEMS_SQL = f"""
+SELECT order_id, order_item_id, product_id, seller_id, {_ts('shipping_limit_date')} AS shipping_limit_date,
+       price, freight_value
+FROM order_items WHERE price > 0
+"""
+
+FACT_ORDER_ITEMS_SQL = """
+SELECT order_id, product_id, seller_id, price, freight_value AS freight, order_item_id AS quantity
+FROM order_items WHERE price > 0
+"""
+
+FACT_ORDERS_SQL = f"""
+SELECT order_id, customer_id, order_status, CAST({_ts('order_purchase_timestamp')} AS DATE) AS purchase_date,
+       {_ts('order_purchase_timestamp')} AS purchase_timestamp,
+       {_ts('order_delivered_customer_date')} AS order_delivered_customer_date,
+       {_ts('order_estimated_delivery_date')} AS order_estimated_delivery_date,
+       coalesce(order_status = 'delivered', false) AS is_delivered
+FROM shop_orders
+"""
+
+_BOUNDS = f"(SELECT min(CAST({_ts('order_purchase_timestamp')} AS DATE)) AS lo, max(CAST({_ts('order_purchase_timestamp')} AS DATE)) AS hi FROM shop_orders)"
+
+DIM_DATE_SQL = f"""
+WITH b AS {_BOUNDS},
+days AS (SELECT CAST(d AS DATE) AS d FROM b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(d))
+SELECT d AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name,
+       CAST(quarter(d) AS INTEGER) AS quarter, dayname(d) AS weekday, isodow(d) >= 6 AS is_weekend
+FROM days
+"""
+
+PRIMARY_KEY_CHECK_SQL = f"""
+WITH keys AS (
+  SELECT 'dim_customers' AS table_name, customer_id AS k FROM shop_customers
+  UNION ALL SELECT 'fact_orders', order_id FROM shop_orders
+  UNION ALL SELECT 'dim_sellers', seller_id FROM sellers
+  UNION ALL SELECT 'dim_date', CAST(date AS VARCHAR) FROM ({DIM_DATE_SQL})
+  UNION ALL SELECT 'dim_products', p.product_id FROM products p
+            LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name),
+g AS (SELECT table_name, k, count(*) AS n FROM keys GROUP BY 1, 2)
+SELECT table_name, k AS key_value, CASE WHEN k IS NULL THEN 'null' ELSE 'repeated' END AS problem, n AS occurrences
+FROM g WHERE k IS NULL OR n > 1
+"""
+
+FOREIGN_KEY_CHECK_SQL = """
+WITH ip AS (SELECT * FROM order_items WHERE price > 0)
+SELECT 'orders.customer_id' AS relation, customer_id AS key_value, count(*) AS child_rows FROM shop_orders
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'items.order_id', order_id, count(*) FROM ip
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'items.product_id', product_id, count(*) FROM ip
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'items.seller_id', seller_id, count(*) FROM ip
+WHERE seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM sellers WHERE seller_id IS NOT NULL) GROUP BY 2
+"""
+
+LOAD_VERIFICATION_SQL = f"""
+SELECT 'dim_customers' AS table_name, count(*) AS row_count FROM shop_customers
+UNION ALL SELECT 'dim_products', count(*) FROM products p
+  LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name
+UNION ALL SELECT 'dim_sellers', count(*) FROM sellers
+UNION ALL SELECT 'dim_date', count(*) FROM ({DIM_DATE_SQL})
+UNION ALL SELECT 'fact_orders', count(*) FROM shop_orders
+UNION ALL SELECT 'fact_order_items', count(*) FROM order_items WHERE price > 0
+"""
+
+RAW_DATASET_LOAD_SQL = """
+SELECT 'shop_customers' AS table_name, count(*) AS rows, 5 AS columns FROM shop_customers
+UNION ALL SELECT 'shop_orders', count(*), 8 FROM shop_orders
+UNION ALL SELECT 'order_items', count(*), 7 FROM order_items
+UNION ALL SELECT 'products', count(*), 9 FROM products
+UNION ALL SELECT 'sellers', count(*), 4 FROM sellers
+UNION ALL SELECT 'category_translation', count(*), 2 FROM category_translation
+UNION ALL SELECT 'order_reviews', count(*), 7 FROM order_reviews
+UNION ALL SELECT 'order_payments', count(*), 5 FROM order_payments
+UNION ALL SELECT 'geolocation', count(*), 5 FROM geolocation
+"""

@@ -192,3 +192,133 @@ def churn_risk_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def high_risk_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return cm.high_risk_customers(cm.churn_scores(_trained(spark, source_dir)))
+
+
+# --- cleaning, star schema, checks and whole jobs ---------------------------
+
+from orderlens.operators import clean, star  # noqa: E402
+from orderlens.plans import jobs, warehouse  # noqa: E402
+from orderlens.session import new_work_path  # noqa: E402
+from orderlens.sources.raw import raw_dataset_shapes  # noqa: E402
+
+
+def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.clean_orders(_raw(spark, source_dir).shop_orders)
+
+
+def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.clean_customers(_raw(spark, source_dir).shop_customers)
+
+
+def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return clean.clean_products(r.products, r.category_translation)
+
+
+def clean_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.clean_order_items(_raw(spark, source_dir).order_items)
+
+
+def clean_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.clean_sellers(_raw(spark, source_dir).sellers)
+
+
+def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.dim_customers(_raw(spark, source_dir).shop_customers)
+
+
+def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return star.dim_products(r.products, r.category_translation)
+
+
+def dim_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.dim_sellers(_raw(spark, source_dir).sellers)
+
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.dim_date(_raw(spark, source_dir).shop_orders)
+
+
+def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.fact_orders(_raw(spark, source_dir).shop_orders)
+
+
+def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.fact_order_items(_raw(spark, source_dir).order_items)
+
+
+def _star(r: RawTables) -> dict[str, DataFrame]:
+    return warehouse.star_schema(
+        r.shop_customers, r.shop_orders, r.order_items, r.products, r.category_translation, r.sellers
+    )
+
+
+def primary_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return warehouse.primary_key_check(
+        r.shop_customers, r.shop_orders, r.products, r.category_translation, r.sellers
+    )
+
+
+def foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return warehouse.foreign_key_check(
+        r.shop_customers, r.shop_orders, r.order_items, r.products, r.sellers
+    )
+
+
+def load_verification(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.load_verification(_star(_raw(spark, source_dir)))
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return warehouse.warehouse_refresh(
+        spark,
+        r.shop_customers,
+        r.shop_orders,
+        r.order_items,
+        r.products,
+        r.category_translation,
+        r.sellers,
+        new_work_path(spark, "warehouse"),
+    )
+
+
+def raw_dataset_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_dataset_shapes(spark, source_dir)
+
+
+def reviews_table_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    reviews = _raw(spark, source_dir).order_reviews
+    return jobs.reviews_table_load(reviews, new_work_path(spark, "order_reviews"))
+
+
+def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderlens.sources.files import read_csv, write_csv
+
+    result = monthly_revenue(spark, source_dir)
+    path = new_work_path(spark, "monthly_revenue_csv")
+    write_csv(result, path)
+    return read_csv(spark, path, result.schema)
+
+
+def analysis_batch_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.analysis_batch_export(spark, _raw(spark, source_dir), new_work_path(spark, "analyses"))
+
+
+def bi_extract_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.bi_extract_export(spark, _raw(spark, source_dir), new_work_path(spark, "bi_extracts"))
+
+
+def churn_model_save(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.churn_model_save(_trained(spark, source_dir), new_work_path(spark, "churn_model"))
+
+
+def churn_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.churn_model_job(spark, _raw(spark, source_dir), new_work_path(spark, "churn_job"))
+
+
+def sql_file_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.sql_file_query(spark, _star(_raw(spark, source_dir)), jobs.EXAMPLE_SQL_FILE)
