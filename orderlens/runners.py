@@ -322,3 +322,27 @@ def churn_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sql_file_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.sql_file_query(spark, _star(_raw(spark, source_dir)), jobs.EXAMPLE_SQL_FILE)
+
+
+# --- streams ------------------------------------------------------------------
+
+from orderlens.streaming import ingest as _ingest  # noqa: E402
+from orderlens.streaming import monthly as _monthly  # noqa: E402
+from orderlens.streaming import retention as _retention  # noqa: E402
+from orderlens.streaming import reviews as _reviews  # noqa: E402
+
+
+def monthly_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _monthly.monthly_revenue_stream(spark, source_dir, new_work_path(spark, "monthly_stream"))
+
+
+def customer_retention_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _retention.customer_retention_stream(spark, source_dir, new_work_path(spark, "retention_stream"))
+
+
+def review_scores_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _reviews.review_scores_stream(spark, source_dir, new_work_path(spark, "review_stream"))
+
+
+def orders_incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest.orders_incremental_ingest(spark, source_dir, new_work_path(spark, "ingest"))

@@ -61,3 +61,72 @@ def test_monthly_revenue_stream_restart_and_late_rows(spark, odd, scratch):
     same_rows(read_monthly_revenue(spark, f"{scratch}/out").collect(), want)
     run()
     same_rows(read_monthly_revenue(spark, f"{scratch}/out").collect(), want)
+
+
+def test_customer_retention_stream_moves_people_between_types(spark, odd, scratch):
+    from orderlens.streaming.retention import read_customer_retention, start_customer_retention_stream
+
+    raw = RawTables(spark, odd)
+    orders_dir, cust_dir = f"{scratch}/orders", f"{scratch}/customers"
+    land_chunks(spark, raw.shop_orders, orders_dir, 4, 3, [[0, 2]])
+    land_chunks(spark, raw.shop_customers, cust_dir, 3, 4, [[1]])
+
+    def run():
+        start_customer_retention_stream(
+            spark, orders_dir, cust_dir, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1
+        ).awaitTermination()
+
+    run()
+    land_chunks(spark, raw.shop_orders, orders_dir, 4, 3, [[1, 3]])
+    land_chunks(spark, raw.shop_customers, cust_dir, 3, 4, [[0, 2]])
+    run()
+    run()
+    want = runners.customer_retention(spark, odd).collect()
+    same_rows(read_customer_retention(spark, f"{scratch}/out").collect(), want)
+
+
+def test_review_scores_stream_takes_late_reviews(spark, odd, scratch):
+    from orderlens.streaming.reviews import read_review_scores, start_review_scores_stream
+
+    raw = RawTables(spark, odd)
+    orders_dir, rev_dir = f"{scratch}/orders", f"{scratch}/reviews"
+    land_chunks(spark, raw.shop_orders, orders_dir, 2, 5, [[0]])
+    land_chunks(spark, raw.order_reviews, rev_dir, 3, 6, [[0, 1]])
+
+    def run():
+        start_review_scores_stream(
+            spark, orders_dir, rev_dir, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1
+        ).awaitTermination()
+
+    run()
+    land_chunks(spark, raw.shop_orders, orders_dir, 2, 5, [[1]])
+    land_chunks(spark, raw.order_reviews, rev_dir, 3, 6, [[2]])
+    run()
+    run()
+    want = runners.order_review_scores(spark, odd).collect()
+    same_rows(read_review_scores(spark, f"{scratch}/out").collect(), want)
+
+
+def test_incremental_ingest_completes_early_items(spark, odd, scratch):
+    from orderlens.streaming.ingest import read_order_item_facts, start_ingest
+
+    raw = RawTables(spark, odd)
+    orders_dir, items_dir = f"{scratch}/orders", f"{scratch}/items"
+    land_chunks(spark, raw.order_items, items_dir, 3, 7, [[0, 1]])
+    land_chunks(spark, raw.shop_orders, orders_dir, 3, 8, [[2]])
+
+    def run():
+        for q in start_ingest(spark, orders_dir, items_dir, f"{scratch}/out", f"{scratch}/ckpt", 1):
+            q.awaitTermination()
+
+    run()
+    early = read_order_item_facts(spark, f"{scratch}/out")
+    assert early.where(F.col("is_delivered").isNull()).count() > 0
+    land_chunks(spark, raw.order_items, items_dir, 3, 7, [[2]])
+    land_chunks(spark, raw.shop_orders, orders_dir, 3, 8, [[0, 1]])
+    run()
+    run()
+    facts = runners.fact_order_items(spark, odd)
+    flags = runners.fact_orders(spark, odd).select("order_id", "is_delivered")
+    want = facts.join(flags, "order_id", "left").collect()
+    same_rows(read_order_item_facts(spark, f"{scratch}/out").collect(), want)
