@@ -25,6 +25,7 @@ from orderlens.plans.base import (
     order_item_totals,
     person_lookup,
     priced_items,
+    sorted_small,
 )
 from orderlens.functions.times import parse_timestamp
 
@@ -68,7 +69,7 @@ def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
         money("revenue").alias("total_revenue"),
         mean_half_up("revenue", "items").alias("avg_order_value"),
         money("freight").alias("total_freight"),
-    ).orderBy("year", "month")
+    ).transform(lambda df: sorted_small(df, "year", "month"))
 
 
 BUYER_TYPES = ("One-time buyer", "Returning buyer", "Loyal buyer")
@@ -107,8 +108,10 @@ def customer_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     counts = per_person.groupBy(buyer_type(F.col("orders")).alias("customer_type")).agg(
         F.count(F.lit(1)).alias("customer_count")
     )
-    return share_of_total(counts, "customer_count", "percentage").orderBy(
-        F.desc("customer_count"), "customer_type"
+    return sorted_small(
+        share_of_total(counts, "customer_count", "percentage"),
+        F.desc("customer_count"),
+        "customer_type",
     )
 
 
@@ -187,7 +190,7 @@ def rfm_segments(
         scored = exact_tiles(
             scored, value, "unique_customer_id", score, tiles=tiles, descending=descending
         )
-    return _with_segments(scored).orderBy(F.desc("total_rfm_score"), "unique_customer_id")
+    return _with_segments(scored)
 
 
 def approx_rfm_segments(
@@ -263,7 +266,7 @@ def category_table(
         money("revenue").alias("total_revenue"),
         mean_half_up("revenue", "items").alias("avg_price"),
         mean_half_up("freight", "items").alias("avg_freight"),
-    ).orderBy(F.desc("total_revenue"), "category")
+    ).transform(lambda df: sorted_small(df, F.desc("total_revenue"), "category"))
 
 
 def category_performance(
@@ -357,14 +360,17 @@ def approx_monthly_buyers(
     orders: DataFrame,
     customers: DataFrame,
     items: DataFrame,
-    rsd: float = 0.01,
+    lg_config_k: int = 14,
     exact_below: int = 1000,
 ) -> DataFrame:
-    """Approximate distinct buyers per month (HyperLogLog++), exact for small months.
-
-    Months whose estimate is below ``exact_below`` are recounted exactly; by
-    definition they hold few people, so the recount is cheap, and small
-    counts, where relative error matters most, are exact.
+    """Approximate distinct buyers per month from HyperLogLog sketches.
+
+    Each task builds a small DataSketches HLL sketch per month and Spark
+    merges the sketches, so no (month, person) pairs are shuffled.  With
+    ``lg_config_k`` 14 the relative standard error is about 0.8%.  Months
+    whose estimate is below ``exact_below`` are recounted exactly; they hold
+    few people by definition, so small counts, where relative error matters
+    most, are exact.
     """
     per_order = (
         delivered_order_totals(orders, items)
@@ -377,9 +383,9 @@ def approx_monthly_buyers(
         )
     ).cache()
     approx = per_order.groupBy("year", "month").agg(
-        F.approx_count_distinct("unique_customer_id", rsd).alias("approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("unique_customer_id", lg_config_k)).alias("approx")
     )
-    # Bounded by the number of calendar months, so safe to broadcast.
+    # One row per calendar month: bounded by the calendar, so safe to broadcast.
     small = approx.where(F.col("approx") < exact_below).select("year", "month")
     exact = (
         per_order.join(F.broadcast(small), ["year", "month"])
@@ -393,7 +399,7 @@ def approx_monthly_buyers(
             F.col("month").cast("int"),
             F.coalesce("exact", "approx").cast("double").alias("approx_buyers"),
         )
-        .orderBy("year", "month")
+        .transform(lambda df: sorted_small(df, "year", "month"))
     )
 
 
@@ -420,4 +426,4 @@ def category_price_quantiles(
         "items",
         F.col("q")[0].alias("p50"),
         F.col("q")[1].alias("p90"),
-    ).orderBy("category")
+    ).transform(lambda df: sorted_small(df, "category"))

@@ -67,3 +67,15 @@ def delivered_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 def month_name(year: str = "year", month: str = "month"):
     """Full English month name of a (year, month) pair."""
     return F.date_format(F.make_date(F.col(year), F.col(month), F.lit(1)), "MMMM")
+
+
+def sorted_small(df: DataFrame, *order) -> DataFrame:
+    """Sort a small final result (months, categories, states, buyer types).
+
+    The result is bounded by a small domain, so it is gathered into one
+    partition and sorted there; this avoids the key-sampling job and range
+    shuffle of a global ``orderBy``.  The stages that build the result stay
+    fully parallel: ``coalesce`` only merges the final, already aggregated
+    partitions.  Never use it on person- or order-grain results.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import ratio_pct_half_up
 from orderlens.operators.star import dim_products, dim_sellers
-from orderlens.plans.base import delivered_orders, person_lookup, priced_items
+from orderlens.plans.base import delivered_orders, person_lookup, priced_items, sorted_small
 
 DEFAULT_REVIEW_SCORE = 3.0
 
@@ -167,7 +167,7 @@ def churn_breakdown(features: DataFrame) -> DataFrame:
     total = F.sum("people").over(Window.partitionBy())
     return counts.select(
         "outcome", "people", ratio_pct_half_up(F.col("people"), total).alias("percentage")
-    ).orderBy("outcome")
+    ).transform(lambda df: sorted_small(df, "outcome"))
 
 
 def _codes(values: DataFrame, col: str, out: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from orderlens.operators.sampling import class_weights, stratified_split
+from orderlens.plans.base import sorted_small
 from orderlens.plans.churn_features import FEATURE_COLUMNS, FEATURE_KEY
 
 NUM_TREES = 100
@@ -207,7 +208,7 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
     return (
         cells.join(counts, ["actual", "predicted"], "left")
         .select("actual", "predicted", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
-        .orderBy("actual", "predicted")
+        .transform(lambda df: sorted_small(df, "actual", "predicted"))
     )
 
 
@@ -289,7 +290,7 @@ def churn_risk_by_category(scores: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("feature_rows"),
             F.avg("churn_probability").alias("avg_churn_probability"),
         )
-        .orderBy(F.desc("avg_churn_probability"), "category")
+        .transform(lambda df: sorted_small(df, F.desc("avg_churn_probability"), "category"))
     )
 
 

@@ -18,7 +18,7 @@ from orderlens.functions.numbers import mean_half_up, money, ratio_pct_half_up
 from orderlens.operators.clean import clean_customers
 from orderlens.operators.star import calendar_columns
 from orderlens.plans.analytics import buyer_type
-from orderlens.plans.base import delivered_order_totals
+from orderlens.plans.base import delivered_order_totals, sorted_small
 
 CUSTOMER_TYPES = ("One-time", "Returning", "Loyal")
 
@@ -111,5 +111,5 @@ def revenue_by_state(orders: DataFrame, customers: DataFrame, items: DataFrame)
         master.groupBy("customer_state")
         .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("total_orders"))
         .select("customer_state", money("revenue").alias("total_revenue"), "total_orders")
-        .orderBy(F.desc("total_revenue"), "customer_state")
+        .transform(lambda df: sorted_small(df, F.desc("total_revenue"), "customer_state"))
     )

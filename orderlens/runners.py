@@ -273,7 +273,7 @@ def load_verification(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    r = _raw(spark, source_dir)
+    r = RawTables(spark, source_dir, strict=True)
     return warehouse.warehouse_refresh(
         spark,
         r.shop_customers,

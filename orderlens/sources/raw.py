@@ -48,13 +48,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_source(
-    spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet"
+    spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet", strict: bool = False
 ) -> DataFrame:
     """Read one raw source with its declared schema.
 
-    ``fmt`` is ``parquet`` or ``csv``.  CSV exports are read by header as
-    text, records may span lines (quoted newlines, CRLF, doubled quotes),
-    and the tokens ``NA`` and empty fields become null before the cast.
+    ``fmt`` is ``parquet`` or ``csv``.  Parquet columns are bound by name.
+    With ``strict`` the file's own schema is inspected first and a missing
+    declared column raises; without it the declared schema is handed to the
+    reader directly, which skips schema inference (the fast path for jobs
+    that run after the sources were validated).  CSV exports are always read
+    strictly: by header as text, records may span lines (quoted newlines,
+    CRLF, doubled quotes), and the tokens ``NA`` and empty fields become
+    null before the cast.
     """
     if name not in RAW_SCHEMAS:
         raise SourceError(f"unknown source {name!r}")
@@ -62,6 +67,8 @@ def read_source(
     path = source_path(source_dir, name, fmt)
     if not _exists(spark, path):
         raise SourceError(f"source {name!r} not found at {path}")
+    if fmt == "parquet" and not strict:
+        return spark.read.schema(schema).parquet(path)
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
@@ -97,14 +104,15 @@ class RawTables:
     spark: SparkSession
     source_dir: str
     fmt: str = "parquet"
+    strict: bool = False
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
-            return read_source(self.spark, self.source_dir, name, self.fmt)
+            return read_source(self.spark, self.source_dir, name, self.fmt, self.strict)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name, self.fmt)
+        return read_source(self.spark, self.source_dir, name, self.fmt, self.strict)
 
 
 def raw_dataset_shapes(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -116,7 +124,7 @@ def raw_dataset_shapes(spark: SparkSession, source_dir: str, fmt: str = "parquet
     """
     parts = []
     for name, schema in RAW_SCHEMAS.items():
-        df = read_source(spark, source_dir, name, fmt)
+        df = read_source(spark, source_dir, name, fmt, strict=True)
         parts.append(
             df.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table_name"),

@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from orderlens.functions.numbers import mean_half_up, money
 from orderlens.functions.times import parse_timestamp
 from orderlens.operators.clean import DELIVERED
-from orderlens.plans.base import month_name
+from orderlens.plans.base import month_name, sorted_small
 from orderlens.streaming.tables import merge_deltas, read_stream, read_table, stream_path
 
 DELTA_SCHEMA = (
@@ -131,7 +131,7 @@ def read_monthly_revenue(spark: SparkSession, output_root: str) -> DataFrame:
         money(revenue).alias("total_revenue"),
         mean_half_up(revenue, F.col("items")).alias("avg_order_value"),
         F.when(F.col("freights") > 0, money(freight)).alias("total_freight"),
-    ).orderBy("year", "month")
+    ).transform(lambda df: sorted_small(df, "year", "month"))
 
 
 def monthly_revenue_stream(

@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from orderlens.functions.numbers import ratio_pct_half_up
 from orderlens.operators.clean import DELIVERED
 from orderlens.plans.analytics import BUYER_TYPES
+from orderlens.plans.base import sorted_small
 from orderlens.streaming.tables import merge_deltas, read_stream, read_table, stream_path
 
 MOVE_SCHEMA = "customer_type string, customer_count long"
@@ -83,7 +84,7 @@ def read_customer_retention(spark: SparkSession, output_root: str) -> DataFrame:
         "customer_type",
         "customer_count",
         ratio_pct_half_up(F.col("customer_count"), total).alias("percentage"),
-    ).orderBy(F.desc("customer_count"), "customer_type")
+    ).transform(lambda df: sorted_small(df, F.desc("customer_count"), "customer_type"))
 
 
 def customer_retention_stream(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
