@@ -52,3 +52,18 @@ def ratio_pct_half_up(part: str | Column, whole: str | Column, scale: int = 100)
     p = (_col(part) * 100).cast(_CENTS)
     w = (_col(whole) * 100).cast(_CENTS)
     return (_div_half_up(p * (scale * 100), w) / 100).cast("double")
+
+
+def ratio_pct_half_even(part: str | Column, whole: str | Column) -> Column:
+    """``part * 100 / whole`` rounded half to even to two places, for counts >= 0.
+
+    Exact: the quotient and remainder are integers, so a tie such as
+    1.225 is recognised as a tie (and goes to 1.22).  Null when ``whole`` is 0.
+    """
+    num = _col(part).cast(_CENTS) * 10000
+    den = _col(whole).cast(_CENTS)
+    rem = F.pmod(num, den)
+    q = ((num - rem) / den).cast(_CENTS)
+    up = (rem * 2 > den) | ((rem * 2 == den) & (F.pmod(q, F.lit(2)) == 1))
+    rounded = q + F.when(up, 1).otherwise(0)
+    return F.when(den > 0, (rounded / 100).cast("double"))

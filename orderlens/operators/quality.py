@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.numbers import ratio_pct_half_even
+
 
 def key_problems(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Null and repeated values of a primary key.
@@ -59,3 +61,42 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
             for name, df in tables.items()
         ]
     )
+
+
+def audit_table(df: DataFrame, table_name: str) -> DataFrame:
+    """Shape, null cells and repeated rows of one table.
+
+    ``nulls`` counts null cells (and NaN in floating-point columns);
+    ``null_pct`` is nulls over all cells times 100, rounded half to even to
+    two places (null for an empty table); ``duplicates`` is rows minus
+    distinct rows, with nulls comparing equal, so a row seen three times
+    counts two.  Rows are first grouped by all columns, which Spark combines
+    map-side, so heavily repeated rows never gather in one task.
+    """
+    from pyspark.sql.types import DoubleType, FloatType
+
+    missing = [
+        (F.col(f.name).isNull() | F.isnan(f.name))
+        if isinstance(f.dataType, (DoubleType, FloatType))
+        else F.col(f.name).isNull()
+        for f in df.schema.fields
+    ]
+    per_row_nulls = sum((m.cast("long") for m in missing), F.lit(0).cast("long"))
+    n_cols = len(df.columns)
+    groups = df.groupBy(*df.columns).agg(
+        F.count(F.lit(1)).alias("_n"), F.first(per_row_nulls).alias("_nulls")
+    )
+    totals = groups.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.coalesce(F.sum(F.col("_n") * F.col("_nulls")), F.lit(0)).alias("nulls"),
+    )
+    cells = F.col("rows") * n_cols
+    return totals.select(
+        F.lit(table_name).alias("table_name"),
+        F.col("rows").cast("long"),
+        F.lit(n_cols).cast("int").alias("columns"),
+        F.col("nulls").cast("long"),
+        ratio_pct_half_even(F.col("nulls"), cells).alias("null_pct"),
+        (F.col("rows") - F.col("distinct_rows")).cast("long").alias("duplicates"),
+    )

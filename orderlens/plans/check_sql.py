@@ -402,3 +402,48 @@ UNION ALL SELECT 'order_reviews', count(*), 7 FROM order_reviews
 UNION ALL SELECT 'order_payments', count(*), 5 FROM order_payments
 UNION ALL SELECT 'geolocation', count(*), 5 FROM geolocation
 """
+
+
+def _pct_even(part: str, whole: str) -> str:
+    """part * 100 / whole rounded half to even to two places, in integers."""
+    num = f"(CAST({part} AS HUGEINT) * 10000)"
+    den = f"CAST({whole} AS HUGEINT)"
+    q = f"({num} // {den})"
+    r = f"({num} % {den})"
+    return (
+        f"(CASE WHEN {den} > 0 THEN CAST({q} + CASE WHEN 2 * {r} > {den} OR (2 * {r} = {den} AND {q} % 2 = 1) "
+        f"THEN 1 ELSE 0 END AS DOUBLE) / 100 END)"
+    )
+
+
+def _audit(table: str, cols: list[str], doubles: tuple[str, ...] = ()) -> str:
+    nulls = " + ".join(
+        f"CAST(({c} IS NULL OR isnan({c})) AS BIGINT)" if c in doubles else f"CAST({c} IS NULL AS BIGINT)"
+        for c in cols
+    )
+    n = len(cols)
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS rows, {n} AS columns, CAST(coalesce(sum({nulls}), 0) AS BIGINT) AS nulls,
+       {_pct_even(f"coalesce(sum({nulls}), 0)", f"count(*) * {n}")} AS null_pct,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS duplicates
+FROM {table}"""
+
+
+DATA_QUALITY_AUDIT_SQL = " UNION ALL ".join(
+    [
+        _audit("shop_customers", ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]),
+        _audit("shop_orders", ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+                               "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"]),
+        _audit("order_items", ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"]),
+        _audit("products", ["product_id", "product_category_name", "product_name_lenght", "product_description_lenght",
+                            "product_photos_qty", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"],
+               ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")),
+        _audit("sellers", ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"]),
+        _audit("category_translation", ["product_category_name", "product_category_name_english"]),
+        _audit("order_reviews", ["review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
+                                 "review_creation_date", "review_answer_timestamp"]),
+        _audit("order_payments", ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"]),
+        _audit("geolocation", ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state"],
+               ("geolocation_lat", "geolocation_lng")),
+    ]
+)

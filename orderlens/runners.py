@@ -10,8 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import analytics, extracts
-from orderlens.sources.raw import RawTables
+from orderlens.operators import clean, sampling, star
+from orderlens.operators.quality import audit_table, union_all
+from orderlens.plans import analytics, extracts, jobs, warehouse
+from orderlens.plans import churn_features as cf
+from orderlens.plans import churn_model as cm
+from orderlens.session import cut_lineage, new_work_path
+from orderlens.sources.files import read_csv, write_csv
+from orderlens.sources.raw import RawTables, raw_dataset_shapes
+from orderlens.sources.schemas import RAW_TABLES
+from orderlens.streaming import ingest as _ingest
+from orderlens.streaming import monthly as _monthly
+from orderlens.streaming import retention as _retention
+from orderlens.streaming import reviews as _reviews
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
@@ -98,10 +109,6 @@ def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- churn -----------------------------------------------------------------
 
-from orderlens.plans import churn_features as cf  # noqa: E402
-from orderlens.plans import churn_model as cm  # noqa: E402
-from orderlens.session import cut_lineage  # noqa: E402
-
 
 def _features(r: RawTables) -> DataFrame:
     return cf.churn_features(
@@ -152,9 +159,7 @@ def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     split = cm.split_features(_features(_raw(spark, source_dir)))
-    from orderlens.operators.sampling import class_weights as weights
-
-    return weights(split.where("split = 'train'"), "churned")
+    return sampling.class_weights(split.where("split = 'train'"), "churned")
 
 
 def _trained(spark: SparkSession, source_dir: str) -> cm.TrainedChurnModel:
@@ -196,11 +201,6 @@ def high_risk_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- cleaning, star schema, checks and whole jobs ---------------------------
 
-from orderlens.operators import clean, star  # noqa: E402
-from orderlens.plans import jobs, warehouse  # noqa: E402
-from orderlens.session import new_work_path  # noqa: E402
-from orderlens.sources.raw import raw_dataset_shapes  # noqa: E402
-
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.clean_orders(_raw(spark, source_dir).shop_orders)
@@ -296,8 +296,6 @@ def reviews_table_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlens.sources.files import read_csv, write_csv
-
     result = monthly_revenue(spark, source_dir)
     path = new_work_path(spark, "monthly_revenue_csv")
     write_csv(result, path)
@@ -326,11 +324,6 @@ def sql_file_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- streams ------------------------------------------------------------------
 
-from orderlens.streaming import ingest as _ingest  # noqa: E402
-from orderlens.streaming import monthly as _monthly  # noqa: E402
-from orderlens.streaming import retention as _retention  # noqa: E402
-from orderlens.streaming import reviews as _reviews  # noqa: E402
-
 
 def monthly_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return _monthly.monthly_revenue_stream(spark, source_dir, new_work_path(spark, "monthly_stream"))
@@ -346,3 +339,9 @@ def review_scores_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders_incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return _ingest.orders_incremental_ingest(spark, source_dir, new_work_path(spark, "ingest"))
+
+
+def data_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shape, null cells and repeated rows of each of the nine raw sources."""
+    r = RawTables(spark, source_dir, strict=True)
+    return union_all([audit_table(r.table(name), name) for name in RAW_TABLES])

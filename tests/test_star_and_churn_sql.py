@@ -24,6 +24,7 @@ CASES = [
     ("foreign_key_check", runners.foreign_key_check, check_sql.FOREIGN_KEY_CHECK_SQL),
     ("load_verification", runners.load_verification, check_sql.LOAD_VERIFICATION_SQL),
     ("raw_dataset_load", runners.raw_dataset_load, check_sql.RAW_DATASET_LOAD_SQL),
+    ("data_quality_audit", runners.data_quality_audit, check_sql.DATA_QUALITY_AUDIT_SQL),
     ("first_orders", runners.first_orders, check_sql.FIRST_ORDERS_SQL),
     ("order_review_scores", runners.order_review_scores, check_sql.ORDER_REVIEW_SCORES_SQL),
     ("churn_features", runners.churn_features, check_sql.CHURN_FEATURES_SQL),
