@@ -3,8 +3,10 @@
 CSV output is a folder of headed part files written by the executors in
 parallel (no single-file funnel through one task), overwriting earlier
 output.  Text with commas, quotes or newlines is quoted and quotes are
-doubled, nulls are written as empty fields and empty text as ``""``, so a
-read-back with the same options and the original schema is lossless.
+doubled, leading and trailing spaces are kept, and nulls are written as
+empty fields, so a read-back with the original schema returns the same
+values.  One limit of CSV itself remains: Spark's reader cannot tell empty
+text from null, so empty text reads back as null.
 """
 
 from __future__ import annotations
@@ -13,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_CSV_OPTIONS = {
+_CSV_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# Nulls are written as empty fields and empty text as a quoted empty field.
+_CSV_WRITE = {**_CSV_COMMON, "emptyValue": '""'}
+_CSV_READ = {**_CSV_COMMON, "multiLine": "true", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -30,7 +35,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     desktop tool must open as one file; leave it off for large results.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -38,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     Columns are read as text by header name and cast by name.
     """
-    raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**_CSV_READ).option("inferSchema", "false").csv(path)
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
