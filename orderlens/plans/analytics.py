@@ -28,6 +28,7 @@ from orderlens.plans.base import (
     sorted_small,
 )
 from orderlens.functions.times import parse_timestamp
+from orderlens.session import cut_lineage
 
 MONTHLY_REVENUE_COLUMNS = (
     "year",
@@ -207,7 +208,7 @@ def approx_rfm_segments(
     (value, person) ordering; a score can differ from the exact one only
     near a quartile boundary.
     """
-    metrics = rfm_metrics(orders, customers, items).cache()
+    metrics = cut_lineage(rfm_metrics(orders, customers, items))
     scored = metrics
     for score, (value, descending) in RFM_ORDERINGS.items():
         scored = approximate_tiles(
@@ -356,6 +357,20 @@ def revenue_reconciliation(
     )
 
 
+def _monthly_buyer_rows(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """(year, month, person) of every delivered, dated order that has items."""
+    return (
+        delivered_order_totals(orders, items)
+        .where(F.col("purchase_date").isNotNull())
+        .join(person_lookup(customers), "customer_id")
+        .select(
+            F.year("purchase_date").alias("year"),
+            F.month("purchase_date").alias("month"),
+            "unique_customer_id",
+        )
+    )
+
+
 def approx_monthly_buyers(
     orders: DataFrame,
     customers: DataFrame,
@@ -367,28 +382,26 @@ def approx_monthly_buyers(
 
     Each task builds a small DataSketches HLL sketch per month and Spark
     merges the sketches, so no (month, person) pairs are shuffled.  With
-    ``lg_config_k`` 14 the relative standard error is about 0.8%.  Months
-    whose estimate is below ``exact_below`` are recounted exactly; they hold
-    few people by definition, so small counts, where relative error matters
-    most, are exact.
+    ``lg_config_k`` 14 the relative standard error is about 0.8%.
+
+    Months whose estimate is below ``exact_below`` are recounted exactly, so
+    small counts, where relative error matters most, are exact.  The recount
+    keeps only orders purchased in those months before any join (the month
+    list has at most one row per calendar month and is broadcast), so it
+    touches few rows and nothing needs caching.
     """
-    per_order = (
-        delivered_order_totals(orders, items)
-        .where(F.col("purchase_date").isNotNull())
-        .join(person_lookup(customers), "customer_id")
-        .select(
-            F.year("purchase_date").alias("year"),
-            F.month("purchase_date").alias("month"),
-            "unique_customer_id",
-        )
-    ).cache()
-    approx = per_order.groupBy("year", "month").agg(
+    approx = _monthly_buyer_rows(orders, customers, items).groupBy("year", "month").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("unique_customer_id", lg_config_k)).alias("approx")
     )
-    # One row per calendar month: bounded by the calendar, so safe to broadcast.
     small = approx.where(F.col("approx") < exact_below).select("year", "month")
+    purchase = F.to_date(parse_timestamp("order_purchase_timestamp"))
+    small_orders = orders.join(
+        F.broadcast(small),
+        (F.year(purchase) == small["year"]) & (F.month(purchase) == small["month"]),
+        "left_semi",
+    )
     exact = (
-        per_order.join(F.broadcast(small), ["year", "month"])
+        _monthly_buyer_rows(small_orders, customers, items)
         .groupBy("year", "month")
         .agg(F.countDistinct("unique_customer_id").alias("exact"))
     )

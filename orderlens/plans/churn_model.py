@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from orderlens.operators.sampling import class_weights, stratified_split
 from orderlens.plans.base import sorted_small
+from orderlens.session import cut_lineage
 from orderlens.plans.churn_features import FEATURE_COLUMNS, FEATURE_KEY
 
 NUM_TREES = 100
@@ -94,6 +95,8 @@ def churn_pipeline(
         maxDepth=max_depth,
         seed=seed,
         featureSubsetStrategy="sqrt",
+        # Room for more node statistics per pass: fewer passes over the data.
+        maxMemoryInMB=1024,
     )
     if weight_col:
         forest_args["weightCol"] = weight_col
@@ -131,14 +134,16 @@ def train_churn_model(
     """Fit encoders on all feature rows, then the forest on the training rows.
 
     Training rows carry balanced class weights, joined from a table of one
-    row per class.
+    row per class.  The encoded training rows are checkpointed before the
+    fit: the forest reads them once per tree level, and each read would
+    otherwise recompute the split.
     """
     split = split_features(features, seed)
     encoders_spec, forest_spec = churn_pipeline(num_trees, max_depth, seed)
     encoders = encoders_spec.fit(split)
     train = split.where(F.col("split") == "train")
     weights = class_weights(train, "churned").select("churned", "weight")
-    weighted = encoders.transform(train.join(F.broadcast(weights), "churned"))
+    weighted = cut_lineage(encoders.transform(train.join(F.broadcast(weights), "churned")))
     forest = forest_spec.fit(weighted)
     model = PipelineModel(stages=list(encoders.stages) + list(forest.stages))
     return TrainedChurnModel(model=model, split=split, train_rows=train.count())
