@@ -43,8 +43,10 @@ def stratified_split(
     order = [F.asc(label), F.asc("_h")] + [F.asc_nulls_first(k) for k in key]
     ranked = rank_by(hashed, order, "_grank")
     before = Window.orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
+    # Class sizes come from the checkpointed, ranked rows, not from the
+    # input's lineage, which would be computed a second time.
     sizes = (
-        hashed.groupBy(label)
+        ranked.groupBy(label)
         .agg(F.count(F.lit(1)).alias("_class_n"))
         .select(
             label,

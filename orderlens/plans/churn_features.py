@@ -192,8 +192,11 @@ def encoded_features(features: DataFrame) -> DataFrame:
     f = features.withColumn("category", F.coalesce("category", F.lit("unknown"))).withColumn(
         "seller_state", F.coalesce("seller_state", F.lit("unknown"))
     )
-    cat_codes = _codes(f, "category", "category_encoded")
-    state_codes = _codes(f, "seller_state", "seller_state_encoded")
+    # One pass finds the (category, state) pairs; both code tables come
+    # from that small result.
+    pairs = f.select("category", "seller_state").distinct()
+    cat_codes = _codes(pairs, "category", "category_encoded")
+    state_codes = _codes(pairs, "seller_state", "seller_state_encoded")
     return f.join(cat_codes, "category").join(state_codes, "seller_state")
 
 

@@ -144,27 +144,31 @@ def churn_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return cf.churn_breakdown(_features(_raw(spark, source_dir)))
 
 
+def _stored_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn features computed once and checkpointed for the steps that reread them."""
+    return cut_lineage(_features(_raw(spark, source_dir)))
+
+
 def label_encode(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cf.label_encode(_features(_raw(spark, source_dir)))
+    return cf.label_encode(_stored_features(spark, source_dir))
 
 
 def feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cf.feature_matrix(_features(_raw(spark, source_dir)))
+    return cf.feature_matrix(_stored_features(spark, source_dir))
 
 
 def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    split = cm.split_features(_features(_raw(spark, source_dir)))
+    split = cm.split_features(_stored_features(spark, source_dir))
     return split.select("unique_customer_id", "category", "seller_state", "churned", "split")
 
 
 def class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    split = cm.split_features(_features(_raw(spark, source_dir)))
+    split = cm.split_features(_stored_features(spark, source_dir))
     return sampling.class_weights(split.where("split = 'train'"), "churned")
 
 
 def _trained(spark: SparkSession, source_dir: str) -> cm.TrainedChurnModel:
-    features = cut_lineage(_features(_raw(spark, source_dir)))
-    return cm.train_churn_model(features)
+    return cm.train_churn_model(_stored_features(spark, source_dir))
 
 
 def churn_train(spark: SparkSession, source_dir: str) -> DataFrame:
