@@ -32,13 +32,14 @@ FEATURE_COLUMNS = (
 FEATURE_KEY = ("unique_customer_id", "category", "seller_state")
 
 
-def first_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each person's first delivered order and their count of delivered orders.
+def first_order_details(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each person's first delivered order with its timestamps, and their order count.
 
     First means earliest purchase date, then earliest purchase time, then the
     smallest order id; undated orders come last.  One aggregation with a
     struct minimum, which Spark combines map-side, so a very active person
-    never gathers all their orders in one place.
+    never gathers all their orders in one place; the delivery timestamps
+    ride along in the struct, so the orders are read once.
     """
     d = delivered_orders(orders).join(person_lookup(customers), "customer_id")
     first = F.min(
@@ -47,6 +48,8 @@ def first_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
             F.col("purchase_date").alias("purchase_date"),
             F.col("purchase_timestamp").alias("purchase_timestamp"),
             F.col("order_id").alias("order_id"),
+            F.col("delivered_at").alias("delivered_at"),
+            F.col("estimated_at").alias("estimated_at"),
         )
     )
     per = d.groupBy("unique_customer_id").agg(
@@ -57,6 +60,16 @@ def first_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("f.order_id").alias("order_id"),
         F.col("f.purchase_date").alias("purchase_date"),
         "total_orders",
+        F.col("f.purchase_timestamp").alias("purchase_timestamp"),
+        F.col("f.delivered_at").alias("delivered_at"),
+        F.col("f.estimated_at").alias("estimated_at"),
+    )
+
+
+def first_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each person's first delivered order and their count of delivered orders."""
+    return first_order_details(orders, customers).select(
+        "unique_customer_id", "order_id", "purchase_date", "total_orders"
     )
 
 
@@ -93,11 +106,7 @@ def churn_features(
     chosen: such a person disappears rather than falling back to a later
     order.
     """
-    first = first_orders(orders, customers)
-    timing = delivered_orders(orders).select(
-        "order_id", "purchase_timestamp", "delivered_at", "estimated_at"
-    )
-    first = first.join(timing, "order_id")
+    first = first_order_details(orders, customers)
     cats = dim_products(products, translations).select("product_id", F.col("category_english").alias("category"))
     states = dim_sellers(sellers).select("seller_id", F.col("state").alias("seller_state"))
     basket = (

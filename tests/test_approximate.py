@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 
-import duckdb
-
 from orderlens import runners
 from orderlens.plans import check_sql
 from tests.helpers import duck_rows
@@ -44,14 +42,12 @@ def test_approx_monthly_buyers_large_months_use_the_sketch(spark, sf001):
 
 def test_category_price_quantiles_rank_window(spark, odd, sf001):
     for d in (odd, sf001):
-        con = duckdb.connect()
         cols, rows = duck_rows(
             d,
             f"""WITH {check_sql._ORDERS}, {check_sql._CATEGORY_ITEMS}
             SELECT category, list(CAST(price AS DOUBLE) ORDER BY price) FROM cat_items GROUP BY 1""",
         )
         prices = {c: p for c, p in rows}
-        con.close()
         got = runners.category_price_quantiles(spark, d).collect()
         assert {r["category"] for r in got} == set(prices)
         for r in got:
