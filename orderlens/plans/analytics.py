@@ -99,8 +99,8 @@ def share_of_total(df: DataFrame, part: str, name: str) -> DataFrame:
     Only for small, already aggregated frames (a handful of rows): the total
     is a window over the whole frame.
     """
-    total = F.sum(part).over(Window.partitionBy())
-    return df.withColumn(name, ratio_pct_half_up(F.col(part), total))
+    with_total = df.withColumn("_total", F.sum(part).over(Window.partitionBy()))
+    return with_total.withColumn(name, ratio_pct_half_up(F.col(part), F.col("_total"))).drop("_total")
 
 
 def customer_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -290,7 +290,7 @@ def category_performance(
         F.sum("freight").alias("freight"),
         F.sum("items").alias("items"),
     )
-    total = F.sum("revenue").over(Window.partitionBy())
+    agg = agg.withColumn("_total", F.sum("revenue").over(Window.partitionBy()))
     return (
         agg.select(
             "category",
@@ -299,7 +299,7 @@ def category_performance(
             money("revenue").alias("total_revenue"),
             mean_half_up("revenue", "items").alias("avg_item_price"),
             mean_half_up("freight", "items").alias("avg_freight"),
-            ratio_pct_half_up(F.col("revenue"), total).alias("revenue_share_pct"),
+            ratio_pct_half_up(F.col("revenue"), F.col("_total")).alias("revenue_share_pct"),
         )
         .orderBy(F.desc("total_revenue"), "category")
         .limit(top_n)

@@ -100,32 +100,30 @@ def churn_features(
 ) -> DataFrame:
     """First-order basket, delivery and review features with the churn label.
 
-    Items are first narrowed to first orders, then joined to products and
-    sellers, so the large joins run on first-order items only.  Orders with
-    a missing or negative delivery time are dropped after the first order is
-    chosen: such a person disappears rather than falling back to a later
-    order.
+    Items meet products and sellers first and first orders last: the join
+    on ``order_id`` leaves the rows hash-partitioned by ``order_id``, which
+    already satisfies the basket aggregation (every key but category and
+    state follows from the order) and the review join, so neither shuffles
+    again.  Orders with a missing or negative delivery time are dropped
+    after the first order is chosen: such a person disappears rather than
+    falling back to a later order.
     """
     first = first_order_details(orders, customers)
     cats = dim_products(products, translations).select("product_id", F.col("category_english").alias("category"))
     states = dim_sellers(sellers).select("seller_id", F.col("state").alias("seller_state"))
     basket = (
         priced_items(items)
-        .join(first, "order_id")
         .join(cats, "product_id")
         .join(states, "seller_id")
+        .join(first, "order_id")
     )
-    grouped = basket.groupBy(
-        "unique_customer_id",
-        "order_id",
-        "purchase_date",
-        "total_orders",
-        "category",
-        "seller_state",
-        "purchase_timestamp",
-        "delivered_at",
-        "estimated_at",
-    ).agg(
+    grouped = basket.groupBy("order_id", "category", "seller_state").agg(
+        F.first("unique_customer_id").alias("unique_customer_id"),
+        F.first("purchase_date").alias("purchase_date"),
+        F.first("total_orders").alias("total_orders"),
+        F.first("purchase_timestamp").alias("purchase_timestamp"),
+        F.first("delivered_at").alias("delivered_at"),
+        F.first("estimated_at").alias("estimated_at"),
         F.sum("price").alias("price"),
         F.sum("freight").alias("freight"),
         F.count(F.lit(1)).alias("item_count"),
@@ -173,9 +171,9 @@ def churn_breakdown(features: DataFrame) -> DataFrame:
     counts = people.groupBy(
         F.when(F.col("churned") == 1, "Churned").otherwise("Returned").alias("outcome")
     ).agg(F.count(F.lit(1)).alias("people"))
-    total = F.sum("people").over(Window.partitionBy())
-    return counts.select(
-        "outcome", "people", ratio_pct_half_up(F.col("people"), total).alias("percentage")
+    with_total = counts.withColumn("_total", F.sum("people").over(Window.partitionBy()))
+    return with_total.select(
+        "outcome", "people", ratio_pct_half_up(F.col("people"), F.col("_total")).alias("percentage")
     ).transform(lambda df: sorted_small(df, "outcome"))
 
 

@@ -79,11 +79,11 @@ def start_customer_retention_stream(
 
 def read_customer_retention(spark: SparkSession, output_root: str) -> DataFrame:
     t = read_table(spark, output_root, MOVE_SCHEMA).where(F.col("customer_count") > 0)
-    total = F.sum("customer_count").over(Window.partitionBy())
+    t = t.withColumn("_total", F.sum("customer_count").over(Window.partitionBy()))
     return t.select(
         "customer_type",
         "customer_count",
-        ratio_pct_half_up(F.col("customer_count"), total).alias("percentage"),
+        ratio_pct_half_up(F.col("customer_count"), F.col("_total")).alias("percentage"),
     ).transform(lambda df: sorted_small(df, F.desc("customer_count"), "customer_type"))
 
 
