@@ -59,3 +59,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scale_settings(executor_cores_total: int, input_bytes: int | None = None) -> dict[str, str]:
+    """Session settings these jobs are designed for on a large cluster.
+
+    * Adaptive execution re-plans at runtime: joins whose measured side is
+      small become broadcasts (a size-checked broadcast), oversized shuffle
+      partitions of a skewed join key (a seller holding a tenth of all items)
+      are split, and small partitions are merged.
+    * Shuffle partitions start at about three per core, or about 200 MB of
+      input each when ``input_bytes`` is given, whichever is larger; adaptive
+      execution merges them down when the data is smaller.
+    * Scans split files into 256 MB partitions.
+    """
+    by_cores = 3 * executor_cores_total
+    by_size = (input_bytes // (200 * 1024 * 1024)) if input_bytes else 0
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(max(by_cores, by_size, 8)),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }
