@@ -190,27 +190,34 @@ def _codes(values: DataFrame, col: str, out: str) -> DataFrame:
 
 
 def encoded_features(features: DataFrame) -> DataFrame:
-    """Feature rows with null category/state as ``unknown`` and their integer codes.
+    """Feature rows with their category and state codes (a missing value encodes as ``unknown``).
 
     Codes come from one-row-per-value tables joined back to the rows; Spark
     broadcasts them when their measured size allows, which it does for
     vocabularies of this kind.
     """
-    f = features.withColumn("category", F.coalesce("category", F.lit("unknown"))).withColumn(
-        "seller_state", F.coalesce("seller_state", F.lit("unknown"))
+    f = features.withColumn("category_key", F.coalesce("category", F.lit("unknown"))).withColumn(
+        "seller_state_key", F.coalesce("seller_state", F.lit("unknown"))
     )
     # One pass finds the (category, state) pairs; both code tables come
     # from that small result.
-    pairs = f.select("category", "seller_state").distinct()
-    cat_codes = _codes(pairs, "category", "category_encoded")
-    state_codes = _codes(pairs, "seller_state", "seller_state_encoded")
-    return f.join(cat_codes, "category").join(state_codes, "seller_state")
+    pairs = f.select("category_key", "seller_state_key").distinct()
+    cat_codes = _codes(pairs, "category_key", "category_encoded")
+    state_codes = _codes(pairs, "seller_state_key", "seller_state_encoded")
+    return f.join(cat_codes, "category_key").join(state_codes, "seller_state_key")
 
 
 def label_encode(features: DataFrame) -> DataFrame:
-    """Integer codes for category and seller state, 0..k-1 in sorted order."""
+    """Integer codes for category and seller state, 0..k-1 in sorted order.
+
+    Category and state are shown as encoded: a missing value is ``unknown``.
+    """
     return encoded_features(features).select(
-        "unique_customer_id", "category", "seller_state", "category_encoded", "seller_state_encoded"
+        "unique_customer_id",
+        F.col("category_key").alias("category"),
+        F.col("seller_state_key").alias("seller_state"),
+        "category_encoded",
+        "seller_state_encoded",
     )
 
 

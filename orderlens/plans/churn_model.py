@@ -49,10 +49,14 @@ SCORE_COLUMNS = (
 
 def split_features(features: DataFrame, seed: int = SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Feature rows with ``split`` = train/test, stratified by ``churned``."""
-    keyed = features.withColumn("category", F.coalesce("category", F.lit("unknown"))).withColumn(
-        "seller_state", F.coalesce("seller_state", F.lit("unknown"))
-    )
-    return stratified_split(keyed, "churned", list(FEATURE_KEY), test_fraction, seed)
+    return stratified_split(features, "churned", list(FEATURE_KEY), test_fraction, seed)
+
+
+# Encoder keys: a missing category or state is encoded as the text "unknown".
+_ENCODER_KEYS_SQL = (
+    "SELECT *, coalesce(category, 'unknown') AS category_key, "
+    "coalesce(seller_state, 'unknown') AS seller_state_key FROM __THIS__"
+)
 
 
 def _assemble_sql() -> str:
@@ -80,8 +84,9 @@ def churn_pipeline(
     """(encoder pipeline, forest pipeline) as unfitted stages."""
     encoders = Pipeline(
         stages=[
+            SQLTransformer(statement=_ENCODER_KEYS_SQL),
             StringIndexer(
-                inputCols=["category", "seller_state"],
+                inputCols=["category_key", "seller_state_key"],
                 outputCols=["category_idx", "seller_state_idx"],
                 stringOrderType="alphabetAsc",
                 handleInvalid="keep",
@@ -159,9 +164,6 @@ def training_summary(spark: SparkSession, trained: TrainedChurnModel) -> DataFra
 
 def score(model: PipelineModel, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Rows with ``churn_probability`` (class 1) and ``churn_prediction``."""
-    rows = rows.withColumn("category", F.coalesce("category", F.lit("unknown"))).withColumn(
-        "seller_state", F.coalesce("seller_state", F.lit("unknown"))
-    )
     scored = model.transform(rows)
     p = vector_to_array("probability")[1]
     return scored.withColumn("churn_probability", p).withColumn(

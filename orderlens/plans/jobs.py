@@ -84,7 +84,12 @@ def churn_model_save(trained: cm.TrainedChurnModel, path: str) -> DataFrame:
     reloaded = cm.load_model(path)
     after = cm.score(reloaded, trained.split).select(*key, "churn_probability", "churn_prediction")
     after = cut_lineage(after)
-    diff = after.join(before, key, "full_outer").where(
+    b = before.select(*[F.col(k).alias(f"_b_{k}") for k in key], "p0", "c0")
+    same_key = None
+    for k in key:
+        cond = F.col(k).eqNullSafe(F.col(f"_b_{k}"))
+        same_key = cond if same_key is None else same_key & cond
+    diff = after.join(b, same_key, "full_outer").where(
         ~F.col("churn_probability").eqNullSafe(F.col("p0"))
         | ~F.col("churn_prediction").eqNullSafe(F.col("c0"))
     )

@@ -53,7 +53,7 @@ def test_feature_matrix_matches_brute_force(spark, odd):
     got = runners.feature_matrix(spark, odd).collect()
     assert len(got) == len(want)
     for r in got:
-        vec, label = want[(r["unique_customer_id"], r["category"], r["seller_state"])]
+        vec, label = want[(r["unique_customer_id"], r["category"] or "unknown", r["seller_state"] or "unknown")]
         assert r["churned"] == label
         for a, b in zip(r["features"], vec):
             assert (a is None and b is None) or math.isclose(a, b)
@@ -76,3 +76,18 @@ def test_label_codes_are_dense_and_sorted(spark, odd):
     by_cat = {r["category"]: r["category_encoded"] for r in codes}
     assert sorted(by_cat.values()) == list(range(len(by_cat)))
     assert [c for c, _ in sorted(by_cat.items(), key=lambda kv: kv[1])] == sorted(by_cat, key=lambda s: s.encode())
+
+
+def test_scores_keep_feature_values_with_missing_state(spark, odd, scratch):
+    from orderlens.plans.jobs import churn_model_save
+
+    features = runners.churn_features(spark, odd)
+    missing = features.where("seller_state IS NULL").count()
+    assert missing > 0
+    trained = cm.train_churn_model(features)
+    scores = cm.churn_scores(trained)
+    assert scores.where("seller_state IS NULL").count() == missing
+    split = runners.stratified_split(spark, odd)
+    assert split.where("seller_state IS NULL").count() == missing
+    reloaded = churn_model_save(trained, f"{scratch}/model")
+    assert reloaded.count() == features.count()
