@@ -30,18 +30,6 @@ from orderlens.plans.base import (
 from orderlens.functions.times import parse_timestamp
 from orderlens.session import cut_lineage
 
-MONTHLY_REVENUE_COLUMNS = (
-    "year",
-    "month",
-    "month_name",
-    "total_orders",
-    "unique_customers",
-    "total_revenue",
-    "avg_order_value",
-    "total_freight",
-)
-
-
 def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per calendar month of delivered orders that have items and a purchase date.
 
