@@ -428,3 +428,46 @@ def category_price_quantiles(
         F.col("q")[0].alias("p50"),
         F.col("q")[1].alias("p90"),
     ).transform(lambda df: sorted_small(df, "category"))
+
+
+def monthly_revenue_growth(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Month-over-month change of delivered revenue and orders.
+
+    Each month is compared with the previous calendar month.  A month with
+    no delivered revenue before it (the first month, or one after a gap)
+    has null growth.  Percentages are rounded half away from zero to two
+    places.  The monthly table has one row per month, so the look-back
+    window runs over that small table only.
+    """
+    monthly = monthly_revenue(orders, items)
+    index = F.col("year") * 12 + F.col("month") - 1
+    w = Window.orderBy("_idx")
+    prior = monthly.withColumn("_idx", index).select(
+        "year",
+        "month",
+        "month_name",
+        F.col("total_revenue").cast("decimal(28,2)").alias("_rev"),
+        "total_orders",
+        F.when(F.lag("_idx").over(w) == F.col("_idx") - 1, F.lag("total_revenue").over(w))
+        .cast("decimal(28,2)")
+        .alias("_prev_rev"),
+        F.when(F.lag("_idx").over(w) == F.col("_idx") - 1, F.lag("total_orders").over(w)).alias(
+            "previous_orders"
+        ),
+    )
+
+    def growth(cur, prev):
+        change = cur - prev
+        return F.signum(change) * ratio_pct_half_up(F.abs(change), prev)
+
+    return prior.select(
+        "year",
+        "month",
+        "month_name",
+        money("_rev").alias("total_revenue"),
+        money("_prev_rev").alias("previous_revenue"),
+        growth(F.col("_rev"), F.col("_prev_rev")).alias("revenue_growth_pct"),
+        "total_orders",
+        "previous_orders",
+        growth(F.col("total_orders"), F.col("previous_orders")).alias("orders_growth_pct"),
+    ).transform(lambda df: sorted_small(df, "year", "month"))

@@ -447,3 +447,21 @@ DATA_QUALITY_AUDIT_SQL = " UNION ALL ".join(
                ("geolocation_lat", "geolocation_lng")),
     ]
 )
+
+
+def _signed_pct(cur: str, prev: str) -> str:
+    """(cur - prev) * 100 / prev rounded half away from zero to two places."""
+    change = f"(({cur}) - ({prev}))"
+    return f"(sign({change}) * {_pct(f'abs({change})', prev)})"
+
+
+MONTHLY_REVENUE_GROWTH_SQL = f"""
+WITH m AS ({MONTHLY_REVENUE_SQL}),
+p AS (SELECT a.*, CAST(b.total_revenue AS DECIMAL(28,2)) AS prev_rev, b.total_orders AS prev_orders
+      FROM m a LEFT JOIN m b ON b.year * 12 + b.month = a.year * 12 + a.month - 1)
+SELECT year, month, month_name, total_revenue, CAST(prev_rev AS DOUBLE) AS previous_revenue,
+       {_signed_pct('CAST(total_revenue AS DECIMAL(28,2))', 'prev_rev')} AS revenue_growth_pct,
+       total_orders, prev_orders AS previous_orders,
+       {_signed_pct('total_orders', 'prev_orders')} AS orders_growth_pct
+FROM p ORDER BY year, month
+"""

@@ -34,6 +34,11 @@ def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.monthly_revenue(r.shop_orders, r.order_items)
 
 
+def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return analytics.monthly_revenue_growth(r.shop_orders, r.order_items)
+
+
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     return analytics.customer_retention(r.shop_orders, r.shop_customers)

@@ -10,6 +10,7 @@ from tests.helpers import assert_same_rows
 
 CASES = [
     ("monthly_revenue", runners.monthly_revenue, check_sql.MONTHLY_REVENUE_SQL),
+    ("monthly_revenue_growth", runners.monthly_revenue_growth, check_sql.MONTHLY_REVENUE_GROWTH_SQL),
     ("customer_retention", runners.customer_retention, check_sql.CUSTOMER_RETENTION_SQL),
     ("rfm_metrics", runners.rfm_metrics, check_sql.RFM_METRICS_SQL),
     ("rfm_segments", runners.rfm_segments, check_sql.RFM_SEGMENTS_SQL),
