@@ -217,13 +217,16 @@ def category_items(orders: DataFrame, items: DataFrame, products: DataFrame, tra
 
     An item matches once per translation row of its category, so a repeated
     translation key counts it more than once, as the product dimension does.
+    Products are joined first and orders last, so the rows come out
+    hash-partitioned by ``order_id``: the (category, order) aggregation that
+    follows needs no further shuffle.
     """
     d = delivered_orders(orders).select("order_id", "customer_id")
     cats = dim_products(products, translations).select("product_id", "category_english")
     return (
         priced_items(items)
-        .join(d, "order_id")
         .join(cats, "product_id")
+        .join(d, "order_id")
         .select(F.col("category_english").alias("category"), "order_id", "customer_id", "price", "freight")
     )
 
