@@ -377,9 +377,10 @@ def approx_monthly_buyers(
 
     Months whose estimate is below ``exact_below`` are recounted exactly, so
     small counts, where relative error matters most, are exact.  The recount
-    keeps only orders purchased in those months before any join (the month
-    list has at most one row per calendar month and is broadcast), so it
-    touches few rows and nothing needs caching.
+    keeps only orders purchased in those months, and their items and
+    customers, before any aggregation (the month list has at most one row
+    per calendar month and is broadcast), so it touches few rows and nothing
+    needs caching.
     """
     approx = _monthly_buyer_rows(orders, customers, items).groupBy("year", "month").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("unique_customer_id", lg_config_k)).alias("approx")
@@ -391,8 +392,16 @@ def approx_monthly_buyers(
         (F.year(purchase) == small["year"]) & (F.month(purchase) == small["month"]),
         "left_semi",
     )
+    # Items and customers are narrowed to those orders before anything is
+    # aggregated or joined.  The order list is usually tiny, but a month
+    # with few buyers can still hold many orders of one buyer, so the
+    # semi-joins are left to adaptive execution, which broadcasts the list
+    # only when its measured size allows.
+    order_keys = small_orders.select("order_id", "customer_id")
+    small_items = items.join(order_keys.select("order_id"), "order_id", "left_semi")
+    small_customers = customers.join(order_keys.select("customer_id"), "customer_id", "left_semi")
     exact = (
-        _monthly_buyer_rows(small_orders, customers, items)
+        _monthly_buyer_rows(small_orders, small_customers, small_items)
         .groupBy("year", "month")
         .agg(F.countDistinct("unique_customer_id").alias("exact"))
     )
