@@ -232,12 +232,17 @@ def category_items(orders: DataFrame, items: DataFrame, products: DataFrame, tra
 
 
 def _category_order_grain(cat_items: DataFrame) -> DataFrame:
-    """One row per (category, order): makes 'distinct orders' a plain count."""
+    """One row per (category, order): makes 'distinct orders' a plain count.
+
+    ``freights`` counts items with a known freight, the divisor of mean
+    freight (a missing freight value is skipped, as SQL ``AVG`` does).
+    """
     return cat_items.groupBy("category", "order_id").agg(
         F.first("customer_id").alias("customer_id"),
         F.sum("price").alias("revenue"),
         F.sum("freight").alias("freight"),
         F.count(F.lit(1)).alias("items"),
+        F.count("freight").alias("freights"),
     )
 
 
@@ -251,13 +256,14 @@ def category_table(
         F.sum("revenue").alias("revenue"),
         F.sum("freight").alias("freight"),
         F.sum("items").alias("items"),
+        F.sum("freights").alias("freights"),
     )
     return agg.select(
         "category",
         "total_orders",
         money("revenue").alias("total_revenue"),
         mean_half_up("revenue", "items").alias("avg_price"),
-        mean_half_up("freight", "items").alias("avg_freight"),
+        mean_half_up("freight", "freights").alias("avg_freight"),
     ).transform(lambda df: sorted_small(df, F.desc("total_revenue"), "category"))
 
 
@@ -280,6 +286,7 @@ def category_performance(
         F.sum("revenue").alias("revenue"),
         F.sum("freight").alias("freight"),
         F.sum("items").alias("items"),
+        F.sum("freights").alias("freights"),
     )
     agg = agg.withColumn("_total", F.sum("revenue").over(Window.partitionBy()))
     return (
@@ -289,7 +296,7 @@ def category_performance(
             "unique_customers",
             money("revenue").alias("total_revenue"),
             mean_half_up("revenue", "items").alias("avg_item_price"),
-            mean_half_up("freight", "items").alias("avg_freight"),
+            mean_half_up("freight", "freights").alias("avg_freight"),
             ratio_pct_half_up(F.col("revenue"), F.col("_total")).alias("revenue_share_pct"),
         )
         .orderBy(F.desc("total_revenue"), "category")

@@ -130,10 +130,10 @@ CATEGORY_PERFORMANCE_SQL = f"""
 WITH {_ORDERS}, {_CATEGORY_ITEMS},
 agg AS (
   SELECT category, count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
-         sum(price) AS rev, sum(freight_value) AS fr, count(*) AS n
+         sum(price) AS rev, sum(freight_value) AS fr, count(*) AS n, count(freight_value) AS nf
   FROM cat_items GROUP BY 1)
 SELECT category, total_orders, unique_customers, CAST(rev AS DOUBLE) AS total_revenue,
-       {_half_up('rev', 'n')} AS avg_item_price, {_half_up('fr', 'n')} AS avg_freight,
+       {_half_up('rev', 'n')} AS avg_item_price, {_half_up('fr', 'nf')} AS avg_freight,
        {_pct('rev', '(SELECT sum(rev) FROM agg)')} AS revenue_share_pct
 FROM agg ORDER BY total_revenue DESC, category LIMIT 20
 """
@@ -141,7 +141,7 @@ FROM agg ORDER BY total_revenue DESC, category LIMIT 20
 CATEGORY_EXPORT_SQL = f"""
 WITH {_ORDERS}, {_CATEGORY_ITEMS}
 SELECT category, count(DISTINCT order_id) AS total_orders, CAST(sum(price) AS DOUBLE) AS total_revenue,
-       {_half_up('sum(price)', 'count(*)')} AS avg_price, {_half_up('sum(freight_value)', 'count(*)')} AS avg_freight
+       {_half_up('sum(price)', 'count(*)')} AS avg_price, {_half_up('sum(freight_value)', 'count(freight_value)')} AS avg_freight
 FROM cat_items GROUP BY 1 ORDER BY total_revenue DESC, category
 """
 
