@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.plans.churn_features import DEFAULT_REVIEW_SCORE
-from orderlens.streaming.tables import read_stream, stream_path
+from orderlens.sources.warehouse import _fs
+from orderlens.streaming.tables import COMMITS, latest_version, read_stream, stream_path
 
 
 def review_totals(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -57,19 +58,73 @@ def start_review_scores_stream(
     )
 
 
-def read_review_scores(spark: SparkSession, output_root: str) -> DataFrame:
-    """Current score per arrived order: newest change per order, 3.0 without scores."""
+def _latest_per_order(spark: SparkSession, output_root: str, upto: int | None = None) -> DataFrame | None:
+    """Newest (has_order, score_sum, score_n) per order, from snapshot plus later changes.
+
+    ``upto`` limits the changes read to batches up to that id.
+    """
+    snap = latest_version(spark, f"{output_root}/snapshots")
+    parts = []
+    if snap is not None:
+        parts.append(
+            spark.read.parquet(f"{output_root}/snapshots/v={snap:012d}").withColumn(
+                "batch", F.lit(snap).cast("long")
+            )
+        )
     try:
         changes = spark.read.parquet(f"{output_root}/changes")
     except Exception:
-        return spark.createDataFrame([], "order_id string, review_score double")
-    latest = changes.groupBy("order_id").agg(
+        changes = None
+    if changes is not None:
+        if snap is not None:
+            changes = changes.where(F.col("batch") > snap)
+        if upto is not None:
+            changes = changes.where(F.col("batch") <= upto)
+        parts.append(changes.select("order_id", "has_order", "score_sum", "score_n", F.col("batch").cast("long")))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy("order_id").agg(
         F.max_by(F.struct("has_order", "score_sum", "score_n"), F.col("batch")).alias("t")
     )
-    return latest.where(F.col("t.has_order") == 1).select(
+    return latest.select("order_id", "t.has_order", "t.score_sum", "t.score_n")
+
+
+def compact_review_scores(spark: SparkSession, output_root: str) -> int | None:
+    """Fold the change log into a snapshot; later reads start from it.
+
+    The snapshot holds the newest totals per order up to the newest logged
+    batch and is published by a marker named after that batch.  Change
+    partitions are kept (compaction only bounds what reads must scan).
+    Returns the batch id the snapshot covers, or None when nothing is logged.
+    """
+    try:
+        newest = spark.read.parquet(f"{output_root}/changes").agg(F.max("batch")).first()[0]
+    except Exception:
+        return None
+    if newest is None:
+        return None
+    if latest_version(spark, f"{output_root}/snapshots") == int(newest):
+        return int(newest)
+    current = _latest_per_order(spark, output_root, upto=int(newest))
+    path = f"{output_root}/snapshots/v={int(newest):012d}"
+    current.write.mode("overwrite").parquet(path)
+    marker, fs = _fs(spark, f"{output_root}/snapshots/{COMMITS}/{int(newest):012d}")
+    fs.mkdirs(marker.getParent())
+    if not fs.exists(marker):
+        fs.createNewFile(marker)
+    return int(newest)
+
+
+def read_review_scores(spark: SparkSession, output_root: str) -> DataFrame:
+    """Current score per arrived order: newest totals per order, 3.0 without scores."""
+    latest = _latest_per_order(spark, output_root)
+    if latest is None:
+        return spark.createDataFrame([], "order_id string, review_score double")
+    return latest.where(F.col("has_order") == 1).select(
         "order_id",
         F.coalesce(
-            F.col("t.score_sum").cast("double") / F.when(F.col("t.score_n") > 0, F.col("t.score_n")),
+            F.col("score_sum").cast("double") / F.when(F.col("score_n") > 0, F.col("score_n")),
             F.lit(DEFAULT_REVIEW_SCORE),
         ).alias("review_score"),
     )

@@ -86,7 +86,11 @@ def test_customer_retention_stream_moves_people_between_types(spark, odd, scratc
 
 
 def test_review_scores_stream_takes_late_reviews(spark, odd, scratch):
-    from orderlens.streaming.reviews import read_review_scores, start_review_scores_stream
+    from orderlens.streaming.reviews import (
+        compact_review_scores,
+        read_review_scores,
+        start_review_scores_stream,
+    )
 
     raw = RawTables(spark, odd)
     orders_dir, rev_dir = f"{scratch}/orders", f"{scratch}/reviews"
@@ -99,12 +103,15 @@ def test_review_scores_stream_takes_late_reviews(spark, odd, scratch):
         ).awaitTermination()
 
     run()
+    assert compact_review_scores(spark, f"{scratch}/out") is not None
     land_chunks(spark, raw.shop_orders, orders_dir, 2, 5, [[1]])
     land_chunks(spark, raw.order_reviews, rev_dir, 3, 6, [[2]])
     run()
     run()
     want = runners.order_review_scores(spark, odd).collect()
     same_rows(read_review_scores(spark, f"{scratch}/out").collect(), want)
+    compact_review_scores(spark, f"{scratch}/out")
+    same_rows(read_review_scores(spark, f"{scratch}/out").collect(), want)
 
 
 def test_incremental_ingest_completes_early_items(spark, odd, scratch):
