@@ -1,6 +1,7 @@
 """The churn model: split, weights, training, scoring, persistence, evaluation.
 
-The model is a Spark ML ``PipelineModel``: the category and seller-state
+The model is a Spark ML ``PipelineModel``: a SQL stage that names a
+missing category or state ``unknown``, the category and seller-state
 indexers (fitted once on all feature rows, alphabetical codes, unseen values
 kept), a SQL stage that turns the feature columns into the eight ordered
 numeric features, a vector assembler and a random forest.  Saving the
