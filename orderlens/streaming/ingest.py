@@ -60,8 +60,8 @@ def read_order_item_facts(spark: SparkSession, output_root: str) -> DataFrame:
 def orders_incremental_ingest(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     for q in start_ingest(
         spark,
-        stream_path(source_dir, "shop_orders"),
-        stream_path(source_dir, "order_items"),
+        stream_path(source_dir, "shop_orders", spark),
+        stream_path(source_dir, "order_items", spark),
         f"{work_dir}/tables",
         f"{work_dir}/checkpoint",
     ):

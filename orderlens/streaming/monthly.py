@@ -140,8 +140,8 @@ def monthly_revenue_stream(
     """Run the stream over a source folder until all input is consumed; return the table."""
     q = start_monthly_revenue_stream(
         spark,
-        stream_path(source_dir, "shop_orders"),
-        stream_path(source_dir, "order_items"),
+        stream_path(source_dir, "shop_orders", spark),
+        stream_path(source_dir, "order_items", spark),
         f"{work_dir}/table",
         f"{work_dir}/checkpoint",
     )

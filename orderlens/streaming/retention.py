@@ -90,8 +90,8 @@ def read_customer_retention(spark: SparkSession, output_root: str) -> DataFrame:
 def customer_retention_stream(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     q = start_customer_retention_stream(
         spark,
-        stream_path(source_dir, "shop_orders"),
-        stream_path(source_dir, "shop_customers"),
+        stream_path(source_dir, "shop_orders", spark),
+        stream_path(source_dir, "shop_customers", spark),
         f"{work_dir}/table",
         f"{work_dir}/checkpoint",
     )

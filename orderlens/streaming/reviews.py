@@ -133,8 +133,8 @@ def read_review_scores(spark: SparkSession, output_root: str) -> DataFrame:
 def review_scores_stream(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     q = start_review_scores_stream(
         spark,
-        stream_path(source_dir, "shop_orders"),
-        stream_path(source_dir, "order_reviews"),
+        stream_path(source_dir, "shop_orders", spark),
+        stream_path(source_dir, "order_reviews", spark),
         f"{work_dir}/table",
         f"{work_dir}/checkpoint",
     )

@@ -23,10 +23,20 @@ from orderlens.sources.warehouse import _fs
 COMMITS = "_commits"
 
 
-def stream_path(source_dir: str, name: str) -> str:
-    """Path to stream a source from: its folder, or a glob matching exactly its file."""
+def stream_path(source_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """Path to stream a source from: its folder, or a glob matching exactly its file.
+
+    A file stream watches a folder; a source stored as a single file is
+    matched by a one-file glob instead.  Local paths are checked directly,
+    others through the Hadoop file system of ``spark``.
+    """
     path = source_path(source_dir, name)
-    if os.path.isfile(path):
+    if spark is not None and "://" in path and not path.startswith("file:"):
+        hpath, fs = _fs(spark, path)
+        is_file = fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    else:
+        is_file = os.path.isfile(path.removeprefix("file:"))
+    if is_file:
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
