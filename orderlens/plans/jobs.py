@@ -135,8 +135,15 @@ def churn_model_job(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFr
     return read_csv(spark, f"{out_dir}/churn_scores", scores.schema)
 
 
+def read_sql_text(spark: SparkSession, sql_path: str) -> str:
+    """The text of a SQL file: read on the driver when local, else as one whole-text record."""
+    if "://" not in sql_path or sql_path.startswith("file:"):
+        with open(sql_path.removeprefix("file:"), encoding="utf-8") as fh:
+            return fh.read()
+    return spark.read.text(sql_path, wholetext=True).first()[0]
+
+
 def sql_file_query(spark: SparkSession, tables: dict[str, DataFrame], sql_path: str) -> DataFrame:
     """Run the SQL in ``sql_path`` (Spark SQL) against the given tables as views."""
     register_views(tables)
-    text = "\n".join(r.value for r in spark.read.text(sql_path).collect())
-    return spark.sql(text)
+    return spark.sql(read_sql_text(spark, sql_path))
