@@ -20,7 +20,8 @@ from orderlens.sources.schemas import WAREHOUSE_TABLES
 COMMITS = "_commits"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """A Hadoop path and its file system, for metadata work on any storage (HDFS, S3, local)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,7 +29,7 @@ def _fs(spark: SparkSession, path: str):
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the published snapshot, or None when nothing was published yet."""
-    commits, fs = _fs(spark, f"{root}/{COMMITS}")
+    commits, fs = hadoop_fs(spark, f"{root}/{COMMITS}")
     if not fs.exists(commits):
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(commits))
@@ -43,7 +44,7 @@ def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame])
     snapshot = f"snapshot_{uuid.uuid4().hex}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{root}/{snapshot}/{name}")
-    marker, fs = _fs(spark, f"{root}/{COMMITS}/{int(time.time() * 1000):015d}-{snapshot}")
+    marker, fs = hadoop_fs(spark, f"{root}/{COMMITS}/{int(time.time() * 1000):015d}-{snapshot}")
     fs.mkdirs(marker.getParent())
     fs.createNewFile(marker)
     return f"{root}/{snapshot}"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.operators.clean import delivered_flag
-from orderlens.streaming.tables import read_stream, stream_path
+from orderlens.streaming.tables import read_stream, stream_path, trigger_options
 
 
 def start_ingest(
@@ -25,6 +25,7 @@ def start_ingest(
     output_root: str,
     checkpoint_root: str,
     max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> list[StreamingQuery]:
     items = read_stream(spark, items_path, "order_items", max_files_per_trigger)
     orders = read_stream(spark, orders_path, "shop_orders", max_files_per_trigger)
@@ -43,7 +44,7 @@ def start_ingest(
             df.writeStream.format("parquet")
             .option("path", f"{output_root}/{name}")
             .option("checkpointLocation", f"{checkpoint_root}/{name}")
-            .trigger(availableNow=True)
+            .trigger(**trigger_options(available_now))
             .start()
         )
     return queries

@@ -21,7 +21,7 @@ from orderlens.functions.numbers import ratio_pct_half_up
 from orderlens.operators.clean import DELIVERED
 from orderlens.plans.analytics import BUYER_TYPES
 from orderlens.plans.base import sorted_small
-from orderlens.streaming.tables import merge_deltas, read_stream, read_table, stream_path
+from orderlens.streaming.tables import merge_deltas, read_stream, read_table, stream_path, trigger_options
 
 MOVE_SCHEMA = "customer_type string, customer_count long"
 
@@ -60,6 +60,7 @@ def start_customer_retention_stream(
     output_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     moves = buyer_type_moves(
         read_stream(spark, orders_path, "shop_orders", max_files_per_trigger),
@@ -72,7 +73,7 @@ def start_customer_retention_stream(
     return (
         moves.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(available_now))
         .start()
     )
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.plans.churn_features import DEFAULT_REVIEW_SCORE
-from orderlens.sources.warehouse import _fs
-from orderlens.streaming.tables import COMMITS, latest_version, read_stream, stream_path
+from orderlens.sources.warehouse import hadoop_fs
+from orderlens.streaming.tables import COMMITS, latest_version, read_stream, stream_path, trigger_options
 
 
 def review_totals(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -40,6 +40,7 @@ def start_review_scores_stream(
     output_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     totals = review_totals(
         read_stream(spark, orders_path, "shop_orders", max_files_per_trigger),
@@ -53,7 +54,7 @@ def start_review_scores_stream(
         totals.writeStream.outputMode("update")
         .foreachBatch(log)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(available_now))
         .start()
     )
 
@@ -109,7 +110,7 @@ def compact_review_scores(spark: SparkSession, output_root: str) -> int | None:
     current = _latest_per_order(spark, output_root, upto=int(newest))
     path = f"{output_root}/snapshots/v={int(newest):012d}"
     current.write.mode("overwrite").parquet(path)
-    marker, fs = _fs(spark, f"{output_root}/snapshots/{COMMITS}/{int(newest):012d}")
+    marker, fs = hadoop_fs(spark, f"{output_root}/snapshots/{COMMITS}/{int(newest):012d}")
     fs.mkdirs(marker.getParent())
     if not fs.exists(marker):
         fs.createNewFile(marker)

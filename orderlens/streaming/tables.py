@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.sources.raw import source_path
 from orderlens.sources.schemas import RAW_SCHEMAS
-from orderlens.sources.warehouse import _fs
+from orderlens.sources.warehouse import hadoop_fs
 
 COMMITS = "_commits"
 
@@ -32,7 +32,7 @@ def stream_path(source_dir: str, name: str, spark: SparkSession | None = None) -
     """
     path = source_path(source_dir, name)
     if spark is not None and "://" in path and not path.startswith("file:"):
-        hpath, fs = _fs(spark, path)
+        hpath, fs = hadoop_fs(spark, path)
         is_file = fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
     else:
         is_file = os.path.isfile(path.removeprefix("file:"))
@@ -49,8 +49,13 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     return reader.parquet(path)
 
 
+def trigger_options(available_now: bool) -> dict:
+    """Trigger options: process what is there and stop, or keep running micro-batches."""
+    return {"availableNow": True} if available_now else {"processingTime": "0 seconds"}
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    commits, fs = _fs(spark, f"{root}/{COMMITS}")
+    commits, fs = hadoop_fs(spark, f"{root}/{COMMITS}")
     if not fs.exists(commits):
         return []
     return sorted(int(s.getPath().getName()) for s in fs.listStatus(commits))
@@ -78,7 +83,7 @@ def merge_deltas(
         .agg(*[F.sum(c).alias(c) for c in sums])
     )
     merged.write.mode("overwrite").parquet(f"{root}/v={batch_id:012d}")
-    marker, fs = _fs(spark, f"{root}/{COMMITS}/{batch_id:012d}")
+    marker, fs = hadoop_fs(spark, f"{root}/{COMMITS}/{batch_id:012d}")
     fs.mkdirs(marker.getParent())
     if not fs.exists(marker):
         fs.createNewFile(marker)
