@@ -15,19 +15,27 @@ from orderlens.plans import analytics, churn_features as cf, churn_model as cm,
 from orderlens.session import cut_lineage
 from orderlens.sources.files import read_csv, store_table, write_csv
 from orderlens.sources.raw import RawTables
-from orderlens.sources.warehouse import register_views
+from orderlens.sources.warehouse import register_views, run_concurrently
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 EXAMPLE_SQL_FILE = os.path.join(SQL_DIR, "revenue_by_seller_state_and_year.sql")
 
 
 def _written_counts(spark: SparkSession, results: dict[str, DataFrame], out_dir: str, name_col: str) -> DataFrame:
-    counts = []
-    for name, df in results.items():
-        path = f"{out_dir}/{name}"
-        write_csv(df, path)
-        counts.append((name, read_csv(spark, path, df.schema).count()))
-    return spark.createDataFrame(counts, f"{name_col} string, row_count bigint")
+    """Write each result as CSV (concurrently) and count the rows stored."""
+
+    def write_and_count(name: str, df: DataFrame):
+        def action():
+            path = f"{out_dir}/{name}"
+            write_csv(df, path)
+            return read_csv(spark, path, df.schema).count()
+
+        return action
+
+    counts = run_concurrently({name: write_and_count(name, df) for name, df in results.items()})
+    return spark.createDataFrame(
+        [(name, counts[name]) for name in results], f"{name_col} string, row_count bigint"
+    )
 
 
 def analysis_batch_export(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:

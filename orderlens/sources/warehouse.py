@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,11 +41,29 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{snapshot}"
 
 
+def run_concurrently(actions: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from parallel threads; re-raise the first failure.
+
+    Spark schedules jobs submitted from several threads of one session side
+    by side, so small writes overlap large ones instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in actions.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
-    """Write every table into a new snapshot folder and publish it atomically."""
+    """Write every table into a new snapshot folder and publish it atomically.
+
+    The tables are written concurrently; the commit marker is created only
+    after all of them succeeded.
+    """
     snapshot = f"snapshot_{uuid.uuid4().hex}"
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root}/{snapshot}/{name}")
+
+    def writer(name: str, df: DataFrame):
+        return lambda: df.write.mode("errorifexists").parquet(f"{root}/{snapshot}/{name}")
+
+    run_concurrently({name: writer(name, df) for name, df in tables.items()})
     marker, fs = hadoop_fs(spark, f"{root}/{COMMITS}/{int(time.time() * 1000):015d}-{snapshot}")
     fs.mkdirs(marker.getParent())
     fs.createNewFile(marker)
