@@ -65,3 +65,10 @@ def test_exact_tiles_use_no_window_over_all_people(spark, sf0001):
     windows = [line for line in text.splitlines() if line.startswith("Arguments:") and "windowspecdefinition" in line]
     # The only windows number the per-partition size tables (one row per shuffle partition).
     assert windows and all("_part" in w or "_size" in w for w in windows)
+
+
+@pytest.mark.parametrize("name", ["monthly_revenue", "category_performance", "category_export", "revenue_reconciliation"])
+def test_distinct_counts_need_no_expand(spark, sf0001, name):
+    # Item rows are reduced to order grain first, so at most one distinct
+    # count remains and Spark does not duplicate rows with Expand.
+    assert "Expand" not in plan_text(getattr(runners, name)(spark, sf0001))
