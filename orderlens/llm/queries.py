@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import credentials, exact_dedup, licenses, mixing, quality_rules, toxicity
+from orderlens.llm import (
+    credentials,
+    exact_dedup,
+    licenses,
+    line_quality,
+    mixing,
+    quality_rules,
+    toxicity,
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +30,11 @@ def labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def quality_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, from its lines."""
+    return line_quality.quality_scores(documents(spark, folder), labels(spark, folder))
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     ledger = quality_rules.rule_ledger(documents(spark, folder))
