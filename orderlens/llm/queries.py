@@ -15,6 +15,7 @@ from orderlens.llm import (
     licenses,
     line_quality,
     mixing,
+    ngram_join,
     quality_rules,
     toxicity,
 )
@@ -74,3 +75,8 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity.toxicity_scores(documents(spark, folder), labels(spark, folder))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other, directly or through others."""
+    return ngram_join.near_copies(documents(spark, folder))
