@@ -16,6 +16,7 @@ from orderlens.llm import (
     line_quality,
     mixing,
     ngram_join,
+    packing,
     quality_rules,
     toxicity,
 )
@@ -80,3 +81,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, directly or through others."""
     return ngram_join.near_copies(documents(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in the training sequences."""
+    return packing.pack_documents(documents(spark, folder))
