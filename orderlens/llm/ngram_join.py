@@ -11,7 +11,9 @@ are computed:
   frequent an n-gram is comes from a table of hashed counters over the whole
   corpus; collisions cost time, never results.
 * The documents that share such an n-gram form a bucket.  Buckets with the
-  same members count once.  Pairs of small buckets are counted one by one.
+  same members count once.  Pairs of small buckets are counted one by one,
+  after a bound has removed most of those that fall short: the numbers of
+  n-grams per hash slot differ by at most what the sets differ by.
   Large buckets are cut into blocks of rows, and a block product accumulates
   the overlap counts of all pairs of two blocks, column chunk by column
   chunk; only a spanning forest of its links leaves the task.
@@ -40,7 +42,8 @@ from orderlens.llm.words import shingle_sets
 from orderlens.session import cut_lineage
 
 COUNTER_BITS = 18  # hashed counters that tell frequent n-grams apart: 2 MB
-SMALL_BUCKET = 32
+PROFILE_SLOTS = 256
+SMALL_BUCKET = 128
 BLOCK_ROWS = 512
 COLUMN_CHUNK = 4096
 
@@ -72,11 +75,14 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, firsts = [], [], []
+            sizes, keys, firsts, profiles = [], [], [], []
             for grams in shingle_sets(batch.column("text"), width):
                 n = len(grams)
                 sizes.append(n)
                 keys.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if n else None)
+                slots = (grams & np.uint64(PROFILE_SLOTS - 1)).astype(np.int64)
+                profile = np.bincount(slots, minlength=PROFILE_SLOTS)
+                profiles.append(np.minimum(profile, 255).astype(np.uint8).tobytes())
                 order = np.lexsort((grams, counters[grams >> np.uint64(64 - COUNTER_BITS)]))
                 firsts.append(grams[order[: n - (percent * n + 99) // 100 + 1]].view(np.int64))
             ends = np.cumsum([0, *map(len, firsts)])
@@ -88,11 +94,12 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.binary()),
                     lists,
+                    pa.array(profiles, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_key", "firsts"],
+                ["doc_id", "n_shingles", "set_key", "firsts", "profile"],
             )
 
-    schema = "doc_id long, n_shingles long, set_key binary, firsts array<long>"
+    schema = "doc_id long, n_shingles long, set_key binary, firsts array<long>, profile binary"
     return cut_lineage(docs.select("doc_id", "text").mapInArrow(sign, schema))
 
 
@@ -137,6 +144,24 @@ def overlap_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
     return counts
 
 
+def _possible(percent: int):
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs whose sets can reach the threshold, judged by their n-grams per hash slot."""
+        for batch in batches:
+            a, b = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8)
+                .reshape(-1, PROFILE_SLOTS)
+                .astype(np.int32)
+                for c in ("profile_a", "profile_b")
+            )
+            both = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            apart = np.abs(a - b).sum(1)  # at most the size of the symmetric difference
+            fits = (100 + percent) * apart <= (100 - percent) * both
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
+
+    return check
+
+
 def _block_links(percent: int):
     def links(block: pd.DataFrame) -> pd.DataFrame:
         """A spanning forest of the links between the two row blocks of one block product."""
@@ -171,7 +196,7 @@ def _alike_in_size(a: Column, b: Column, percent: int) -> Column:
 
 
 def ngram_links(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all `rows` (id, n, firsts) whose sets reach the threshold."""
+    """Links (a, b) that connect all `rows` (id, n, firsts, profile) whose sets reach the threshold."""
     entries = rows.select("id", "n", F.explode("firsts").alias("gram"))
     buckets = entries.groupBy("gram").agg(
         F.count(F.lit(1)).alias("members"),
@@ -192,7 +217,7 @@ def ngram_links(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> D
     other = small.select(
         F.col("bucket").alias("bucket2"), F.col("id").alias("b"), F.col("n").alias("n2")
     )
-    pairs = cut_lineage(
+    met = (
         small.join(
             other,
             (F.col("bucket") == F.col("bucket2"))
@@ -202,11 +227,18 @@ def ngram_links(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> D
         .select(F.col("id").alias("a"), "b")
         .distinct()
     )
+    profiles = rows.select("id", "n", "profile")
+    pairs = cut_lineage(
+        met.join(profiles.toDF("a", "n_a", "profile_a"), "a")
+        .join(profiles.toDF("b", "n_b", "profile_b"), "b")
+        .mapInArrow(_possible(percent), "a long, b long")
+        .select("a", "b")
+    )
     large = members.where(F.col("members") > SMALL_BUCKET)
     needed = (
         pairs.select(F.explode(F.array("a", "b")).alias("id")).union(large.select("id")).distinct()
     )
-    sets = cut_lineage(_gram_sets(keep_rows(docs, needed), width).dropDuplicates(["id"]))
+    sets = cut_lineage(_gram_sets(keep_rows(docs, needed), width))
 
     first = pairs.join(sets.toDF("a", "grams_a"), "a")
     both = first.join(sets.toDF("b", "grams_b"), "b")
@@ -242,10 +274,8 @@ def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame
     signed = _signatures(docs, width, percent)
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
     classes = cut_lineage(classes)
-    rows = (
-        keep_rows(signed, classes.select("class_id"))
-        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "firsts")
-        .dropDuplicates(["id"])
+    rows = keep_rows(signed, classes.select("class_id")).select(
+        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "firsts", "profile"
     )
     components = connected_components(ngram_links(docs, rows, width, percent))
     class_of = classes.join(components, F.col("class_id") == F.col("node"), "left").select(
