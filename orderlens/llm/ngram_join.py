@@ -197,21 +197,24 @@ def _alike_in_size(a: Column, b: Column, percent: int) -> Column:
 
 def ngram_links(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all `rows` (id, n, firsts, profile) whose sets reach the threshold."""
-    entries = rows.select("id", "n", F.explode("firsts").alias("gram"))
+    # Dealt by n-gram once, for the counts and for the join with them.
+    entries = rows.select("id", F.explode("firsts").alias("gram")).repartition("gram")
     buckets = entries.groupBy("gram").agg(
         F.count(F.lit(1)).alias("members"),
-        F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("sum"),
-        F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("xor"),
+        F.bit_xor(F.xxhash64("id")).alias("ids1"),
+        F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("ids2"),
     )
     # Near copies share many n-grams; buckets with the same members need one look.
     chosen = (
         buckets.where("members > 1")
-        .groupBy("members", "sum", "xor")
+        .groupBy("members", "ids1", "ids2")
         .agg(F.min("gram").alias("bucket"))
         .select("bucket", "members")
     )
     members = cut_lineage(
-        entries.join(chosen, F.col("gram") == F.col("bucket")).select("bucket", "members", "id", "n")
+        entries.join(chosen, F.col("gram") == F.col("bucket"))
+        .select("bucket", "members", "id")
+        .join(rows.select("id", "n"), "id")
     )
     small = members.where(F.col("members") <= SMALL_BUCKET)
     other = small.select(
