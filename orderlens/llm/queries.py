@@ -18,6 +18,7 @@ from orderlens.llm import (
     ngram_join,
     packing,
     quality_rules,
+    repeats,
     toxicity,
 )
 
@@ -86,3 +87,8 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document stands in the training sequences."""
     return packing.pack_documents(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 200-byte strings that occur elsewhere too."""
+    return repeats.without_repeats(documents(spark, folder))

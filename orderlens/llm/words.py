@@ -24,7 +24,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
     out = np.full(n, base, dtype=np.uint64)
     out[:1] = 1
@@ -80,8 +80,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends[1:-1] &= ~inside[1:] | starts[1:]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends)
     running = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, n), out=running[1:])
-    hashes = (running[end] - running[start]) * _powers(_BASE_INVERSE, n)[start]
+    np.cumsum(_BYTE_VALUES[data] * powers(_BASE, n), out=running[1:])
+    hashes = (running[end] - running[start]) * powers(_BASE_INVERSE, n)[start]
     return mix(hashes), np.searchsorted(start, offsets)
 
 
@@ -93,7 +93,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """
     for first, last in text_blocks(column):
         words, at = word_hashes(*text_bytes(column.slice(first, last - first)))
-        factors = _powers(0xD6E8FEB86659FD93, width + 1)
+        factors = powers(0xD6E8FEB86659FD93, width + 1)
         runs = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
         for k in range(width):
             runs += words[k : k + len(runs)] * factors[k + 1]
