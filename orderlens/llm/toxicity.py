@@ -78,7 +78,7 @@ def learn_lexicon(sample: DataFrame, support: float = 0.02, least: int = 3) -> l
     marks = {
         t: n
         for t, n in in_toxic.items()
-        if n / toxic >= 30 * (in_clean.get(t, 0) + 0.1) / max(clean, 1)
+        if n / toxic >= 30 * (in_clean.get(t, 0) + 1) / max(clean, 1)
     }
     terms = set()
     for term in sorted(marks, key=lambda t: (len(t), t)):
