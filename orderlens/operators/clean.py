@@ -62,21 +62,19 @@ PRODUCT_DOUBLE_MEASURES = (
 def clean_products(products: DataFrame, translations: DataFrame) -> DataFrame:
     """Attach the English category label and zero-fill the seven product measures.
 
-    The translation table is a small fixed lookup (one row per category name),
-    so it is broadcast; a repeated translation key yields one product row per
-    match, which the primary-key check later rejects.
+    Labels are made once per translation, before the join.  A repeated
+    translation key yields one product row per match, which the primary-key
+    check later rejects.
     """
     t = translations.select(
         F.col("product_category_name").alias("_cat"),
-        F.col("product_category_name_english").alias("_english"),
-    )
-    joined = products.join(
-        F.broadcast(t), products["product_category_name"] == t["_cat"], "left"
+        category_label("product_category_name_english").alias("_label"),
     )
+    joined = products.join(t, products["product_category_name"] == t["_cat"], "left")
     return joined.select(
         "product_id",
         "product_category_name",
-        category_label("_english").alias("category_english"),
+        F.coalesce("_label", F.lit("Unknown")).alias("category_english"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in PRODUCT_INT_MEASURES],
         *[
             F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c)

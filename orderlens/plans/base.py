@@ -74,8 +74,7 @@ def sorted_small(df: DataFrame, *order) -> DataFrame:
 
     The result is bounded by a small domain, so it is gathered into one
     partition and sorted there; this avoids the key-sampling job and range
-    shuffle of a global ``orderBy``.  The stages that build the result stay
-    fully parallel: ``coalesce`` only merges the final, already aggregated
-    partitions.  Never use it on person- or order-grain results.
+    shuffle of a global ``orderBy``.  The shuffle before the sort keeps the
+    final aggregation parallel.  Never use it on person- or order-grain results.
     """
-    return df.coalesce(1).sortWithinPartitions(*order)
+    return df.repartition(1).sortWithinPartitions(*order)

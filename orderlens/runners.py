@@ -14,6 +14,7 @@ from orderlens.operators import clean, sampling, star
 from orderlens.operators.quality import audit_table, union_all
 from orderlens.plans import analytics, extracts, jobs, warehouse
 from orderlens.plans import churn_features as cf
+from orderlens.plans import payments as pay
 from orderlens.plans import churn_model as cm
 from orderlens.session import cut_lineage, new_work_path
 from orderlens.sources.files import read_csv, write_csv
@@ -39,6 +40,11 @@ def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.monthly_revenue_growth(r.shop_orders, r.order_items)
 
 
+def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return pay.payment_mix(r.shop_orders, r.order_payments)
+
+
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     return analytics.customer_retention(r.shop_orders, r.shop_customers)

@@ -53,10 +53,9 @@ def read_source(
     """Read one raw source with its declared schema.
 
     ``fmt`` is ``parquet`` or ``csv``.  Parquet columns are bound by name.
-    With ``strict`` the file's own schema is inspected first and a missing
-    declared column raises; without it the declared schema is handed to the
-    reader directly, which skips schema inference (the fast path for jobs
-    that run after the sources were validated).  CSV exports are always read
+    A missing declared column always raises.  With ``strict`` the columns are
+    also cast from the file's own types; without it the declared schema is
+    handed to the reader directly.  CSV exports are always read
     strictly: by header as text, records may span lines (quoted newlines,
     CRLF, doubled quotes), and the tokens ``NA`` and empty fields become
     null before the cast.
@@ -68,6 +67,10 @@ def read_source(
     if not _exists(spark, path):
         raise SourceError(f"source {name!r} not found at {path}")
     if fmt == "parquet" and not strict:
+        # The reader would fill an absent column with nulls, and the job would report zeros.
+        missing = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+        if missing:
+            raise SourceError(f"source {name!r} lacks columns {sorted(missing)}")
         return spark.read.schema(schema).parquet(path)
     if fmt == "parquet":
         df = spark.read.parquet(path)

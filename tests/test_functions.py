@@ -57,6 +57,7 @@ def test_parse_timestamp_is_strict(spark):
         " 2018-01-05 10:00:00": None,
         "2018-1-5 10:00:00": None,
         "2018-01-05 24:00:00": None,
+        "2018-01-05 10:00:00\n": None,
     }
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     got = {

@@ -114,3 +114,10 @@ def test_sql_file_query_runs_on_star_views(spark, sf001, scratch):
     tables = warehouse.star_schema(r.shop_customers, r.shop_orders, r.order_items, r.products, r.category_translation, r.sellers)
     n = jobs.sql_file_query(spark, tables, sql_path).first()["n"]
     assert n == r.shop_orders.where("order_status = 'delivered'").count()
+
+
+def test_a_missing_column_fails_the_job(spark, sf0001, scratch):
+    orders = spark.read.parquet(f"{sf0001}/shop_orders.parquet")
+    orders.withColumnRenamed("order_status", "status").write.parquet(f"{scratch}/shop_orders.parquet")
+    with pytest.raises(SourceError, match="order_status"):
+        read_source(spark, scratch, "shop_orders")
