@@ -97,14 +97,41 @@ def exact_tiles(
     )
 
 
-def _order_key(value: str, id_col: str, descending: bool, value_type) -> Column:
+def _order_key(value: str, id_col: str, descending: bool) -> Column:
     """A struct whose natural order is (value asc/desc, nulls last, id asc)."""
     v = F.col(value)
-    adj = -v if descending else v
-    zero = F.lit(0).cast(value_type)
-    return F.struct(
-        v.isNull().alias("f0"), F.coalesce(adj, zero).cast(value_type).alias("f1"),
-        F.col(id_col).alias("f2"),
+    return F.struct(v.isNull().alias("f0"), (-v if descending else v).alias("f1"), F.col(id_col).alias("f2"))
+
+
+def tile_cuts(keyed: DataFrame, key: str, id_col: str, tiles: int, marks: int = 500) -> DataFrame:
+    """One row holding the last key of every tile but the highest, found from all rows.
+
+    Rows are dealt into one group per shuffle partition by a hash of their id.
+    Every group is sorted on its own and represented by about ``marks`` evenly
+    spaced keys, each standing for the rows since the one before.  The cuts are
+    read off all marks in order; their rank is off by less than
+    ``rows / marks``, and not at all in groups of up to ``marks`` rows.
+    """
+    groups = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = F.pmod(F.xxhash64(id_col), F.lit(groups)).alias("_group")
+    in_group = Window.partitionBy("_group")
+    step = F.ceil(F.col("_size") / marks)
+    left_over = F.pmod("_place", step)
+    marked = (
+        keyed.select(group, F.col(key).alias("_mark"))
+        .withColumn("_place", F.row_number().over(in_group.orderBy("_mark")))
+        .withColumn("_size", F.count(F.lit(1)).over(in_group))
+        .where((left_over == 0) | (F.col("_place") == F.col("_size")))
+        .select("_mark", F.when(left_over == 0, step).otherwise(left_over).alias("_rows"))
+    )
+    # The windows below see the marks only: at most `marks` + 1 rows per shuffle partition.
+    ranked = marked.withColumn("_rank", F.sum("_rows").over(Window.orderBy("_mark"))).withColumn(
+        "_n", F.sum("_rows").over(Window.partitionBy())
+    )
+    size, larger = _idiv(F.col("_n"), F.lit(tiles)), F.pmod("_n", F.lit(tiles))
+    ends = [size * j + F.least(larger, F.lit(j)) for j in range(1, tiles)]
+    return ranked.agg(
+        F.struct(*[F.min(F.when(F.col("_rank") >= e, F.col("_mark"))).alias(f"c{j}") for j, e in enumerate(ends)])
     )
 
 
@@ -115,36 +142,17 @@ def approximate_tiles(
     out: str,
     tiles: int = 4,
     descending: bool = False,
-    sample_size: int = 200_000,
-    seed: int = 42,
+    marks: int = 500,
 ) -> DataFrame:
-    """Add ``out``: tiles from cut points found on a bounded sample.
+    """Add ``out``: tiles over (value, id) from approximate cuts (see ``tile_cuts``).
 
-    The sample (at most about ``sample_size`` keys) is sorted on the driver
-    and the ``tiles - 1`` cut keys become literals, so scoring is a map-only
-    comparison with no shuffle.  With ``n <= sample_size`` every key is used
-    and the tiles are exact; otherwise a tile can be off by one only near a
-    boundary (rank error about ``n / sqrt(sample_size)``).
+    Only narrow keys are shuffled and sorted; scoring the rows is a
+    comparison with ``tiles - 1`` keys.  A tile can be off by one near a
+    boundary, by less than ``1 / marks`` of all rows.
     """
-    value_type = df.schema[value].dataType
-    keyed = df.withColumn("_key", _order_key(value, id_col, descending, value_type))
-    n = keyed.count()
-    if n == 0:
-        return df.withColumn(out, F.lit(None).cast("int"))
-    keys = keyed.select("_key")
-    if n > sample_size:
-        keys = keys.sample(False, min(1.0, 1.2 * sample_size / n), seed)
-    rows = sorted(tuple(r["_key"]) for r in keys.collect())
-    s = len(rows)
-    q, m = divmod(s, tiles)
-    cut_positions = [j * q + min(j, m) for j in range(1, tiles)]
-    score = F.lit(1)
-    for p in cut_positions:
-        if p < 1:
-            continue
-        flag, v, ident = rows[p - 1]
-        cut = F.struct(
-            F.lit(flag).alias("f0"), F.lit(v).cast(value_type).alias("f1"), F.lit(ident).alias("f2")
-        )
-        score = score + F.when(F.col("_key") > cut, 1).otherwise(0)
-    return keyed.withColumn(out, score.cast("int")).drop("_key")
+    keyed = df.withColumn("_key", _order_key(value, id_col, descending))
+    cuts = tile_cuts(keyed, "_key", id_col, tiles, marks).scalar()
+    tile = F.lit(1)
+    for j in range(tiles - 1):
+        tile = tile + (cuts[f"c{j}"] < F.col("_key")).cast("int")
+    return keyed.withColumn(out, tile).drop("_key")

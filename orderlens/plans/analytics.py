@@ -30,6 +30,7 @@ from orderlens.plans.base import (
 from orderlens.functions.times import parse_timestamp
 from orderlens.session import cut_lineage
 
+
 def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per calendar month of delivered orders that have items and a purchase date.
 
@@ -183,31 +184,17 @@ def rfm_segments(
 
 
 def approx_rfm_segments(
-    orders: DataFrame,
-    customers: DataFrame,
-    items: DataFrame,
-    tiles: int = 4,
-    sample_size: int = 200_000,
-    seed: int = 42,
+    orders: DataFrame, customers: DataFrame, items: DataFrame, tiles: int = 4
 ) -> DataFrame:
-    """RFM scores from sampled quartile cut points: one pass, no sort of all people.
+    """RFM scores from approximate quartile cuts, without a global sort of all people.
 
-    Cut points are exact quantiles of a bounded random sample of the
-    (value, person) ordering; a score can differ from the exact one only
-    near a quartile boundary.
+    Every person counts towards the cuts; a score can differ from the exact
+    one only near a quartile boundary.
     """
-    metrics = cut_lineage(rfm_metrics(orders, customers, items))
-    scored = metrics
+    scored = cut_lineage(rfm_metrics(orders, customers, items))
     for score, (value, descending) in RFM_ORDERINGS.items():
         scored = approximate_tiles(
-            scored,
-            value,
-            "unique_customer_id",
-            score,
-            tiles=tiles,
-            descending=descending,
-            sample_size=sample_size,
-            seed=seed,
+            scored, value, "unique_customer_id", score, tiles=tiles, descending=descending
         )
     return _with_segments(scored)
 
@@ -370,54 +357,26 @@ def _monthly_buyer_rows(orders: DataFrame, customers: DataFrame, items: DataFram
 
 
 def approx_monthly_buyers(
-    orders: DataFrame,
-    customers: DataFrame,
-    items: DataFrame,
-    lg_config_k: int = 14,
-    exact_below: int = 1000,
+    orders: DataFrame, customers: DataFrame, items: DataFrame, lg_nominal_entries: int = 14
 ) -> DataFrame:
-    """Approximate distinct buyers per month from HyperLogLog sketches.
-
-    Each task builds a small DataSketches HLL sketch per month and Spark
-    merges the sketches, so no (month, person) pairs are shuffled.  With
-    ``lg_config_k`` 14 the relative standard error is about 0.8%.
-
-    Months whose estimate is below ``exact_below`` are recounted exactly, so
-    small counts, where relative error matters most, are exact.  The recount
-    keeps only orders purchased in those months, and their items and
-    customers, before any aggregation (the month list has at most one row
-    per calendar month and is broadcast), so it touches few rows and nothing
-    needs caching.
+    """Approximate distinct buyers per month from theta sketches.
+
+    A sketch keeps every distinct person up to 2**``lg_nominal_entries``, so
+    months with fewer buyers are exact; above that the relative standard error
+    is about 0.8%.  Sketches are merged in two steps, so that no task receives
+    one from every other task, and no (month, person) pairs are shuffled.
     """
-    approx = _monthly_buyer_rows(orders, customers, items).groupBy("year", "month").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("unique_customer_id", lg_config_k)).alias("approx")
-    )
-    small = approx.where(F.col("approx") < exact_below).select("year", "month")
-    purchase = F.to_date(parse_timestamp("order_purchase_timestamp"))
-    small_orders = orders.join(
-        F.broadcast(small),
-        (F.year(purchase) == small["year"]) & (F.month(purchase) == small["month"]),
-        "left_semi",
-    )
-    # Items and customers are narrowed to those orders before anything is
-    # aggregated or joined.  The order list is usually tiny, but a month
-    # with few buyers can still hold many orders of one buyer, so the
-    # semi-joins are left to adaptive execution, which broadcasts the list
-    # only when its measured size allows.
-    order_keys = small_orders.select("order_id", "customer_id")
-    small_items = items.join(order_keys.select("order_id"), "order_id", "left_semi")
-    small_customers = customers.join(order_keys.select("customer_id"), "customer_id", "left_semi")
-    exact = (
-        _monthly_buyer_rows(small_orders, small_customers, small_items)
-        .groupBy("year", "month")
-        .agg(F.countDistinct("unique_customer_id").alias("exact"))
-    )
     return (
-        approx.join(exact, ["year", "month"], "left")
+        _monthly_buyer_rows(orders, customers, items)
+        .withColumn("_part", F.pmod(F.spark_partition_id(), F.lit(64)))
+        .groupBy("year", "month", "_part")
+        .agg(F.theta_sketch_agg("unique_customer_id", lg_nominal_entries).alias("buyers"))
+        .groupBy("year", "month")
+        .agg(F.theta_union_agg("buyers", lg_nominal_entries).alias("buyers"))
         .select(
             F.col("year").cast("int"),
             F.col("month").cast("int"),
-            F.coalesce("exact", "approx").cast("double").alias("approx_buyers"),
+            F.theta_sketch_estimate("buyers").cast("double").alias("approx_buyers"),
         )
         .transform(lambda df: sorted_small(df, "year", "month"))
     )

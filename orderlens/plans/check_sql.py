@@ -465,3 +465,58 @@ SELECT year, month, month_name, total_revenue, CAST(prev_rev AS DOUBLE) AS previ
        {_signed_pct('total_orders', 'prev_orders')} AS orders_growth_pct
 FROM p ORDER BY year, month
 """
+
+_DAY = "CAST(date_trunc('month', purchase_date) AS DATE)"
+
+COHORT_RETENTION_SQL = f"""
+WITH {_ORDERS},
+bought AS (
+  SELECT DISTINCT customer_unique_id AS person, {_DAY} AS m
+  FROM orders_d JOIN shop_customers USING (customer_id) WHERE purchase_date IS NOT NULL),
+firsts AS (SELECT person, min(m) AS cohort_month FROM bought GROUP BY person),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY 1),
+active AS (
+  SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INT) AS months_since,
+         count(*) AS active_customers
+  FROM bought JOIN firsts USING (person) GROUP BY 1, 2)
+SELECT cohort_month, months_since, cohort_size, active_customers,
+       {_pct('active_customers', 'cohort_size')} AS retention_pct
+FROM active JOIN sizes USING (cohort_month)
+"""
+
+_SELLER_STATE = _strip("upper(seller_state)")
+
+DELIVERY_PERFORMANCE_SQL = f"""
+WITH {_ORDERS},
+counted AS (
+  SELECT DISTINCT order_id, year(purchase_date)::INT AS year, month(purchase_date)::INT AS month,
+         {_SELLER_STATE} AS seller_state,
+         date_diff('day', purchase_date, delivered_at::DATE) AS days,
+         delivered_at::DATE <= estimated_at::DATE AS on_time
+  FROM orders_d JOIN items_p USING (order_id) JOIN sellers USING (seller_id)
+  WHERE date_diff('day', purchase_date, delivered_at::DATE) >= 0)
+SELECT year, month, seller_state, count(*) AS orders,
+       {_half_up('sum(days)', 'count(*)')} AS avg_delivery_days,
+       {_pct('count(*) FILTER (on_time)', 'count(on_time)')} AS on_time_pct
+FROM counted GROUP BY year, month, seller_state
+"""
+
+SHIPPING_ROUTES_SQL = f"""
+WITH {_ORDERS},
+places AS (
+  SELECT geolocation_zip_code_prefix AS zip, radians(avg(geolocation_lat)) AS lat,
+         radians(avg(geolocation_lng)) AS lng
+  FROM geolocation WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL GROUP BY 1),
+shipped AS (
+  SELECT {_SELLER_STATE} AS seller_state, {_strip('upper(customer_state)')} AS customer_state,
+         freight_value,
+         sin(a.lat) * sin(b.lat) + cos(a.lat) * cos(b.lat) * cos(a.lng - b.lng) AS cosine
+  FROM orders_d JOIN items_p USING (order_id) JOIN sellers USING (seller_id)
+  JOIN shop_customers USING (customer_id)
+  LEFT JOIN places a ON a.zip = seller_zip_code_prefix
+  LEFT JOIN places b ON b.zip = customer_zip_code_prefix)
+SELECT seller_state, customer_state, count(*) AS items, count(cosine) AS located_items,
+       round(avg(6371 * acos(CASE WHEN cosine > 1 THEN 1 ELSE cosine END)), 1) AS avg_distance_km,
+       {_half_up('sum(freight_value)', 'count(freight_value)')} AS avg_freight
+FROM shipped GROUP BY 1, 2
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import clean, sampling, star
 from orderlens.operators.quality import audit_table, union_all
-from orderlens.plans import analytics, extracts, jobs, warehouse
+from orderlens.plans import analytics, cohorts, delivery, extracts, jobs, warehouse
 from orderlens.plans import churn_features as cf
 from orderlens.plans import payments as pay
 from orderlens.plans import churn_model as cm
@@ -45,6 +45,23 @@ def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return pay.payment_mix(r.shop_orders, r.order_payments)
 
 
+def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return delivery.delivery_performance(r.shop_orders, r.order_items, r.sellers)
+
+
+def shipping_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return delivery.shipping_routes(
+        r.shop_orders, r.shop_customers, r.order_items, r.sellers, r.geolocation
+    )
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return cohorts.cohort_retention(r.shop_orders, r.shop_customers)
+
+
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     return analytics.customer_retention(r.shop_orders, r.shop_customers)

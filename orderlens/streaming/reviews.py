@@ -59,6 +59,12 @@ def start_review_scores_stream(
     )
 
 
+def _changes(spark: SparkSession, output_root: str) -> DataFrame | None:
+    """The change log, or None before the first batch; a damaged log raises."""
+    path, fs = hadoop_fs(spark, f"{output_root}/changes")
+    return spark.read.parquet(f"{output_root}/changes") if fs.exists(path) else None
+
+
 def _latest_per_order(spark: SparkSession, output_root: str, upto: int | None = None) -> DataFrame | None:
     """Newest (has_order, score_sum, score_n) per order, from snapshot plus later changes.
 
@@ -72,10 +78,7 @@ def _latest_per_order(spark: SparkSession, output_root: str, upto: int | None =
                 "batch", F.lit(snap).cast("long")
             )
         )
-    try:
-        changes = spark.read.parquet(f"{output_root}/changes")
-    except Exception:
-        changes = None
+    changes = _changes(spark, output_root)
     if changes is not None:
         if snap is not None:
             changes = changes.where(F.col("batch") > snap)
@@ -99,10 +102,8 @@ def compact_review_scores(spark: SparkSession, output_root: str) -> int | None:
     partitions are kept (compaction only bounds what reads must scan).
     Returns the batch id the snapshot covers, or None when nothing is logged.
     """
-    try:
-        newest = spark.read.parquet(f"{output_root}/changes").agg(F.max("batch")).first()[0]
-    except Exception:
-        return None
+    changes = _changes(spark, output_root)
+    newest = None if changes is None else changes.agg(F.max("batch")).first()[0]
     if newest is None:
         return None
     if latest_version(spark, f"{output_root}/snapshots") == int(newest):

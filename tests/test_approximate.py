@@ -6,6 +6,8 @@ import math
 
 from orderlens import runners
 from orderlens.plans import check_sql
+from orderlens.plans.analytics import approx_monthly_buyers
+from orderlens.sources.raw import RawTables
 from tests.helpers import duck_rows
 
 
@@ -28,16 +30,14 @@ def test_approx_monthly_buyers_within_five_percent(spark, sf001, odd):
             assert abs(got[k] - n) <= 0.05 * n
 
 
-def test_approx_monthly_buyers_large_months_use_the_sketch(spark, sf001):
-    from orderlens.plans.analytics import approx_monthly_buyers
-    from orderlens.sources.raw import RawTables
-
+def test_approx_monthly_buyers_beyond_the_sketch_size(spark, sf001):
     r = RawTables(spark, sf001)
     exact = exact_buyers(sf001)
-    got = approx_monthly_buyers(r.shop_orders, r.shop_customers, r.order_items, exact_below=0).collect()
+    got = approx_monthly_buyers(r.shop_orders, r.shop_customers, r.order_items, lg_nominal_entries=6).collect()
+    assert max(exact.values()) > 2 * 64
     for row in got:
         n = exact[(row["year"], row["month"])]
-        assert abs(row["approx_buyers"] - n) <= 0.05 * n
+        assert abs(row["approx_buyers"] - n) <= (0.6 * n if n > 64 else 0)
 
 
 def test_category_price_quantiles_rank_window(spark, odd, sf001):

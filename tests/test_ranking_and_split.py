@@ -42,14 +42,14 @@ def test_approximate_tiles_are_exact_for_small_inputs_and_close_for_large(spark)
     df = spark.createDataFrame(rows, "id string, v long")
     order = sorted(rows, key=lambda r: (r[1], r[0]))
     exact = dict(zip([r[0] for r in order], ntile(len(rows), 4)))
-    full = approximate_tiles(df, "v", "id", "t", sample_size=10_000).collect()
+    full = approximate_tiles(df, "v", "id", "t", marks=5_000).collect()
     assert {r["id"]: r["t"] for r in full} == exact
-    sampled = {r["id"]: r["t"] for r in approximate_tiles(df, "v", "id", "t", sample_size=2_000).collect()}
+    sampled = {r["id"]: r["t"] for r in approximate_tiles(df, "v", "id", "t", marks=100).collect()}
     bounds = [1250, 2500, 3750]
     for pos, (ident, _) in enumerate(order, start=1):
         if sampled[ident] != exact[ident]:
             assert abs(sampled[ident] - exact[ident]) == 1
-            assert min(abs(pos - b) for b in bounds) <= 0.03 * len(rows)
+            assert min(abs(pos - b) for b in bounds) <= 0.01 * len(rows)
 
 
 def test_segment_labels(spark):

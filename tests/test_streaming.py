@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens import runners
@@ -114,6 +115,17 @@ def test_review_scores_stream_takes_late_reviews(spark, odd, scratch):
     same_rows(read_review_scores(spark, f"{scratch}/out").collect(), want)
 
 
+def test_damaged_review_log_raises(spark, tmp_path):
+    from orderlens.streaming.reviews import read_review_scores
+
+    assert read_review_scores(spark, str(tmp_path)).count() == 0
+    folder = tmp_path / "changes" / "batch=0"
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_text("cut off")  # made up for the test
+    with pytest.raises(Exception, match="(?i)parquet|footer|schema"):
+        read_review_scores(spark, str(tmp_path)).collect()
+
+
 def test_incremental_ingest_completes_early_items(spark, odd, scratch):
     from orderlens.streaming.ingest import read_order_item_facts, start_ingest
 
