@@ -10,7 +10,11 @@ isn't needed:
   anchor per 80 bytes.
 * Only anchors that occur twice in the corpus can belong to repeated strings.
   Their surroundings are brought together by anchor, and the strings around
-  them are compared by hash and place, all of a batch at once.
+  them are compared by hash, all of a batch at once.
+* The surroundings of a frequent anchor are dealt into parts of bounded size.
+  Strings that repeat within a part are settled there.  Of every string, each
+  part then reports one row, and rows of several parts are matched by hash, so
+  a passage in a third of all documents is no burden for one task.
 * The repeated strings of one anchor overlap, so its first and last repeated
   string give the bytes to remove.
 
@@ -34,6 +38,8 @@ from orderlens.session import cut_lineage
 
 ANCHOR = 40
 BLOCK = 2 << 20
+PART_ROWS = 10_000  # surroundings of one anchor that are compared in one go
+FOUND = ["id", "start", "first", "end", "key"]
 _PLACE = np.uint64((1 << 28) - 1)
 _VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0xD1342543DE82EF95
@@ -94,32 +100,45 @@ def _surroundings(length: int):
             for a, b in text_blocks(batch.column("text"), BLOCK):
                 part = batch.slice(a, b - a)
                 data, offsets = text_bytes(part.column("text"))
-                row, gram, at, first, last = anchors(data, offsets, length)
+                row, gram, _, first, last = anchors(data, offsets, length)
                 lists = part.column("anchors")
-                wanted = np.zeros(len(row), dtype=bool)
+                parts = np.zeros(len(row), dtype=np.uint64)  # 0: occurs once only
                 ends = np.searchsorted(row, np.arange(len(part) + 1))
                 for k in range(len(part)):
                     some = slice(ends[k], ends[k + 1])
-                    wanted[some] = np.isin(gram[some].view(np.int64), lists[k].values.to_numpy())
-                row, gram, at, first, last = (x[wanted] for x in (row, gram, at, first, last))
+                    known = lists[k].values.field("anchor").to_numpy()
+                    seen = gram[some].view(np.int64)
+                    near = np.minimum(np.searchsorted(known, seen), len(known) - 1)
+                    counts = lists[k].values.field("parts").to_numpy()
+                    parts[some] = np.where(known[near] == seen, counts[near], 0)
+                wanted = parts > 0
+                row, gram, first, last, parts = (x[wanted] for x in (row, gram, first, last, parts))
+                ids = part.column("doc_id").cast(pa.int64()).to_numpy()[row]
+                start = first - offsets[row]
+                dealt = mix(ids.view(np.uint64) + mix(start.astype(np.uint64))) % parts
                 raw = data.tobytes()
                 texts = [raw[x : y + length] for x, y in zip(first.tolist(), last.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("doc_id").cast(pa.int64()).take(pa.array(row)),
-                        pa.array(gram.view(np.int64)),
-                        pa.array(at - first),
-                        pa.array(first - offsets[row]),
+                        pa.array(ids),
+                        pa.array((gram + dealt * np.uint64(_BASE)).view(np.int64)),
+                        pa.array(parts > 1),
+                        pa.array(start),
                         pa.array(texts, pa.binary()),
                     ],
-                    ["id", "anchor", "place", "start", "bytes"],
+                    ["id", "part", "split", "start", "bytes"],
                 )
 
     return rows
 
 
-def _repeated(table: pa.Table, length: int) -> pa.RecordBatch:
-    """Bytes to remove, (id, first, end), from all surroundings of some anchors."""
+def _repeated(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
+    """What is repeated within some parts, and one row per string of anchors with several parts.
+
+    Rows of the first kind are bytes to remove (id, start, first, end).  Those
+    of the second have the string's hash as `key`, and no id if the string is
+    settled here.
+    """
     texts = table["bytes"].to_pylist()
     sizes = np.array([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
@@ -127,42 +146,55 @@ def _repeated(table: pa.Table, length: int) -> pa.RecordBatch:
     counts = sizes - length + 1
     owner = np.repeat(np.arange(len(texts)), counts)
     step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    strings = piece_hashes(data, length)[begins[owner] + step]
-    gram = table["anchor"].to_numpy().view(np.uint64)[owner]
-    place = (table["place"].to_numpy()[owner] - step).astype(np.uint64)
-    keys = mix(strings + mix(gram + place * np.uint64(0x9E3779B97F4A7C15)))
-    _, which, found = np.unique(keys, return_inverse=True, return_counts=True)
+    keys = piece_hashes(data, length)[begins[owner] + step]
+    _, one, which, found = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    ids, start = table["id"].to_numpy(), table["start"].to_numpy()
+
     again = found[which] > 1
-    owner, step = owner[again], step[again]
-    row, at = np.unique(owner, return_index=True)
-    final = np.append(at[1:], len(owner)) - 1
-    start = table["start"].to_numpy()[row]
-    return pa.RecordBatch.from_arrays(
+    row, at = np.unique(owner[again], return_index=True)
+    first = step[again][at]
+    final = step[again][np.append(at[1:], again.sum())[: len(at)] - 1]
+    yield pa.RecordBatch.from_arrays(
+        [
+            pa.array(ids[row]),
+            pa.array(start[row]),
+            pa.array(start[row] + first),
+            pa.array(start[row] + final + length),
+            pa.nulls(len(row), pa.int64()),
+        ],
+        FOUND,
+    )
+    split = table["split"].to_numpy()[owner[one]]
+    one, settled = one[split], found[split] > 1
+    row, first = owner[one], start[owner[one]] + step[one]
+    yield pa.RecordBatch.from_arrays(
         [
-            pa.array(table["id"].to_numpy()[row]),
-            pa.array(start + step[at]),
-            pa.array(start + step[final] + length if len(row) else start),
+            pa.array(ids[row], mask=settled),
+            pa.array(start[row]),
+            pa.array(first),
+            pa.array(first + length),
+            pa.array(keys[one].view(np.int64)),
         ],
-        ["id", "first", "end"],
+        FOUND,
     )
 
 
-def _compare(length: int, enough: int = 20_000):
+def _compare(length: int, enough: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare whole groups of equal anchors; the batches are sorted by anchor."""
+        """Compare whole parts; the batches are sorted by part."""
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             waiting.append(batch)
             if sum(map(len, waiting)) < enough:
                 continue
             table = pa.Table.from_batches(waiting)
-            anchor = table["anchor"].to_numpy()
-            whole = int(np.searchsorted(anchor, anchor[-1]))  # the last group may go on
+            part = table["part"].to_numpy()
+            whole = int(np.searchsorted(part, part[-1]))  # the last part may go on
             if whole:
-                yield _repeated(table.slice(0, whole), length)
+                yield from _repeated(table.slice(0, whole), length)
             waiting = table.slice(whole).to_batches()
         if waiting:
-            yield _repeated(pa.Table.from_batches(waiting), length)
+            yield from _repeated(pa.Table.from_batches(waiting), length)
 
     return rows
 
@@ -194,30 +226,49 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 200, part_rows: int = PART_ROWS) -> DataFrame:
     """Byte ranges of every document that repeated strings cover: id, first, end; they may overlap."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.mapInArrow(_anchor_rows(length), "id long, anchor long").repartition("anchor")
-    twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    found = texts.mapInArrow(_anchor_rows(length), "id long, anchor long")
+    twice = (
+        found.groupBy("anchor")
+        .count()
+        .where("count > 1")
+        .select("anchor", F.ceil(F.col("count") / part_rows).alias("parts"))
+    )
     listed = (
-        found.join(twice, "anchor", "left_semi")
+        found.join(twice, "anchor")
         .groupBy(F.col("id").alias("listed_id"))
-        .agg(F.collect_set("anchor").alias("anchors"))
+        .agg(F.array_sort(F.collect_set(F.struct("anchor", "parts"))).alias("anchors"))
     )
     around = texts.join(listed, F.col("doc_id") == F.col("listed_id")).mapInArrow(
-        _surroundings(length), "id long, anchor long, place long, start long, bytes binary"
+        _surroundings(length), "id long, part long, split boolean, start long, bytes binary"
+    )
+    compared = cut_lineage(
+        around.repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(_compare(length, part_rows), "id long, start long, first long, end long, key long")
+    )
+    # A string has one row per part at most, and none with an id where it is frequent.
+    open_rows = F.when(F.col("id").isNotNull(), F.struct("id", "start", "first", "end"))
+    across = (
+        compared.where("key is not null")
+        .groupBy("key")
+        .agg(F.count(F.lit(1)).alias("parts"), F.collect_list(open_rows).alias("rows"))
+        .where("parts > 1")
+        .select(F.explode("rows").alias("r"))
+        .groupBy("r.id", "r.start")
+        .agg(F.min("r.first").alias("first"), F.max("r.end").alias("end"))
     )
     return (
-        around.repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(_compare(length), "id long, first long, end long")
+        compared.where("key is null").select("id", "first", "end").union(across.select("id", "first", "end"))
     )
 
 
-def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, part_rows: int = PART_ROWS) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans and the digest of the bytes that stay."""
     spans = (
-        cut_lineage(repeated_spans(docs, length))
+        repeated_spans(docs, length, part_rows)
         .groupBy(F.col("id").alias("span_id"))
         .agg(F.array_sort(F.collect_set(F.struct("first", "end"))).alias("spans"))
     )

@@ -162,10 +162,11 @@ def test_near_copies(docs, texts, nothing, monkeypatch, small_bucket):
     assert ngram_join.near_copies(nothing).count() == 0
 
 
-def test_repeated_strings(docs, texts, nothing):
+@pytest.mark.parametrize("part_rows", [2, 10_000])
+def test_repeated_strings(docs, texts, nothing, part_rows):
     raw = {i: t.encode() for i, t in texts.items()}
     seen = Counter(b[k : k + 200] for b in raw.values() for k in range(len(b) - 199))
-    for r in repeats.without_repeats(docs).collect():
+    for r in repeats.without_repeats(docs, part_rows=part_rows).collect():
         b, till, kept = raw[r.doc_id], 0, bytearray()
         for k in range(len(b)):
             if seen.get(b[k : k + 200], 0) > 1:
