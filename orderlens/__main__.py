@@ -27,7 +27,7 @@ def job_names() -> list[str]:
         if inspect.isfunction(fn)
         and fn.__module__ == runners.__name__
         and not name.startswith("_")
-        and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
     )
 
 
@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?", help="folder holding the raw sources")
     parser.add_argument("--out", help="where to store the result; omitted: print the first rows")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    parser.add_argument("--destination", help="where a job that stores tables, files or a model puts them")
     parser.add_argument("--list", action="store_true", help="list job names and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -44,8 +45,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not args.source_dir:
         parser.error(f"give a job name and a source folder; jobs: {', '.join(job_names())}")
+    job = getattr(runners, args.job)
+    stores = "destination" in inspect.signature(job).parameters
+    if args.destination and not stores:
+        parser.error(f"{args.job} stores nothing by itself; use --out for its result")
     spark = SparkSession.builder.appName(f"orderlens-{args.job}").getOrCreate()
-    result = getattr(runners, args.job)(spark, args.source_dir)
+    result = job(spark, args.source_dir, **({"destination": args.destination} if stores else {}))
     if args.out is None:
         result.show(20, truncate=False)
     elif args.format == "csv":

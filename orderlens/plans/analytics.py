@@ -38,7 +38,13 @@ def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     ``avg_order_value`` is the mean item price over item rows; both keep the
     established meaning of these report columns.
     """
-    per_order = delivered_order_totals(orders, items).where(F.col("purchase_date").isNotNull())
+    return revenue_by_month(
+        delivered_order_totals(orders, items).where(F.col("purchase_date").isNotNull())
+    )
+
+
+def revenue_by_month(per_order: DataFrame) -> DataFrame:
+    """The monthly revenue table of dated orders: customer_id, purchase_date and item totals."""
     monthly = (
         per_order.groupBy(
             F.year("purchase_date").alias("year"), F.month("purchase_date").alias("month")
@@ -94,7 +100,11 @@ def share_of_total(df: DataFrame, part: str, name: str) -> DataFrame:
 
 def customer_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Count and share of one-time, returning and loyal buyers."""
-    per_person = delivered_orders_per_person(orders, customers)
+    return buyer_type_shares(delivered_orders_per_person(orders, customers))
+
+
+def buyer_type_shares(per_person: DataFrame) -> DataFrame:
+    """Count and share of every buyer type, from the number of ``orders`` per person."""
     counts = per_person.groupBy(buyer_type(F.col("orders")).alias("customer_type")).agg(
         F.count(F.lit(1)).alias("customer_count")
     )

@@ -107,7 +107,7 @@ def churn_model_save(trained: cm.TrainedChurnModel, path: str) -> DataFrame:
 
 
 def churn_model_job(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
-    """The whole churn job; returns the scores as written.
+    """The whole churn job; returns the scores that it wrote.
 
     1. store reviews as a table; 2. build the features once (checkpointed);
     3. split, weigh and train, with encoders fitted once inside the model;
@@ -138,9 +138,9 @@ def churn_model_job(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFr
     for name, df in evaluation.items():
         write_csv(df, f"{out_dir}/evaluation/{name}")
     cm.save_model(trained.model, f"{out_dir}/model")
-    scores = cm.churn_scores(trained)
+    scores = cut_lineage(cm.churn_scores(trained))
     write_csv(scores, f"{out_dir}/churn_scores")
-    return read_csv(spark, f"{out_dir}/churn_scores", scores.schema)
+    return scores
 
 
 def read_sql_text(spark: SparkSession, sql_path: str) -> str:

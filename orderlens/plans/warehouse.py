@@ -94,17 +94,18 @@ def warehouse_refresh(
     """Validate, then replace the whole warehouse under ``root``.
 
     Raises ``WarehouseValidationError`` (writing nothing) when a key check
-    reports a violation.  Returns the row counts of the published tables,
+    reports a violation; its message counts them per table and relation.  Returns the row counts of the published tables,
     read back from storage.
     """
     pk = primary_key_check(customers, orders, products, translations, sellers)
     fk = foreign_key_check(customers, orders, items, products, sellers)
     problems = pk.select(
-        F.concat_ws(" ", "table_name", "problem", F.coalesce("key_value", F.lit("<null>"))).alias("p")
-    ).unionByName(fk.select(F.concat_ws(" ", "relation", F.lit("orphan"), "key_value").alias("p")))
-    found = [r["p"] for r in problems.take(20)]
-    if found:
-        raise WarehouseValidationError("key violations: " + "; ".join(found))
+        F.concat_ws(" ", "table_name", "problem").alias("place"), "key_value"
+    ).unionByName(fk.select(F.concat_ws(" ", "relation", F.lit("orphan")).alias("place"), "key_value"))
+    found = problems.groupBy("place").agg(F.count(F.lit(1)).alias("n"), F.min("key_value").alias("key"))
+    violations = [f"{r['place']}: {r['n']} keys, such as {r['key']}" for r in found.orderBy("place").collect()]
+    if violations:
+        raise WarehouseValidationError("key violations: " + "; ".join(violations))
     tables = star_schema(customers, orders, items, products, translations, sellers)
     write_snapshot(spark, root, tables)
     return row_counts(read_warehouse(spark, root))

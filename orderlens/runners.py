@@ -3,7 +3,9 @@
 Each function takes a ``SparkSession`` and the folder holding the raw
 Parquet sources (``shop_orders.parquet``, ``order_items.parquet``, ...) and
 returns the job's result as a DataFrame.  They are thin: they read the
-sources with their declared schemas and call the library functions.
+sources with their declared schemas and call the library functions.  Jobs
+that store something take a ``destination``; without one they use a new
+folder below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import clean, sampling, star
 from orderlens.operators.quality import audit_table, union_all
-from orderlens.plans import analytics, cohorts, delivery, extracts, jobs, warehouse
+from orderlens.plans import analytics, cohorts, delivery, extracts, jobs, profiles, warehouse
 from orderlens.plans import churn_features as cf
 from orderlens.plans import payments as pay
 from orderlens.plans import churn_model as cm
@@ -20,6 +22,7 @@ from orderlens.session import cut_lineage, new_work_path
 from orderlens.sources.files import read_csv, write_csv
 from orderlens.sources.raw import RawTables, raw_dataset_shapes
 from orderlens.sources.schemas import RAW_TABLES
+from orderlens.sources.warehouse import read_warehouse
 from orderlens.streaming import ingest as _ingest
 from orderlens.streaming import monthly as _monthly
 from orderlens.streaming import retention as _retention
@@ -227,6 +230,14 @@ def churn_risk_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return cm.churn_risk_by_category(cm.churn_scores(_trained(spark, source_dir)))
 
 
+def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    segments = analytics.rfm_segments(r.shop_orders, r.shop_customers, r.order_items)
+    return profiles.customer_profile(
+        segments, r.shop_orders, r.shop_customers, r.order_items, cm.churn_scores(_trained(spark, source_dir))
+    )
+
+
 def high_risk_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return cm.high_risk_customers(cm.churn_scores(_trained(spark, source_dir)))
 
@@ -304,7 +315,9 @@ def load_verification(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.load_verification(_star(_raw(spark, source_dir)))
 
 
-def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_refresh(
+    spark: SparkSession, source_dir: str, destination: str | None = None
+) -> DataFrame:
     r = RawTables(spark, source_dir, strict=True)
     return warehouse.warehouse_refresh(
         spark,
@@ -314,7 +327,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         r.products,
         r.category_translation,
         r.sellers,
-        new_work_path(spark, "warehouse"),
+        destination or new_work_path(spark, "warehouse"),
     )
 
 
@@ -322,55 +335,79 @@ def raw_dataset_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_dataset_shapes(spark, source_dir)
 
 
-def reviews_table_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def reviews_table_load(
+    spark: SparkSession, source_dir: str, destination: str | None = None
+) -> DataFrame:
     reviews = _raw(spark, source_dir).order_reviews
-    return jobs.reviews_table_load(reviews, new_work_path(spark, "order_reviews"))
+    return jobs.reviews_table_load(reviews, destination or new_work_path(spark, "order_reviews"))
 
 
-def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+def csv_export(
+    spark: SparkSession, source_dir: str, destination: str | None = None
+) -> DataFrame:
     result = monthly_revenue(spark, source_dir)
-    path = new_work_path(spark, "monthly_revenue_csv")
+    path = destination or new_work_path(spark, "monthly_revenue_csv")
     write_csv(result, path)
     return read_csv(spark, path, result.schema)
 
 
-def analysis_batch_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.analysis_batch_export(spark, _raw(spark, source_dir), new_work_path(spark, "analyses"))
+def analysis_batch_export(
+    spark: SparkSession, source_dir: str, destination: str | None = None
+) -> DataFrame:
+    return jobs.analysis_batch_export(spark, _raw(spark, source_dir), destination or new_work_path(spark, "analyses"))
 
 
-def bi_extract_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.bi_extract_export(spark, _raw(spark, source_dir), new_work_path(spark, "bi_extracts"))
+def bi_extract_export(
+    spark: SparkSession, source_dir: str, destination: str | None = None
+) -> DataFrame:
+    return jobs.bi_extract_export(spark, _raw(spark, source_dir), destination or new_work_path(spark, "bi_extracts"))
 
 
-def churn_model_save(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.churn_model_save(_trained(spark, source_dir), new_work_path(spark, "churn_model"))
+def churn_model_save(
+    spark: SparkSession, source_dir: str, destination: str | None = None
+) -> DataFrame:
+    return jobs.churn_model_save(_trained(spark, source_dir), destination or new_work_path(spark, "churn_model"))
 
 
-def churn_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.churn_model_job(spark, _raw(spark, source_dir), new_work_path(spark, "churn_job"))
+def churn_model_job(
+    spark: SparkSession, source_dir: str, destination: str | None = None
+) -> DataFrame:
+    return jobs.churn_model_job(spark, _raw(spark, source_dir), destination or new_work_path(spark, "churn_job"))
 
 
-def sql_file_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.sql_file_query(spark, _star(_raw(spark, source_dir)), jobs.EXAMPLE_SQL_FILE)
+def sql_file_query(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, sql_file: str = jobs.EXAMPLE_SQL_FILE
+) -> DataFrame:
+    """Run a SQL file on the warehouse stored at ``warehouse_dir``, or on one built from the sources."""
+    tables = read_warehouse(spark, warehouse_dir) if warehouse_dir else _star(_raw(spark, source_dir))
+    return jobs.sql_file_query(spark, tables, sql_file)
 
 
 # --- streams ------------------------------------------------------------------
 
 
-def monthly_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _monthly.monthly_revenue_stream(spark, source_dir, new_work_path(spark, "monthly_stream"))
+def monthly_revenue_stream(
+    spark: SparkSession, source_dir: str, destination: str | None = None
+) -> DataFrame:
+    return _monthly.monthly_revenue_stream(spark, source_dir, destination or new_work_path(spark, "monthly_stream"))
 
 
-def customer_retention_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _retention.customer_retention_stream(spark, source_dir, new_work_path(spark, "retention_stream"))
+def customer_retention_stream(
+    spark: SparkSession, source_dir: str, destination: str | None = None
+) -> DataFrame:
+    return _retention.customer_retention_stream(spark, source_dir, destination or new_work_path(spark, "retention_stream"))
 
 
-def review_scores_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _reviews.review_scores_stream(spark, source_dir, new_work_path(spark, "review_stream"))
+def review_scores_stream(
+    spark: SparkSession, source_dir: str, destination: str | None = None
+) -> DataFrame:
+    return _reviews.review_scores_stream(spark, source_dir, destination or new_work_path(spark, "review_stream"))
 
 
-def orders_incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ingest.orders_incremental_ingest(spark, source_dir, new_work_path(spark, "ingest"))
+def orders_incremental_ingest(
+    spark: SparkSession, source_dir: str, destination: str | None = None
+) -> DataFrame:
+    return _ingest.orders_incremental_ingest(spark, source_dir, destination or new_work_path(spark, "ingest"))
 
 
 def data_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:

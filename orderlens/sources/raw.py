@@ -48,11 +48,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_source(
-    spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet", strict: bool = False
+    spark: SparkSession, source_dir: str, name: str, fmt: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Read one raw source with its declared schema.
 
-    ``fmt`` is ``parquet`` or ``csv``.  Parquet columns are bound by name.
+    ``fmt`` is ``parquet`` or ``csv``; without it the Parquet source is read
+    if there is one, else the CSV export.  Parquet columns are bound by name.
     A missing declared column always raises.  With ``strict`` the columns are
     also cast from the file's own types; without it the declared schema is
     handed to the reader directly.  CSV exports are always read
@@ -63,6 +64,9 @@ def read_source(
     if name not in RAW_SCHEMAS:
         raise SourceError(f"unknown source {name!r}")
     schema = RAW_SCHEMAS[name]
+    if fmt is None:
+        has_parquet = _exists(spark, source_path(source_dir, name))
+        fmt = "csv" if not has_parquet and _exists(spark, source_path(source_dir, name, "csv")) else "parquet"
     path = source_path(source_dir, name, fmt)
     if not _exists(spark, path):
         raise SourceError(f"source {name!r} not found at {path}")
@@ -106,7 +110,7 @@ class RawTables:
 
     spark: SparkSession
     source_dir: str
-    fmt: str = "parquet"
+    fmt: str | None = None
     strict: bool = False
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -118,7 +122,7 @@ class RawTables:
         return read_source(self.spark, self.source_dir, name, self.fmt, self.strict)
 
 
-def raw_dataset_shapes(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+def raw_dataset_shapes(spark: SparkSession, source_dir: str, fmt: str | None = None) -> DataFrame:
     """One row per raw source: ``table_name``, ``rows``, ``columns``.
 
     Every source is read with its declared schema, so a missing source or

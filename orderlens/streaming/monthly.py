@@ -1,97 +1,44 @@
 """Monthly revenue kept current while orders and items stream in.
 
-Plan:
-
-1. delivered, dated orders and priced items are read as two file streams;
-2. an inner stream-stream join on ``order_id`` matches every item with its
-   order exactly once, whichever arrives first (both sides stay in Spark's
-   state store, so late rows of any age still match);
-3. ``applyInPandasWithState`` keyed by (year, month, per-order customer id)
-   remembers which orders it has counted, so a group emits +1 order per new
-   order and +1 customer the first time, plus money deltas in cents;
-4. ``foreachBatch`` adds the deltas to a small per-month table versioned by
-   batch id (see ``orderlens.streaming.tables``).
-
-The result read back equals the batch ``monthly_revenue`` over all rows
-seen so far.
+Delivered, dated orders and priced items are unioned into one stream and
+aggregated by built-in functions per order id, so the state store holds a
+few sums per order, whichever side arrives first and however late.  The
+changed totals of each batch are logged (``orderlens.streaming.changes``).
+A read joins the newest item totals with their orders and sums them up as
+the batch ``monthly_revenue`` does, so both give the same table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderlens.functions.numbers import mean_half_up, money
-from orderlens.functions.times import parse_timestamp
-from orderlens.operators.clean import DELIVERED
-from orderlens.plans.base import month_name, sorted_small
-from orderlens.streaming.tables import merge_deltas, read_stream, read_table, stream_path
+from orderlens.plans.analytics import revenue_by_month
+from orderlens.plans.base import delivered_orders, priced_items
+from orderlens.streaming.changes import newest_totals, start_change_log
+from orderlens.streaming.tables import read_stream, stream_path
 
-DELTA_SCHEMA = (
-    "year int, month int, d_orders long, d_customers long, revenue_cents long, "
-    "freight_cents long, freights long, items long"
+#: Item rows carry neither customer nor date, so they have a group of their own per order.
+KEYS = ["order_id", "customer_id", "purchase_date"]
+_EMPTY = (
+    "order_id string, customer_id string, purchase_date date, order_rows long, "
+    "revenue decimal(28,2), freight decimal(28,2), item_count long"
 )
-_KEYS = ["year", "month"]
-_SUMS = ["d_orders", "d_customers", "revenue_cents", "freight_cents", "freights", "items"]
-
-
-def _count_new(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = set(state.get[0]) if state.exists else set()
-    first_time = not seen
-    new_orders = 0
-    revenue = freight = freights = items = 0
-    for pdf in batches:
-        for order_id in pdf["order_id"].unique():
-            if order_id not in seen:
-                seen.add(order_id)
-                new_orders += 1
-        revenue += int(pdf["price_cents"].sum())
-        freight += int(pdf["freight_cents"].fillna(0).sum())
-        freights += int(pdf["freight_cents"].notna().sum())
-        items += len(pdf)
-    state.update((sorted(seen),))
-    yield pd.DataFrame(
-        {
-            "year": [key[0]],
-            "month": [key[1]],
-            "d_orders": [new_orders],
-            "d_customers": [1 if first_time and new_orders else 0],
-            "revenue_cents": [revenue],
-            "freight_cents": [freight],
-            "freights": [freights],
-            "items": [items],
-        }
-    )
 
 
-def monthly_revenue_deltas(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Streaming per-(month, customer) deltas of the monthly revenue table."""
-    purchase = F.to_date(parse_timestamp("order_purchase_timestamp"))
-    o = (
-        orders.where(F.col("order_status") == DELIVERED)
-        .select("order_id", "customer_id", purchase.alias("purchase_date"))
-        .where(F.col("purchase_date").isNotNull())
+def order_and_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Streaming totals: rows per delivered order, and item sums per order id."""
+    o = delivered_orders(orders).where(F.col("purchase_date").isNotNull())
+    rows = o.select(*KEYS, F.lit(1).alias("is_order")).unionByName(
+        priced_items(items).select("order_id", "price", "freight", F.lit(0).alias("is_order")),
+        allowMissingColumns=True,
     )
-    i = items.where(F.col("price") > 0).select(
-        "order_id",
-        (F.col("price") * 100).cast("long").alias("price_cents"),
-        (F.col("freight_value") * 100).cast("long").alias("freight_cents"),
-    )
-    joined = i.join(o, "order_id").select(
-        F.year("purchase_date").alias("year"),
-        F.month("purchase_date").alias("month"),
-        "customer_id",
-        "order_id",
-        "price_cents",
-        "freight_cents",
-    )
-    return joined.groupBy("year", "month", "customer_id").applyInPandasWithState(
-        _count_new, DELTA_SCHEMA, "orders array<string>", "append", GroupStateTimeout.NoTimeout
+    return rows.groupBy(*KEYS).agg(
+        F.sum("is_order").alias("order_rows"),
+        F.sum("price").alias("revenue"),
+        F.sum("freight").alias("freight"),
+        F.count("price").alias("item_count"),
     )
 
 
@@ -105,33 +52,23 @@ def start_monthly_revenue_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the query; with ``available_now`` it stops after consuming all input."""
-    orders = read_stream(spark, orders_path, "shop_orders", max_files_per_trigger)
-    items = read_stream(spark, items_path, "order_items", max_files_per_trigger)
-    deltas = monthly_revenue_deltas(orders, items)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_deltas(batch, batch_id, output_root, _KEYS, _SUMS, DELTA_SCHEMA)
-
-    writer = deltas.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    totals = order_and_item_totals(
+        read_stream(spark, orders_path, "shop_orders", max_files_per_trigger),
+        read_stream(spark, items_path, "order_items", max_files_per_trigger),
+    )
+    return start_change_log(totals, output_root, checkpoint, available_now)
 
 
 def read_monthly_revenue(spark: SparkSession, output_root: str) -> DataFrame:
     """The current monthly revenue table, in the batch job's columns."""
-    t = read_table(spark, output_root, DELTA_SCHEMA).where(F.col("d_orders") > 0)
-    revenue = F.col("revenue_cents").cast("decimal(38,0)") / 100
-    freight = F.col("freight_cents").cast("decimal(38,0)") / 100
-    return t.select(
-        F.col("year").cast("int"),
-        F.col("month").cast("int"),
-        month_name().alias("month_name"),
-        F.col("d_orders").alias("total_orders"),
-        F.col("d_customers").alias("unique_customers"),
-        money(revenue).alias("total_revenue"),
-        mean_half_up(revenue, F.col("items")).alias("avg_order_value"),
-        F.when(F.col("freights") > 0, money(freight)).alias("total_freight"),
-    ).transform(lambda df: sorted_small(df, "year", "month"))
+    totals = newest_totals(spark, output_root, KEYS)
+    if totals is None:
+        totals = spark.createDataFrame([], _EMPTY)
+    items = totals.where(F.col("item_count") > 0).select("order_id", "revenue", "freight", "item_count")
+    orders = totals.where(F.col("order_rows") > 0).select(
+        *KEYS, F.explode(F.sequence(F.lit(1), F.col("order_rows").cast("int"))).alias("copy")
+    )
+    return revenue_by_month(orders.join(items, "order_id"))
 
 
 def monthly_revenue_stream(

@@ -1,55 +1,37 @@
 """The one-time / returning / loyal split kept current as orders and customers stream in.
 
-Delivered orders and customer rows are joined as streams (each order meets
-its customer row once, whichever arrives first).  A state per person holds
-their delivered-order count; when it changes, the person moves between
-buyer types and the step emits -1 for the old type and +1 for the new one.
-``foreachBatch`` adds those moves to a three-row table versioned by batch id.
+Delivered orders and customer rows are unioned into one stream and counted
+by built-in functions per per-order customer id, so no state grows with a
+person's orders.  The changed counts of each batch are logged
+(``orderlens.streaming.changes``); a read joins them and counts orders per
+person as the batch ``customer_retention`` does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderlens.functions.numbers import ratio_pct_half_up
 from orderlens.operators.clean import DELIVERED
-from orderlens.plans.analytics import BUYER_TYPES
-from orderlens.plans.base import sorted_small
-from orderlens.streaming.tables import merge_deltas, read_stream, read_table, stream_path, trigger_options
-
-MOVE_SCHEMA = "customer_type string, customer_count long"
-
+from orderlens.plans.analytics import buyer_type_shares
+from orderlens.plans.base import person_lookup
+from orderlens.streaming.changes import newest_totals, start_change_log
+from orderlens.streaming.tables import read_stream, stream_path
 
-def _type_of(n: int) -> str:
-    return BUYER_TYPES[0] if n == 1 else BUYER_TYPES[1] if n == 2 else BUYER_TYPES[2]
+#: Order rows carry no person, so they are counted apart from the customer rows that do.
+KEYS = ["customer_id", "unique_customer_id"]
+_EMPTY = "customer_id string, unique_customer_id string, order_rows long, person_rows long"
 
 
-def _move(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = state.get[0] if state.exists else 0
-    after = before + sum(len(pdf) for pdf in batches)
-    state.update((after,))
-    types, deltas = [], []
-    if before > 0 and _type_of(before) != _type_of(after):
-        types.append(_type_of(before))
-        deltas.append(-1)
-    if before == 0 or _type_of(before) != _type_of(after):
-        types.append(_type_of(after))
-        deltas.append(1)
-    yield pd.DataFrame({"customer_type": types, "customer_count": deltas}, columns=["customer_type", "customer_count"])
-
-
-def buyer_type_moves(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    d = orders.where(F.col("order_status") == DELIVERED).select("order_id", "customer_id")
-    c = customers.select("customer_id", "customer_unique_id")
-    joined = d.join(c, "customer_id").select("customer_unique_id", "order_id")
-    return joined.groupBy("customer_unique_id").applyInPandasWithState(
-        _move, MOVE_SCHEMA, "orders long", "append", GroupStateTimeout.NoTimeout
+def order_and_person_counts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Streaming counts of delivered orders and of customer rows."""
+    d = orders.where(F.col("order_status") == DELIVERED).select("customer_id", F.lit(1).alias("is_order"))
+    c = person_lookup(customers).withColumn("is_order", F.lit(0))
+    return (
+        c.unionByName(d, allowMissingColumns=True)
+        .groupBy(*KEYS)
+        .agg(F.sum("is_order").alias("order_rows"), F.sum(1 - F.col("is_order")).alias("person_rows"))
     )
 
 
@@ -62,30 +44,25 @@ def start_customer_retention_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    moves = buyer_type_moves(
+    counts = order_and_person_counts(
         read_stream(spark, orders_path, "shop_orders", max_files_per_trigger),
         read_stream(spark, customers_path, "shop_customers", max_files_per_trigger),
     )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_deltas(batch, batch_id, output_root, ["customer_type"], ["customer_count"], MOVE_SCHEMA)
-
-    return (
-        moves.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(available_now))
-        .start()
-    )
+    return start_change_log(counts, output_root, checkpoint, available_now)
 
 
 def read_customer_retention(spark: SparkSession, output_root: str) -> DataFrame:
-    t = read_table(spark, output_root, MOVE_SCHEMA).where(F.col("customer_count") > 0)
-    t = t.withColumn("_total", F.sum("customer_count").over(Window.partitionBy()))
-    return t.select(
-        "customer_type",
-        "customer_count",
-        ratio_pct_half_up(F.col("customer_count"), F.col("_total")).alias("percentage"),
-    ).transform(lambda df: sorted_small(df, F.desc("customer_count"), "customer_type"))
+    """The current split, in the batch job's columns."""
+    counts = newest_totals(spark, output_root, KEYS)
+    if counts is None:
+        counts = spark.createDataFrame([], _EMPTY)
+    orders = counts.where(F.col("order_rows") > 0).select("customer_id", "order_rows")
+    persons = counts.where(F.col("person_rows") > 0).select(*KEYS, "person_rows")
+    return buyer_type_shares(
+        orders.join(persons, "customer_id")
+        .groupBy("unique_customer_id")
+        .agg(F.sum(F.col("order_rows") * F.col("person_rows")).alias("orders"))
+    )
 
 
 def customer_retention_stream(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:

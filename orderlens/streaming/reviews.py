@@ -3,9 +3,9 @@
 Orders and reviews are unioned into one stream and aggregated per order
 (has the order arrived, sum and count of non-null scores) in update mode,
 so Spark's state store holds one small row per order and a review written
-months late simply updates its order.  ``foreachBatch`` appends each
-batch's changed orders to a change log partitioned by batch id (rewritten
-whole on a replay); the current table is the newest change per order.
+months late simply updates its order.  The changed orders of each batch are
+logged (``orderlens.streaming.changes``); the current table is the newest
+change per order.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.plans.churn_features import DEFAULT_REVIEW_SCORE
-from orderlens.sources.warehouse import hadoop_fs
-from orderlens.streaming.tables import COMMITS, latest_version, read_stream, stream_path, trigger_options
+from orderlens.streaming.changes import compact_changes, newest_totals, start_change_log
+from orderlens.streaming.tables import read_stream, stream_path
 
 
 def review_totals(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -46,81 +46,17 @@ def start_review_scores_stream(
         read_stream(spark, orders_path, "shop_orders", max_files_per_trigger),
         read_stream(spark, reviews_path, "order_reviews", max_files_per_trigger),
     )
-
-    def log(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_root}/changes/batch={batch_id}")
-
-    return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(log)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(available_now))
-        .start()
-    )
-
-
-def _changes(spark: SparkSession, output_root: str) -> DataFrame | None:
-    """The change log, or None before the first batch; a damaged log raises."""
-    path, fs = hadoop_fs(spark, f"{output_root}/changes")
-    return spark.read.parquet(f"{output_root}/changes") if fs.exists(path) else None
-
-
-def _latest_per_order(spark: SparkSession, output_root: str, upto: int | None = None) -> DataFrame | None:
-    """Newest (has_order, score_sum, score_n) per order, from snapshot plus later changes.
-
-    ``upto`` limits the changes read to batches up to that id.
-    """
-    snap = latest_version(spark, f"{output_root}/snapshots")
-    parts = []
-    if snap is not None:
-        parts.append(
-            spark.read.parquet(f"{output_root}/snapshots/v={snap:012d}").withColumn(
-                "batch", F.lit(snap).cast("long")
-            )
-        )
-    changes = _changes(spark, output_root)
-    if changes is not None:
-        if snap is not None:
-            changes = changes.where(F.col("batch") > snap)
-        if upto is not None:
-            changes = changes.where(F.col("batch") <= upto)
-        parts.append(changes.select("order_id", "has_order", "score_sum", "score_n", F.col("batch").cast("long")))
-    if not parts:
-        return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = rows.groupBy("order_id").agg(
-        F.max_by(F.struct("has_order", "score_sum", "score_n"), F.col("batch")).alias("t")
-    )
-    return latest.select("order_id", "t.has_order", "t.score_sum", "t.score_n")
+    return start_change_log(totals, output_root, checkpoint, available_now)
 
 
 def compact_review_scores(spark: SparkSession, output_root: str) -> int | None:
-    """Fold the change log into a snapshot; later reads start from it.
-
-    The snapshot holds the newest totals per order up to the newest logged
-    batch and is published by a marker named after that batch.  Change
-    partitions are kept (compaction only bounds what reads must scan).
-    Returns the batch id the snapshot covers, or None when nothing is logged.
-    """
-    changes = _changes(spark, output_root)
-    newest = None if changes is None else changes.agg(F.max("batch")).first()[0]
-    if newest is None:
-        return None
-    if latest_version(spark, f"{output_root}/snapshots") == int(newest):
-        return int(newest)
-    current = _latest_per_order(spark, output_root, upto=int(newest))
-    path = f"{output_root}/snapshots/v={int(newest):012d}"
-    current.write.mode("overwrite").parquet(path)
-    marker, fs = hadoop_fs(spark, f"{output_root}/snapshots/{COMMITS}/{int(newest):012d}")
-    fs.mkdirs(marker.getParent())
-    if not fs.exists(marker):
-        fs.createNewFile(marker)
-    return int(newest)
+    """Fold the change log into a snapshot; later reads start from it."""
+    return compact_changes(spark, output_root, ["order_id"])
 
 
 def read_review_scores(spark: SparkSession, output_root: str) -> DataFrame:
     """Current score per arrived order: newest totals per order, 3.0 without scores."""
-    latest = _latest_per_order(spark, output_root)
+    latest = newest_totals(spark, output_root, ["order_id"])
     if latest is None:
         return spark.createDataFrame([], "order_id string, review_score double")
     return latest.where(F.col("has_order") == 1).select(

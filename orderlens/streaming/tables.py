@@ -1,27 +1,15 @@
-"""Stream sources and small result tables versioned by micro-batch id.
-
-A running aggregate that Spark cannot keep itself (it would follow a
-stream-stream join or a stateful step) is merged in ``foreachBatch``: the
-batch's deltas are added to the previous version and written as version
-``batch_id``, then a commit marker publishes it.  A replay of the same batch
-recomputes the same version from the same base, so the merge is
-idempotent.  These tables hold one row per month or per buyer type, so
-rewriting them per batch is cheap.
-"""
+"""File streams of the raw sources."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.sources.raw import source_path
 from orderlens.sources.schemas import RAW_SCHEMAS
 from orderlens.sources.warehouse import hadoop_fs
 
-COMMITS = "_commits"
-
 
 def stream_path(source_dir: str, name: str, spark: SparkSession | None = None) -> str:
     """Path to stream a source from: its folder, or a glob matching exactly its file.
@@ -52,46 +40,3 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
 def trigger_options(available_now: bool) -> dict:
     """Trigger options: process what is there and stop, or keep running micro-batches."""
     return {"availableNow": True} if available_now else {"processingTime": "0 seconds"}
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    commits, fs = hadoop_fs(spark, f"{root}/{COMMITS}")
-    if not fs.exists(commits):
-        return []
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(commits))
-
-
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    vs = [v for v in _versions(spark, root) if below is None or v < below]
-    return vs[-1] if vs else None
-
-
-def merge_deltas(
-    deltas: DataFrame, batch_id: int, root: str, keys: list[str], sums: list[str], schema: str
-) -> None:
-    """Add ``deltas`` (summed by ``keys``) to the table at ``root`` as version ``batch_id``."""
-    spark = deltas.sparkSession
-    base = latest_version(spark, root, below=batch_id)
-    current = (
-        spark.read.parquet(f"{root}/v={base:012d}")
-        if base is not None
-        else spark.createDataFrame([], schema)
-    )
-    merged = (
-        current.unionByName(deltas.select(*keys, *sums))
-        .groupBy(*keys)
-        .agg(*[F.sum(c).alias(c) for c in sums])
-    )
-    merged.write.mode("overwrite").parquet(f"{root}/v={batch_id:012d}")
-    marker, fs = hadoop_fs(spark, f"{root}/{COMMITS}/{batch_id:012d}")
-    fs.mkdirs(marker.getParent())
-    if not fs.exists(marker):
-        fs.createNewFile(marker)
-
-
-def read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The newest published version, or an empty table before the first batch."""
-    v = latest_version(spark, root)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root}/v={v:012d}")
