@@ -1,8 +1,10 @@
 """Find licence notices by an exact set-similarity join with templates.
 
-A text block (a line) matches a template when it holds at least `threshold`
-of the template's distinct words.  Words are ordered by how many blocks of
-the corpus hold them, rarest first.  A matching block must share one of the
+A text block (a run of words) matches a template when it holds at least
+`threshold` of the template's distinct words.  Blocks overlap and take no
+notice of line ends, so a notice wrapped over several lines lies whole in one
+of them.  Words are ordered by how many blocks of the corpus hold them,
+rarest first.  A matching block must share one of the
 template's first few words in that order (prefix filter), must be long
 enough (length filter), and must have enough words left after the first
 shared one (positional filter); the pairs left are counted exactly.  Words
@@ -48,6 +50,10 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
 )
 
 
+#: A notice may be this many times as long as its template, counted in words.
+SPREAD = 1.5
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), lambda w: w != "")
 
@@ -89,6 +95,21 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFra
     )
 
 
+def word_blocks(docs: DataFrame, reach: int) -> DataFrame:
+    """doc_id, block and words: runs of 2 * `reach` words, a new one every `reach` words.
+
+    Any `reach` words in a row lie whole in one block.
+    """
+    words = F.col("__words")
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(reach))
+    runs = F.transform(starts, lambda k: F.slice(words, k + 1, 2 * reach))
+    return (
+        docs.select("doc_id", _words(F.col("text")).alias("__words"))
+        .select("doc_id", F.posexplode(runs))
+        .toDF("doc_id", "block", "words")
+    )
+
+
 def template_matches(
     docs: DataFrame,
     templates: tuple[tuple[str, str], ...] = TEMPLATES,
@@ -100,13 +121,11 @@ def template_matches(
     vocabulary = sorted({w for s in sets for w in s})
     known = F.array(*[F.lit(w) for w in vocabulary])
     need = [math.ceil(round(threshold * len(s), 9)) for s in sets]
-    lines = docs.select(
-        "doc_id", F.posexplode(F.split(F.lower(F.coalesce("text", F.lit(""))), "\n"))
-    ).toDF("doc_id", "block", "line")
+    reach = max(math.ceil(SPREAD * len(text.split(" "))) for _, text in templates)
     blocks = cut_lineage(
-        lines.select(
-            "doc_id", "block", F.array_intersect(F.split("line", SEPARATORS), known).alias("tokens")
-        ).where(F.size("tokens") >= min(need))
+        word_blocks(docs, reach)
+        .select("doc_id", "block", F.array_intersect("words", known).alias("tokens"))
+        .where(F.size("tokens") >= min(need))
     )
     # One row per template word: bounded by the templates, not by the corpus.
     counted = {

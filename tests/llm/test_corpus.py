@@ -96,6 +96,21 @@ def test_license_notices(spark, nothing):
     assert licenses.license_scan(nothing).count() == 0
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    bsd = (
+        "/* Redistribution and use in source and binary forms, with or without\n"
+        " * modification, are permitted provided that the following conditions are met: */"
+    )
+    mpl = (
+        "# This Source Code Form is subject to the terms of the Mozilla Public\n"
+        "# License, v. 2.0. If a copy of the MPL was not distributed with this file"
+    )
+    filler = "word " * 45  # the notice begins near the end of a run of words
+    rows = [(i, t, None, None, None, 0.1, 1) for i, t in enumerate([bsd, mpl, filler + bsd, filler + mpl])]
+    found = {r.doc_id: r for r in licenses.license_scan(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [found[i].labels for i in range(4)] == ["bsd", "mpl-2.0", "bsd", "mpl-2.0"]
+
+
 def test_secrets_copied_by_many_owners_are_examples(spark, nothing):
     # The credentials below are made up for this test.
     own, shared = "AKIA" + "Q7" * 8, "AKIA" + "EXAMPLE1" * 2
