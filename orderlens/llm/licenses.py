@@ -7,8 +7,10 @@ of them.  Words are ordered by how many blocks of the corpus hold them,
 rarest first.  A matching block must share one of the
 template's first few words in that order (prefix filter), must be long
 enough (length filter), and must have enough words left after the first
-shared one (positional filter); the pairs left are counted exactly.  Words
-outside all templates never matter, so blocks carry only template words.
+shared one (positional filter).  The pairs left are counted exactly: the
+shared words must stand close together, and the words that tell the licence
+from others must be among them, each next to a neighbour it has in the
+template.  So "the Apache License" is no MIT notice, whatever else it shares.
 
 Set phrases are found apart from that, wherever their words stand in a row.
 
@@ -21,6 +23,8 @@ functions.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,19 +41,26 @@ PHRASES: dict[str, str] = {
     "all rights reserved": "reserved",
 }
 
-#: Licence notices, (label, text).
-TEMPLATES: tuple[tuple[str, str], ...] = (
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("reserved", "all rights reserved"),
+#: Licence notices, (label, text, words without which it is another licence).
+TEMPLATES: tuple[tuple[str, str, str], ...] = (
+    ("mit", "released under the mit license", "mit"),
+    (
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "permission this",
+    ),
+    ("apache-2.0", "licensed under the apache license version 2 0", "apache 2"),
+    (
+        "bsd",
+        "redistribution and use in source and binary forms with or without modification are permitted",
+        "redistribution",
+    ),
+    ("gpl", "this work is licensed under the gnu general public license version 3", "general public"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla 2"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "nc"),
+    ("reserved", "all rights reserved", "all reserved"),
 )
 
-
 #: A notice may be this many times as long as its template, counted in words.
 SPREAD = 1.5
 
@@ -110,22 +121,35 @@ def word_blocks(docs: DataFrame, reach: int) -> DataFrame:
     )
 
 
+def _marks(text: str, telling: str) -> list[list[str]]:
+    """For every telling word, the pairs it forms with its neighbours in the template."""
+    words = text.split(" ")
+    pairs = list(zip(words, words[1:]))
+    return [[f" {a} {b} " for a, b in pairs if word in (a, b)] for word in telling.split(" ")]
+
+
 def template_matches(
     docs: DataFrame,
-    templates: tuple[tuple[str, str], ...] = TEMPLATES,
+    templates: tuple[tuple[str, str, str], ...] = TEMPLATES,
     threshold: float = 0.8,
 ) -> DataFrame:
     """Blocks that hold enough of a template: doc_id, block, template, containment."""
     spark = docs.sparkSession
-    sets = [sorted(set(text.split(" "))) for _, text in templates]
+    sets = [sorted(set(text.split(" "))) for _, text, _ in templates]
     vocabulary = sorted({w for s in sets for w in s})
     known = F.array(*[F.lit(w) for w in vocabulary])
     need = [math.ceil(round(threshold * len(s), 9)) for s in sets]
-    reach = max(math.ceil(SPREAD * len(text.split(" "))) for _, text in templates)
+    spans = [math.ceil(SPREAD * len(text.split(" "))) for _, text, _ in templates]
+    reach = max(spans)
+    tellings = [
+        reduce(and_, [F.array_contains("tokens", w) for w in telling.split(" ")])
+        for _, _, telling in templates
+    ]
     blocks = cut_lineage(
         word_blocks(docs, reach)
-        .select("doc_id", "block", F.array_intersect("words", known).alias("tokens"))
+        .select("doc_id", "block", "words", F.array_intersect("words", known).alias("tokens"))
         .where(F.size("tokens") >= min(need))
+        .where(reduce(or_, [(F.size("tokens") >= n) & t for n, t in zip(need, tellings, strict=True)]))
     )
     # One row per template word: bounded by the templates, not by the corpus.
     counted = {
@@ -136,40 +160,53 @@ def template_matches(
     rank = {w: k for k, w in enumerate(order, 1)}
     index = spark.createDataFrame(
         [
-            (rank[w], t, place, len(s), need[t], [rank[x] for x in s])
+            (rank[w], t, place, len(s), need[t], [rank[x] for x in s], s, spans[t], _marks(*templates[t][1:]))
             for t, s in enumerate(sets)
             for place, w in enumerate(sorted(s, key=rank.get)[: len(s) - need[t] + 1])
         ],
-        "token int, template int, t_place int, t_size int, need int, t_tokens array<int>",
+        "token int, template int, t_place int, t_size int, need int, t_tokens array<int>, "
+        "t_words array<string>, span int, marks array<array<string>>",
     )
     ranks = F.array(*[F.lit(w) for w in order])
     ranked = blocks.select(
         "doc_id",
         "block",
+        "words",
         F.array_sort(
             F.transform("tokens", lambda w: F.array_position(ranks, w).cast("int"))
         ).alias("tokens"),
     )
     rare = F.array(*[F.lit(r[0]) for r in index.select("token").distinct().collect()])
     probes = ranked.where(F.arrays_overlap("tokens", rare)).select(
-        "doc_id", "block", "tokens", F.posexplode("tokens").alias("place", "token")
+        "doc_id", "block", "words", "tokens", F.posexplode("tokens").alias("place", "token")
     )
     left_in_block = F.size("tokens") - F.col("place")
     left_in_template = F.col("t_size") - F.col("t_place")
     shared = F.size(F.array_intersect("tokens", "t_tokens"))
+
+    def shared_from(start: Column) -> Column:
+        """How many template words stand within the span from `start`; 0 without the telling ones."""
+        near = F.slice("words", start, F.col("span"))
+        row = F.concat(F.lit(" "), F.array_join(near, " "), F.lit(" "))
+        told = F.forall("marks", lambda pairs: F.exists(pairs, lambda pair: F.contains(row, pair)))
+        return F.when(told, F.size(F.array_intersect(near, F.col("t_words")))).otherwise(0)
+
+    close = F.array_max(F.transform(F.sequence(F.lit(1), F.size("words")), shared_from))
     return (
         probes.join(F.broadcast(index), "token")
         .where(F.size("tokens") >= F.col("need"))
         .where(F.least(left_in_block, left_in_template) >= F.col("need"))
         .where(shared >= F.col("need"))
-        .select("doc_id", "block", "template", (shared / F.col("t_size")).alias("containment"))
+        .withColumn("close", close)
+        .where(F.col("close") >= F.col("need"))
+        .select("doc_id", "block", "template", (F.col("close") / F.col("t_size")).alias("containment"))
         .distinct()
     )
 
 
 def license_scan(
     docs: DataFrame,
-    templates: tuple[tuple[str, str], ...] = TEMPLATES,
+    templates: tuple[tuple[str, str, str], ...] = TEMPLATES,
     phrases: dict[str, str] = PHRASES,
     threshold: float = 0.8,
 ) -> DataFrame:
@@ -178,7 +215,7 @@ def license_scan(
     The score is the largest share of a template found in one block, or 1
     where a set phrase stands.
     """
-    names = F.array(*[F.lit(label) for label, _ in templates])
+    names = F.array(*[F.lit(label) for label, _, _ in templates])
     matched = (
         template_matches(docs, templates, threshold)
         .groupBy(F.col("doc_id").alias("__matched_id"))

@@ -111,6 +111,23 @@ def test_license_notices_wrapped_over_lines(spark):
     assert [found[i].labels for i in range(4)] == ["bsd", "mpl-2.0", "bsd", "mpl-2.0"]
 
 
+def test_license_notices_name_their_own_license(spark):
+    notices = {
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "Released under the Apache License": "",
+        "Released under the terms of the MIT License": "mit",
+        "GNU General Public License, version 2.0": "gpl",
+        "Licensed under the GNU General Public License, version 2.0": "gpl",
+        "Licensed under the Apache License, Version 2.0": "apache-2.0",
+        "subject to the terms of the Mozilla Public License, v. 1.1": "",
+        "Released " + "a " * 30 + "under " + "a " * 30 + "the MIT " + "a " * 30 + "license": "",
+    }
+    rows = [(i, t, None, None, None, 0.1, 1) for i, t in enumerate(notices)]
+    found = {r.doc_id: r for r in licenses.license_scan(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {t: found[i].labels for i, t in enumerate(notices)} == notices
+
+
 def test_secrets_copied_by_many_owners_are_examples(spark, nothing):
     # The credentials below are made up for this test.
     own, shared = "AKIA" + "Q7" * 8, "AKIA" + "EXAMPLE1" * 2
