@@ -45,7 +45,10 @@ _PROVIDER = (
     ("sk_live_", re.compile(r"sk_live_[A-Za-z0-9]{16,}")),
     ("eyJ", re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")),
 )
-_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----")
+_KEY_BEGIN = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----")
+_KEY_END = re.compile(r"-----END [A-Z ]*PRIVATE KEY-----")
+_BLANK_LINE = re.compile(r"\n[^\S\n]*\n")
+_KEY_SPACE = re.compile(r"\s|\\[nrt]")  # also as written in quoted strings
 
 SPAN = pa.struct(
     [("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("secret", pa.string())]
@@ -56,6 +59,23 @@ SCAN_SCHEMA = (
 )
 
 
+def _private_keys(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, key without white space) of every private key, BEGIN and END lines included.
+
+    A key without an END line reaches to the next blank line or marker.
+    """
+    for begin in _KEY_BEGIN.finditer(text):
+        stop = text.find("-----", begin.end())
+        closing = _KEY_END.match(text, stop) if stop >= 0 else None
+        if closing:
+            end = closing.end()
+        else:
+            stop = len(text) if stop < 0 else stop
+            blank = _BLANK_LINE.search(text, begin.end(), stop)
+            end = stop = blank.start() if blank else stop
+        yield begin.start(), end, _KEY_SPACE.sub("", text[begin.end() : stop])
+
+
 def find_spans(text: str) -> list[tuple[int, int, int, str]]:
     """(kind's place in KINDS, start, end, secret) in code points, by start and then kind."""
     found = []
@@ -71,8 +91,7 @@ def find_spans(text: str) -> list[tuple[int, int, int, str]]:
         if sign in text:
             found += [(3, m.start(), m.end(), m[0]) for m in pattern.finditer(text)]
     if "PRIVATE KEY-----" in text:
-        for m in _PRIVATE_KEY.finditer(text):
-            found.append((4, m.start(), m.end(), text[m.end() : m.end() + 400]))
+        found += [(4, *key) for key in _private_keys(text)]
     return sorted(found, key=lambda s: (s[1], s[0]))
 
 

@@ -141,6 +141,20 @@ def test_secrets_copied_by_many_owners_are_examples(spark, nothing):
     assert credentials.secret_scan(nothing).count() == 0
 
 
+def test_private_key_is_the_whole_block(spark):
+    # The keys below are made up for this test.
+    body = "MHcCAQEE" + "IAbCdEfGh0123456" * 6
+    key = f"-----BEGIN EC PRIVATE KEY-----\n{body[:64]}\n{body[64:]}\n-----END EC PRIVATE KEY-----"
+    own = key.replace("AbCd", "ZyXw")
+    rows = [(i, f"see {key}\nthen text {i}", None, f"s{i}", None, 0.1, 1) for i in range(4)]
+    rows.append((8, own.replace("\n", "\r\n") + " end", None, "s8", None, 0.1, 1))
+    found = {r.doc_id: r for r in credentials.secret_scan(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [found[i].n_live for i in (0, 1, 2, 3, 8)] == [0, 0, 0, 0, 1]
+    assert found[8].spans == f"private_key:0:{len(own) + 3}"
+    cut = credentials.find_spans(key[:100] + "\n\nmore text")
+    assert [s[:3] for s in cut] == [(4, 0, 100)]
+
+
 def test_mix_meets_targets(docs, texts, nothing):
     rows = mixing.mix_sources(docs).collect()
     taken: Counter = Counter()
