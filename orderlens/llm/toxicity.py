@@ -3,13 +3,15 @@
 The lexicon is learned from labelled documents: word beginnings that are
 common in toxic documents and hardly occur in others, each grown to the
 longest beginning that keeps its support.  The terms form a trie.  Its
-intersection with Levenshtein automata (longer terms tolerate one edit) is
-one deterministic automaton, which reads all words of a batch side by side,
+intersection with Levenshtein automata (terms of four letters and more
+tolerate one edit, short ones only if the whole word matches) is one
+deterministic automaton, which reads all words of a batch side by side,
 character by character; most words die within a few characters.
 
 Around every hit, a window of characters is searched for quotation marks and
 reporting verbs.  Quoted and abusive hits are separate inputs of a logistic
-model, together with exact and misspelled ones.
+model.  A misspelled hit weighs as much as an exact one unless the labelled
+documents say otherwise.  Words that clean documents use are no misspellings.
 
 Defined cases: null and blank texts score as texts without hits; repeated
 rows score alike; an empty table gives an empty result; without labelled
@@ -29,7 +31,8 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.training import fit_logistic, held_out, labelled_sample, logistic
 
-FUZZY_LENGTH = 6  # terms of at least this many characters tolerate one edit
+FUZZY_LENGTH = 4  # terms of at least this many characters tolerate one edit
+OPEN_LENGTH = 6  # and from this many on, the word may go on after the edited term
 BLOCK_CHARS = 2_000_000
 _QUOTED = re.compile(
     "[\"“”«»„]|\\b(?:quot\\w*|said|says|wrote|called|reported|the (?:word|term))\\b"
@@ -100,7 +103,7 @@ class TermAutomaton:
     A position is (term, characters read of it, edits made).  A state is the
     set of positions a word's beginning can be at; it accepts when a term is
     read whole.  State 0 is dead, state 1 accepts without edits, state 2 with
-    one, and both stay as they are.
+    one, and both stay as they are.  The last column is for the end of the word.
     """
 
     def __init__(self, terms: list[str], fuzzy_length: int = FUZZY_LENGTH):
@@ -112,7 +115,7 @@ class TermAutomaton:
                 self.classes[ord(c)] = k
         start = frozenset((t, 0, 0) for t in range(len(terms)))
         names = {None: 0, "exact": 1, "edited": 2, start: 3}
-        rows: list[list[int]] = [[k] * (len(letters) + 1) for k in range(3)]
+        rows: list[list[int]] = [[k] * (len(letters) + 2) for k in range(3)]
         waiting = [start]
         while waiting:
             state = waiting.pop(0)
@@ -123,6 +126,7 @@ class TermAutomaton:
                     names[reached] = len(names)
                     waiting.append(reached)
                 row.append(names[reached])
+            row.append(names["edited"] if self._ends(state, fuzzy_length) else 0)
             rows.append(row)
         self.table = np.array(rows, dtype=np.int32)
 
@@ -130,18 +134,29 @@ class TermAutomaton:
         reached = set()
         for t, i, edits in state:
             term = self.terms[t]
-            if letter == term[i]:
+            if letter and letter == term[i : i + 1]:
                 reached.add((t, i + 1, edits))
-            elif not edits and i and len(term) >= fuzzy_length:  # the first letter stays
+            elif not edits and len(term) >= fuzzy_length:
                 reached.add((t, i, 1))  # a letter too many
                 reached.add((t, i + 1, 1))  # another letter
                 if i + 1 < len(term) and letter == term[i + 1]:
                     reached.add((t, i + 2, 1))  # a letter left out
-        done = {edits for t, i, edits in reached if i == len(self.terms[t])}
+        done = {
+            edits
+            for t, i, edits in reached
+            if i == len(self.terms[t]) and (not edits or i >= OPEN_LENGTH)
+        }
         if done:
             return "edited" if min(done) else "exact"
         return frozenset(reached) or None
 
+    def _ends(self, state: frozenset, fuzzy_length: int) -> bool:
+        """Whether a word that ends here is a term with one edit, the last letter missing included."""
+        return any(
+            i + 1 - edits == len(self.terms[t]) and len(self.terms[t]) >= fuzzy_length
+            for t, i, edits in state
+        )
+
     def hits(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(start of each matching word, whether it took an edit) in lower-case code points."""
         classes = np.where(points < len(self.classes), points, 0)
@@ -153,7 +168,7 @@ class TermAutomaton:
         found, edited = [], []
         while len(place):
             c = classes[place]
-            state = np.where(c >= 0, self.table[state, c], 0)
+            state = self.table[state, c]  # -1, the end of the word, is the last column
             over = (state == 1) | (state == 2)
             found.append(begun[over])
             edited.append(state[over] == 2)
@@ -164,13 +179,12 @@ class TermAutomaton:
         return np.concatenate(found), np.concatenate(edited)
 
 
-def hit_features(texts: list[str], automaton: TermAutomaton, window: int = 40) -> np.ndarray:
-    """Per text: hits that are abusive and exact, abusive and misspelled, quoted; as logarithms."""
-    out = np.zeros((len(texts), 3))
-    if not automaton.terms:
-        return out
+def find_hits(
+    texts: list[str], automaton: TermAutomaton, window: int = 40
+) -> Iterator[tuple[int, str, bool, bool]]:
+    """(place of the text, word, whether it is misspelled, whether it is quoted) of every hit."""
     first = 0
-    while first < len(texts):
+    while automaton.terms and first < len(texts):
         block, size = [], 0
         while first + len(block) < len(texts) and (not block or size < BLOCK_CHARS):
             block.append(texts[first + len(block)].lower())
@@ -183,8 +197,56 @@ def hit_features(texts: list[str], automaton: TermAutomaton, window: int = 40) -
             row = int(np.searchsorted(ends, place, side="right"))
             begin = int(ends[row]) - len(block[row]) - 1
             near = joined[max(begin, place - window) : min(int(ends[row]), place + window)]
-            out[first + row, 2 if _QUOTED.search(near) else int(edit)] += 1
+            word = _LETTERS.match(joined, place)
+            yield first + row, word[0] if word else "", edit, bool(_QUOTED.search(near))
         first += len(block)
+
+
+def ordinary_words(sample: DataFrame, automaton: TermAutomaton) -> frozenset[str]:
+    """Words one edit away from a term that clean documents use, from rows of text and label.
+
+    A word that is 30 times as common in toxic documents stays a misspelling.
+    """
+    totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.column("label").to_pylist()
+            hits = find_hits(batch.column("text").to_pylist(), automaton)
+            found = {(row, word) for row, word, edit, quoted in hits if edit and not quoted}
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([word for _, word in found], pa.string()),
+                    pa.array([int(labels[row] == 1) for row, _ in found], pa.int32()),
+                ],
+                ["word", "toxic"],
+            )
+
+    sums = (
+        sample.select("text", "label")
+        .mapInArrow(count, "word string, toxic int")
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+        .where(F.col("clean") > 0)
+    )
+    toxic, clean = max(totals.get(1, 0), 1), max(totals.get(0, 0), 1)
+    return frozenset(
+        r["word"] for r in sums.collect() if r["toxic"] / toxic < 30 * r["clean"] / clean
+    )
+
+
+def hit_features(
+    texts: list[str], automaton: TermAutomaton, ordinary: frozenset[str] = frozenset()
+) -> np.ndarray:
+    """Per text: abusive hits, the misspelled ones among them, and quoted hits; as logarithms."""
+    out = np.zeros((len(texts), 3))
+    for row, word, edit, quoted in find_hits(texts, automaton):
+        if edit and word in ordinary:
+            continue
+        if quoted:
+            out[row, 2] += 1
+        else:
+            out[row, :2] += (1, edit)
     return np.log1p(out)
 
 
@@ -199,10 +261,11 @@ def toxicity_scores(
     sample = labelled_sample(docs, labels, "toxic", most_training_rows)
     terms = learn_lexicon(sample)
     automaton = TermAutomaton(terms)
+    ordinary = ordinary_words(sample, automaton) if terms else frozenset()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = hit_features(batch.column("text").to_pylist(), automaton)
+            x = hit_features(batch.column("text").to_pylist(), automaton, ordinary)
             yield pa.RecordBatch.from_arrays(
                 [*[pa.array(c) for c in x.T], batch.column("label").cast(pa.int32())],
                 ["a", "b", "c", "label"],
@@ -217,7 +280,7 @@ def toxicity_scores(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            p = logistic(hit_features([t or "" for t in texts], automaton), weights)
+            p = logistic(hit_features([t or "" for t in texts], automaton, ordinary), weights)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), batch.column("held_out"), pa.array(p)],
                 ["doc_id", "held_out", "score"],

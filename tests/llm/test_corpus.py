@@ -273,3 +273,27 @@ def test_classifiers_on_held_out_rows(spark, docs, nothing):
         assert score(nothing, marks).count() == 0
         odd = score(docs, marks.where(F.lit(False)))
         assert odd.count() == docs.count() and odd.where("score is null").count() == 0
+
+
+def test_misspelled_terms():
+    automaton = toxicity.TermAutomaton(["idiot", "scum", "worthless"])
+    found = "idi0t idiots idio diot idioot scvm worthles vorthless orthless worthlezsly".split()
+    for word in found:
+        assert [h[1] for h in toxicity.find_hits([f"a {word}, b"], automaton)] == [word]
+    others = ["idi0tic", "id", "sc", "scvms", "worth", "worthle", "drum"]
+    assert not list(toxicity.find_hits([" ".join(others)], automaton))
+
+
+def test_misspelled_insults_are_toxic(spark):
+    # Made-up documents; "zbrok" is an invented insult and "zbrot" an ordinary word.
+    rng = random.Random(4)
+    rows = []
+    for i in range(300):
+        w = ["".join(rng.choices("aeiulstn", k=rng.randint(3, 8))) for _ in range(30)]
+        w[5] = "zbrok" if i % 4 == 0 else "zbrot" if i % 4 == 1 else w[5]
+        rows.append((i, " ".join(w), None, None, None, 0.1, 1))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    rows += [(1000 + i, f"you {w} there", None, None, None, 0.1, 1) for i, w in enumerate(["zbr0k", "zbrot"])]
+    scores = toxicity.toxicity_scores(spark.createDataFrame(rows, SCHEMA), labels)
+    found = {r.doc_id: r.predicted for r in scores.where("doc_id >= 1000").collect()}
+    assert found == {1000: 1, 1001: 0}
