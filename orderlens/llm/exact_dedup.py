@@ -111,5 +111,9 @@ def exact_duplicates(
 
 
 def without_copies(docs: DataFrame, **settings) -> DataFrame:
-    """`docs` with one row of each group of equal texts, columns unchanged; ids must be unique."""
-    return keep_rows(docs, exact_duplicates(docs, **settings).where("kept").select("doc_id"))
+    """`docs` with one row of each group of equal texts, columns unchanged.
+
+    Rows may be repeated whole; different texts must have different ids.
+    """
+    kept = keep_rows(docs, exact_duplicates(docs, **settings).where("kept").select("doc_id"))
+    return kept.dropDuplicates(["doc_id"])  # a repeated row has the kept id too

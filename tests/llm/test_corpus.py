@@ -184,6 +184,16 @@ def test_exact_copies(docs, texts, nothing):
     assert exact_dedup.exact_duplicates(nothing).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    row = (1, "one two three four five six", None, "a", None, 0.1, 1)
+    other = (2, "seven eight nine ten eleven twelve", None, "a", None, 0.1, 1)
+    once = exact_dedup.without_copies(spark.createDataFrame([row, row, other], SCHEMA))
+    assert sorted(r.doc_id for r in once.collect()) == [1, 2]
+    near = ngram_join.without_near_copies(once, width=5, percent=80)
+    expected = mixing.mixed_documents(spark.createDataFrame([row, other], SCHEMA))
+    assert sorted(mixing.mixed_documents(near).collect()) == sorted(expected.collect())
+
+
 def test_directory_splits_overfull_buckets():
     directory = exact_dedup.grow_directory({0: 3, 1: 3, 8: 1, 15: 1}, capacity=4, most_bits=4)
     assert directory == {0: (0, 4), 1: (1, 4), 8: (1, 1), 15: (1, 1)}
