@@ -1,7 +1,7 @@
-"""Corpus jobs over a folder holding `documents.parquet` and `labels.parquet`.
+"""Corpus jobs over a folder holding `documents`, `labels` and `embeddings` as Parquet.
 
 Each function takes a session and the folder and returns one row per
-document (or per piece of a document) with the job's findings.
+document (or per piece of a document, or per search result) with the job's findings.
 """
 
 from __future__ import annotations
@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (
+    alignment,
     credentials,
     exact_dedup,
     licenses,
     line_quality,
+    manifest,
     mixing,
     ngram_join,
     packing,
     quality_rules,
     repeats,
     toxicity,
+    vector_search,
 )
 
 
@@ -92,3 +95,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the 200-byte strings that occur elsewhere too."""
     return repeats.without_repeats(documents(spark, folder))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors most like every twentieth one, by inner product."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vector_search.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
+
+
+def corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf and proof in the corpus's Merkle tree, and a check that changes are noticed."""
+    return manifest.corpus_manifest(documents(spark, folder))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.align_tokenizers(documents(spark, folder))
