@@ -11,27 +11,25 @@ ids made from the two vocabularies beforehand, so their documents are counted in
 a vector of the vocabulary's length, one per task.  Only other pairs are shuffled
 as pairs.
 
-Neither tokenizer joins characters across a single space between two others, so
-a text is cut there into parts that are aligned once and then remembered.
-
 Counts of pairs go back to the documents in two ways.  Pairs that hold more than
 1/2**17 of all pair occurrences are fewer than 2**17 by that rule, so they are
 sent to every task; the others have few occurrences each and are joined.
 
 Defined cases: null and empty texts, and texts whose tokens do not give back
 their bytes (such as those holding U+2581), have no tokens and count nowhere.
-Parts of any length are handled; long ones just aren't remembered.  Repeated
-rows are documents of their own; an empty table gives an empty result; further
-columns are ignored.
+Texts are aligned whole, which takes about 150 times the bytes of the longest one
+in memory.  Repeated rows are documents of their own; an empty table gives an
+empty result; further columns are ignored.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,123 +37,127 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.words import text_blocks
 from orderlens.session import new_work_path
 
-FIRST_FILE = "byte_bpe_50k.json"
+FIRST_FILE = "byte_bpe_50k.tiktoken"  # the vocabulary of byte_bpe_50k.json as ranks
 SECOND_FILE = "piece_bpe_32k.model"
-REMEMBERED = 400_000  # parts kept per Python worker, about 300 MB
-LONGEST_REMEMBERED = 64  # characters
+#: How the first tokenizer splits texts before it joins bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BLOCK_BYTES = 1 << 20  # texts are aligned in blocks of about this size
 FREQUENT = 1 << 17  # the most pairs whose counts are sent to every task
-_PAIR_BITS = 32
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+_ID_BITS = 20  # a pair of ids fits in 40 bits
+_PAIR = (1 << 2 * _ID_BITS) - 1
+_NONE = (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 _STORED = (
     "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
-    "same array<int>, same_times array<int>, pairs array<long>, pair_times array<int>"
+    "same array<long>, same_times array<long>, pairs array<long>, pair_times array<long>"
 )
+_STORED_NAMES = [column.split()[0] for column in _STORED.split(", ")]
 _MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def _letter_bytes() -> dict[str, int]:
-    """The character that byte-level vocabularies write for each byte."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 class Aligner:
-    """Aligns texts by the files of two tokenizers: a byte-level one and one with pieces."""
+    """Aligns texts by the tokenizers of a byte-level rank file and a file of pieces."""
 
     def __init__(self, first_path: str, second_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self._first = Tokenizer.from_file(first_path)
-        self._first.encode_special_tokens = True
+        with open(first_path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._first = Encoding("first", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._second = SentencePieceProcessor(model_file=second_path)
-        letters = _letter_bytes()
-        self.first_bytes = [b""] * self._first.get_vocab_size()
-        for token, i in self._first.get_vocab(with_added_tokens=False).items():
-            if all(c in letters for c in token):
-                self.first_bytes[i] = bytes(letters[c] for c in token)
+        self.first_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.first_bytes[i] = token
         self.second_bytes = [self._piece_bytes(i) for i in range(self._second.get_piece_size())]
         known = {b: i for i, b in reversed(list(enumerate(self.second_bytes))) if b}
         #: The second id with the bytes of each first id, or -1.
         self.same = np.array([known.get(b, -1) for b in self.first_bytes], dtype=np.int64)
-        self._known: dict[str, tuple | None] = {}
+        self._sizes = [np.array(list(map(len, b)), dtype=np.int64) for b in (self.first_bytes, self.second_bytes)]
+        ids = range(max(len(self.first_bytes), len(self.second_bytes)))
+        self._written = [f"{i}{mark}".encode() for i in ids for mark in ",|;"]
 
     def _piece_bytes(self, i: int) -> bytes:
         if self._second.is_byte(i):
             return bytes([int(self._second.id_to_piece(i)[3:5], 16)])
         if self._second.is_control(i) or self._second.is_unknown(i):
             return b""
-        return self._second.id_to_piece(i).replace("▁", " ").encode()
-
-    def _align(self, part: str, a: list[int], b: list[int]) -> tuple | None:
-        """(n_a, n_b, n_groups, n_links, groups as text, same-byte ids, other pairs) of a part.
-
-        None if the tokens do not give back the part's bytes.
+        return self._second.id_to_piece(i).replace("\u2581", " ").encode()
+
+    def _tokens(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """The ids of both tokenizers; none where they do not give back the text."""
+        first = [self._first.encode_ordinary(" " + t) if t else [] for t in texts]
+        second = self._second.encode(texts, num_threads=1)  # adds the space itself
+        for k, text in enumerate(texts):
+            whole = b" " + text.encode()
+            if (
+                b"".join(map(self.first_bytes.__getitem__, first[k])) != whole
+                or b"".join(map(self.second_bytes.__getitem__, second[k])) != whole
+            ):
+                first[k] = second[k] = []
+        return first, second
+
+    def align(self, texts: list[str]) -> dict[str, np.ndarray | list]:
+        """Measures of every text, digests of its groups, and its distinct links with how often each occurs.
+
+        All texts are aligned at once: their bytes are numbered through.
         """
-        ends_a = np.cumsum([len(self.first_bytes[i]) for i in a])
-        ends_b = np.cumsum([len(self.second_bytes[i]) for i in b])
-        whole = b" " + part.encode()
-        if b"".join(self.first_bytes[i] for i in a) != whole or b"".join(self.second_bytes[i] for i in b) != whole:
-            return None
-        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        cuts_a = (np.searchsorted(ends_a, common) + 1).tolist()
-        cuts_b = (np.searchsorted(ends_b, common) + 1).tolist()
-        texts, same, others, n_links = [], [], [], 0
-        at_a = at_b = 0
-        for to_a, to_b in zip(cuts_a, cuts_b, strict=True):
-            some_a, some_b = a[at_a:to_a], b[at_b:to_b]
-            at_a, at_b = to_a, to_b
-            texts.append(f"{','.join(map(str, some_a))}|{','.join(map(str, some_b))}")
-            n_links += len(some_a) * len(some_b)
-            if len(some_a) == len(some_b) == 1 and self.same[some_a[0]] == some_b[0]:
-                same.append(some_a[0])
-                continue
-            left = np.repeat(np.array(some_a, dtype=np.int64), len(some_b))
-            right = np.tile(np.array(some_b, dtype=np.int64), len(some_a))
-            alike = self.same[left] == right  # counted with its like, wherever it occurs
-            same.extend(left[alike].tolist())
-            others.append((left[~alike] << _PAIR_BITS) | right[~alike])
-        return (
-            (len(a), len(b), len(common), n_links),
-            ";".join(texts),
-            np.array(same, dtype=np.int64),
-            np.concatenate(others) if others else np.zeros(0, np.int64),
+        n = len(texts)
+        tokens = self._tokens(texts)
+        counts = [np.array(list(map(len, ids)), dtype=np.int64) for ids in tokens]
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, count.sum()) for ids, count in zip(tokens, counts, strict=True))
+        owner_a, owner_b = (np.repeat(np.arange(n), count) for count in counts)
+        end_a, end_b = (np.cumsum(size[ids]) for size, ids in zip(self._sizes, (a, b), strict=True))
+        is_end = np.zeros((2, int(end_a[-1]) + 1 if len(a) else 1), dtype=bool)
+        is_end[0, end_a] = is_end[1, end_b] = True
+        cut_a, cut_b = is_end[1, end_a], is_end[0, end_b]  # the last tokens of their groups
+        group_a, group_b = np.cumsum(cut_a) - cut_a, np.cumsum(cut_b) - cut_b
+        in_a, in_b = np.bincount(group_a), np.bincount(group_b)
+        owner = owner_a[cut_a]
+
+        single = (in_a == 1) & (in_b == 1)
+        one_a, one_b = a[single[group_a]], b[single[group_b]]
+        owner_one = owner[single]
+        # Other groups link each of their first tokens with each of their second ones.
+        left = np.flatnonzero(~single[group_a]) if len(a) else np.zeros(0, np.int64)
+        times = in_b[group_a[left]]
+        step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        first_b = (np.cumsum(in_b) - in_b)[group_a[left]]
+        left_a = np.concatenate([one_a, np.repeat(a[left], times)])
+        right_b = np.concatenate([one_b, b[np.repeat(first_b, times) + step]])
+        owners = np.concatenate([owner_one, np.repeat(owner_a[left], times)])
+        alike = self.same[left_a] == right_b
+        same, same_times = np.unique((owners[alike] << 2 * _ID_BITS) | left_a[alike], return_counts=True)
+        pairs, pair_times = np.unique(
+            (owners[~alike] << 2 * _ID_BITS) | (left_a[~alike] << _ID_BITS) | right_b[~alike], return_counts=True
         )
-
-    def _align_all(self, parts: list[str]) -> dict[str, tuple | None]:
-        first = self._first.encode_batch([" " + p for p in parts], add_special_tokens=False)
-        second = self._second.encode(parts, num_threads=1)  # adds the space itself
-        return {p: self._align(p, a.ids, b) for p, a, b in zip(parts, first, second, strict=True)}
-
-    def align(self, texts: list[str]) -> Iterator[tuple]:
-        """Per text: measures, digest of its groups, and its distinct links with how often each occurs."""
-        cut = [_CUT.split(text) if text else [] for text in texts]
-        new = {p for parts in cut for p in parts if p not in self._known}
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known = {}
-            new = {p for parts in cut for p in parts}
-        self._known |= self._align_all(sorted(new))
-        for parts in cut:
-            aligned = [self._known[p] for p in parts]
-            if not aligned or None in aligned:
-                yield (0, 0, 0, 0), "", _NONE, _NONE
-                continue
-            measures = tuple(map(sum, zip(*[x[0] for x in aligned], strict=True)))
-            digest = hashlib.sha256(";".join([x[1] for x in aligned]).encode()).hexdigest()
-            same = np.unique(np.concatenate([x[2] for x in aligned]), return_counts=True)
-            others = np.unique(np.concatenate([x[3] for x in aligned]), return_counts=True)
-            yield measures, digest, same, others
-        for part in new:
-            if len(part) > LONGEST_REMEMBERED:
-                del self._known[part]
-
-
-_NONE = (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        return {
+            "n_a": counts[0],
+            "n_b": counts[1],
+            "n_groups": np.bincount(owner, minlength=n),
+            "n_links": np.bincount(owners, minlength=n),
+            "groups_sha256": self._digests(a, b, cut_a, cut_b, group_a, group_b, counts),
+            "same": (same >> 2 * _ID_BITS, same & _PAIR, same_times),
+            "pairs": (pairs >> 2 * _ID_BITS, pairs & _PAIR, pair_times),
+        }
+
+    def _digests(self, a, b, cut_a, cut_b, group_a, group_b, counts) -> list[str]:
+        """SHA-256 of every text's groups, written as `a1,a2|b1;a3|b2,b3`."""
+        written = np.zeros(len(a) + len(b), dtype=np.int64)
+        before_a = np.concatenate([[0], np.cumsum(np.bincount(group_a))]).astype(np.int64)
+        before_b = np.concatenate([[0], np.cumsum(np.bincount(group_b))]).astype(np.int64)
+        written[np.arange(len(a)) + before_b[group_a]] = 3 * a + cut_a
+        written[np.arange(len(b)) + before_a[group_b + 1]] = 3 * b + 2 * cut_b
+        ends = np.cumsum(counts[0] + counts[1]).tolist()
+        out, first, codes = [], 0, written.tolist()
+        for end in ends:
+            text = b"".join(map(self._written.__getitem__, codes[first:end]))
+            out.append(hashlib.sha256(text[:-1]).hexdigest() if text else "")
+            first = end
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -164,58 +166,51 @@ def aligner(first_path: str, second_path: str) -> Aligner:
     return Aligner(first_path, second_path)
 
 
-def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, arrays)])
-    values = np.concatenate([np.zeros(0, np.int64), *arrays])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values).cast(kind))
+def _lists(found: tuple[np.ndarray, ...], n: int) -> list[pa.ListArray]:
+    """Lists of values and of their times for `n` rows, from (row, value, times) in order of rows."""
+    row, values, times = found
+    ends = pa.array(np.searchsorted(row, np.arange(n + 1)), pa.int32())
+    return [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int64))) for x in (values, times)]
 
 
-def _aligned_rows(first_path: str, second_path: str, rows: int = 500):
+def _aligned_rows(first_path: str, second_path: str):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per document, and rows without a row number that count documents.
 
-        Pairs are counted per batch, ids with their same-byte partner per task.
+        Pairs are counted per block of texts, ids with their same-byte partner per task.
         """
         tool = aligner(first_path, second_path)
         documents = np.zeros(len(tool.same), dtype=np.int64)
         number = TaskContext.get().partitionId() << 33
-        for whole in batches:
-            for first in range(0, len(whole), rows):
-                batch = whole.slice(first, rows)
-                found = list(tool.align([t or "" for t in batch.column("text").to_pylist()]))
-                for _, _, same, _ in found:
-                    documents[same[0]] += 1
-                pairs, times = np.unique(
-                    np.concatenate([_NONE[0], *[f[3][0] for f in found]]), return_counts=True
-                )
-                numbers = np.arange(number, number + len(batch))
-                number += len(batch)
-                yield _stored(
-                    [*numbers.tolist(), None],
-                    [*batch.column("doc_id").to_pylist(), None],
-                    [*found, ((0, 0, 0, 0), "", _NONE, (pairs, times))],
+        for batch in batches:
+            for first, last in text_blocks(batch.column("text"), BLOCK_BYTES):
+                part, n = batch.slice(first, last - first), last - first
+                found = tool.align([t or "" for t in part.column("text").to_pylist()])
+                documents += np.bincount(found["same"][1], minlength=len(documents))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.arange(number, number + n)),
+                        part.column("doc_id"),
+                        *[pa.array(found[m].astype(np.int64)) for m in _MEASURES],
+                        pa.array(found["groups_sha256"], pa.string()),
+                        *_lists(found["same"], n),
+                        *_lists(found["pairs"], n),
+                    ],
+                    _STORED_NAMES,
                 )
+                number += n
+                yield _counts(_NONE, np.unique(found["pairs"][1], return_counts=True))
         ids = np.flatnonzero(documents)
-        yield _stored([None], [None], [((0, 0, 0, 0), "", (ids, documents[ids]), _NONE)])
+        yield _counts((ids, documents[ids]), _NONE)
 
     return align
 
 
-def _stored(numbers: list, ids: list, found: list[tuple]) -> pa.RecordBatch:
-    measures = list(zip(*[f[0] for f in found], strict=True))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(numbers, pa.int64()),
-            pa.array(ids, pa.int64()),
-            *[pa.array(m, pa.int64()) for m in measures],
-            pa.array([f[1] for f in found], pa.string()),
-            _lists([f[2][0] for f in found], pa.int32()),
-            _lists([f[2][1] for f in found], pa.int32()),
-            _lists([f[3][0] for f in found], pa.int64()),
-            _lists([f[3][1] for f in found], pa.int32()),
-        ],
-        ["row", "doc_id", *_MEASURES, "groups_sha256", "same", "same_times", "pairs", "pair_times"],
-    )
+def _counts(same: tuple[np.ndarray, ...], pairs: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    """A stored row that counts documents."""
+    nothing = [pa.nulls(1, pa.int64())] * (2 + len(_MEASURES))
+    lists = [_lists((np.zeros(len(x[0]), np.int64), *x), 1) for x in (same, pairs)]
+    return pa.RecordBatch.from_arrays([*nothing, pa.nulls(1, pa.string()), *lists[0], *lists[1]], _STORED_NAMES)
 
 
 def pair_counts(aligned: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -250,7 +245,7 @@ def _sum_links(same_n: np.ndarray, best: np.ndarray, frequent: np.ndarray, frequ
             near = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
             known = frequent[near] == pairs
             owner = np.concatenate([owners["same"], owners["pairs"][known]])
-            first = np.concatenate([values["same"], pairs[known] >> _PAIR_BITS])
+            first = np.concatenate([values["same"], pairs[known] >> _ID_BITS])
             count = np.concatenate([same_n[values["same"]], frequent_n[near[known]]])
             many = np.concatenate([times["same"], times["pairs"][known]])
             sums, bests = np.zeros(n, np.int64), np.zeros(n, np.int64)
@@ -296,7 +291,7 @@ def align_tokenizers(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     rows = same.toPandas()  # one row per id of the first vocabulary at most
     same_n[rows["a"]] = rows["n"]
     best = same_n.copy()
-    rows = others.groupBy(F.shiftright("pair", _PAIR_BITS).alias("a")).agg(F.max("n").alias("n")).toPandas()
+    rows = others.groupBy(F.shiftright("pair", _ID_BITS).alias("a")).agg(F.max("n").alias("n")).toPandas()
     best[rows["a"]] = np.maximum(best[rows["a"]], rows["n"])
 
     total = others.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -317,7 +312,7 @@ def align_tokenizers(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     bests = spark.createDataFrame(pa.table({"a": np.arange(size), "best": best}))
     rare = others.where(~is_frequent).join(
-        F.broadcast(bests), F.shiftright("pair", _PAIR_BITS) == F.col("a")
+        F.broadcast(bests), F.shiftright("pair", _ID_BITS) == F.col("a")
     )  # one row per id of the first vocabulary
     rest = (
         summed.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("x"))
