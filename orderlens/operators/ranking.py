@@ -25,7 +25,7 @@ _ROW_MASK = (1 << _ROW_BITS) - 1
 
 def _idiv(a: Column, b: Column) -> Column:
     """Exact floor division of non-negative integers."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    return F.call_function("div", a, b)
 
 
 def ntile_of_rank(rank: Column, n: Column, tiles: int) -> Column:

@@ -20,8 +20,7 @@ _PPM = 1_000_000
 def _half_up_share(n, fraction: float):
     """round_half_up(fraction * n) in integers (fraction to six decimals)."""
     num = n * int(round(fraction * _PPM)) * 2 + _PPM
-    den = F.lit(2 * _PPM)
-    return ((num - F.pmod(num, den)) / den).cast("long")
+    return F.call_function("div", num, F.lit(2 * _PPM).cast("long"))
 
 
 def stratified_split(

@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import mean_half_up, money, ratio_pct_half_up
 from orderlens.operators.ranking import approximate_tiles, exact_tiles
-from orderlens.operators.star import dim_products
 from orderlens.plans.base import (
     delivered_order_totals,
     delivered_orders,
+    latest_purchase_date,
     month_name,
     order_item_totals,
     person_lookup,
     priced_items,
+    product_categories,
     sorted_small,
 )
-from orderlens.functions.times import parse_timestamp
 from orderlens.session import cut_lineage
 
 
@@ -122,11 +122,7 @@ def rfm_metrics(orders: DataFrame, customers: DataFrame, items: DataFrame) -> Da
     That anchor is a scalar subquery: Spark computes it once and inlines the
     value, with no join against the person rows.
     """
-    anchor = (
-        orders.select(F.to_date(parse_timestamp("order_purchase_timestamp")).alias("d"))
-        .agg(F.max("d"))
-        .scalar()
-    )
+    anchor = latest_purchase_date(orders).scalar()
     per_order = delivered_order_totals(orders, items).join(person_lookup(customers), "customer_id")
     per_person = per_order.groupBy("unique_customer_id").agg(
         F.max("purchase_date").alias("last_purchase"),
@@ -209,7 +205,9 @@ def approx_rfm_segments(
     return _with_segments(scored)
 
 
-def category_items(orders: DataFrame, items: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
+def category_items(
+    orders: DataFrame, items: DataFrame, products: DataFrame, translations: DataFrame | None = None
+) -> DataFrame:
     """Priced items of delivered orders with the product's category label.
 
     An item matches once per translation row of its category, so a repeated
@@ -219,7 +217,7 @@ def category_items(orders: DataFrame, items: DataFrame, products: DataFrame, tra
     follows needs no further shuffle.
     """
     d = delivered_orders(orders).select("order_id", "customer_id")
-    cats = dim_products(products, translations).select("product_id", "category_english")
+    cats = product_categories(products, translations)
     return (
         priced_items(items)
         .join(cats, "product_id")

@@ -5,6 +5,9 @@ Items are priced order items (price > 0), repeated rows each counted.  Item
 rows are reduced to one row per order before any join, so later joins and
 aggregations run at order grain; the aggregation's hash partitioning on
 ``order_id`` is reused by the join that follows, saving a shuffle.
+
+Orders, items, customers and products may come from the raw exports or from the
+warehouse tables built from them; the functions here read either.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import parse_timestamp
-from orderlens.operators.clean import DELIVERED
+from orderlens.operators.clean import DELIVERED, clean_customers
+from orderlens.operators.star import dim_products, purchase_dates
 
 
 def delivered_orders(orders: DataFrame) -> DataFrame:
@@ -22,6 +26,16 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
     The status predicate is written on the raw column so it reaches the
     Parquet scan as a pushed filter.
     """
+    if "is_delivered" in orders.columns:  # fact_orders
+        return orders.where("is_delivered").select(
+            "order_id",
+            "customer_id",
+            "order_status",
+            "purchase_timestamp",
+            "purchase_date",
+            F.col("order_delivered_customer_date").alias("delivered_at"),
+            F.col("order_estimated_delivery_date").alias("estimated_at"),
+        )
     purchase = parse_timestamp("order_purchase_timestamp")
     return orders.where(F.col("order_status") == DELIVERED).select(
         "order_id",
@@ -34,10 +48,17 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def latest_purchase_date(orders: DataFrame) -> DataFrame:
+    """The latest purchase date of any order of any status, as the one row and column `last_date`."""
+    dates = orders if "purchase_date" in orders.columns else purchase_dates(orders)
+    return dates.agg(F.max("purchase_date").alias("last_date"))
+
+
 def priced_items(items: DataFrame) -> DataFrame:
     """Item rows priced above zero, with the columns the analyses use."""
+    freight = "freight" if "freight" in items.columns else "freight_value"
     return items.where(F.col("price") > 0).select(
-        "order_id", "product_id", "seller_id", "price", F.col("freight_value").alias("freight")
+        "order_id", "product_id", "seller_id", "price", F.col(freight).alias("freight")
     )
 
 
@@ -56,7 +77,19 @@ def order_item_totals(items: DataFrame) -> DataFrame:
 
 def person_lookup(customers: DataFrame) -> DataFrame:
     """Per-order customer id to the person behind it."""
-    return customers.select("customer_id", F.col("customer_unique_id").alias("unique_customer_id"))
+    person = "unique_customer_id" if "unique_customer_id" in customers.columns else "customer_unique_id"
+    return customers.select("customer_id", F.col(person).alias("unique_customer_id"))
+
+
+def cleaned_customers(customers: DataFrame) -> DataFrame:
+    """customer_id, unique_customer_id, zip_code, city and state in their normal form."""
+    return customers if "unique_customer_id" in customers.columns else clean_customers(customers)
+
+
+def product_categories(products: DataFrame, translations: DataFrame | None = None) -> DataFrame:
+    """product_id and category_english; a repeated translation gives a product several rows."""
+    found = products if "category_english" in products.columns else dim_products(products, translations)
+    return found.select("product_id", "category_english")
 
 
 def delivered_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -520,3 +520,56 @@ SELECT seller_state, customer_state, count(*) AS items, count(cosine) AS located
        {_half_up('sum(freight_value)', 'count(freight_value)')} AS avg_freight
 FROM shipped GROUP BY 1, 2
 """
+
+
+REPEAT_PURCHASE_SURVIVAL_SQL = f"""
+WITH {_ORDERS},
+ranked AS (
+  SELECT customer_unique_id AS person, purchase_date,
+         row_number() OVER (PARTITION BY customer_unique_id ORDER BY purchase_date) AS place
+  FROM orders_d JOIN shop_customers USING (customer_id) WHERE purchase_date IS NOT NULL),
+followed AS (
+  SELECT coalesce(b.purchase_date, (SELECT max(CAST({_ts('order_purchase_timestamp')} AS DATE)) FROM shop_orders))
+         - a.purchase_date AS days, b.purchase_date IS NOT NULL AS again
+  FROM ranked a LEFT JOIN ranked b ON b.person = a.person AND b.place = 2 WHERE a.place = 1),
+steps AS (
+  SELECT days, count(*) FILTER (again) AS bought_again,
+         (SELECT count(*) FROM followed f WHERE f.days >= e.days) AS at_risk
+  FROM followed e GROUP BY days HAVING count(*) FILTER (again) > 0)
+SELECT CAST(days AS INTEGER) AS days, at_risk, bought_again,
+       1 - (SELECT product(1 - s.bought_again / s.at_risk) FROM steps s WHERE s.days <= steps.days) AS repurchase_share
+FROM steps
+"""
+
+SELLER_BACKLOG_SQL = f"""
+WITH open_times AS (
+  SELECT DISTINCT seller_id, order_id, {_ts('order_purchase_timestamp')} AS bought,
+         {_ts('order_delivered_carrier_date')} AS handed,
+         CAST({_ts('order_delivered_customer_date')} AS DATE) > CAST({_ts('order_estimated_delivery_date')} AS DATE) AS late
+  FROM shop_orders JOIN order_items USING (order_id)
+  WHERE order_status = 'delivered' AND price > 0 AND {_ts('order_purchase_timestamp')} IS NOT NULL)
+SELECT a.seller_id, a.order_id, any_value(a.bought) AS purchase_timestamp, count(b.order_id) AS open_orders,
+       any_value(a.late) AS late
+FROM open_times a LEFT JOIN open_times b
+  ON a.seller_id = b.seller_id AND a.order_id <> b.order_id AND b.bought <= a.bought AND a.bought < b.handed
+GROUP BY 1, 2
+"""
+
+ADDRESS_HISTORY_SQL = f"""
+WITH placed AS (
+  SELECT customer_unique_id AS person, order_id, {_ts('order_purchase_timestamp')} AS ordered_at,
+         {_strip(_title('customer_city'))} AS city, {_strip('upper(customer_state)')} AS state
+  FROM shop_orders JOIN shop_customers USING (customer_id)
+  WHERE {_ts('order_purchase_timestamp')} IS NOT NULL),
+moves AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR lag(city) OVER w IS DISTINCT FROM city
+                   OR lag(state) OVER w IS DISTINCT FROM state THEN 1 ELSE 0 END AS moved
+  FROM placed WINDOW w AS (PARTITION BY person ORDER BY ordered_at, order_id)),
+numbered AS (SELECT *, sum(moved) OVER (PARTITION BY person ORDER BY ordered_at, order_id) AS period FROM moves),
+periods AS (
+  SELECT person, period, any_value(city) AS city, any_value(state) AS state, min(ordered_at) AS valid_from, count(*) AS orders
+  FROM numbered GROUP BY person, period)
+SELECT person AS unique_customer_id, CAST(period AS INTEGER) AS period, city, state, valid_from,
+       lead(valid_from) OVER (PARTITION BY person ORDER BY period) AS valid_to, orders
+FROM periods
+"""

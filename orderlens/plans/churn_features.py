@@ -222,10 +222,10 @@ def label_encode(features: DataFrame) -> DataFrame:
 
 
 def feature_values(df: DataFrame) -> list:
-    """The eight model features in order; a null days_early_or_late counts as 0."""
+    """The eight model features in order; an unknown freight or days_early_or_late counts as 0."""
     values = [
         F.col("total_price"),
-        F.col("total_freight"),
+        F.coalesce("total_freight", F.lit(0)),
         F.col("item_count"),
         F.col("delivery_days"),
         F.coalesce(F.col("days_early_or_late"), F.lit(0)),

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -186,6 +187,31 @@ def test_scores(trained: TrainedChurnModel) -> DataFrame:
     )
 
 
+def calibrated_scores(trained: TrainedChurnModel) -> DataFrame:
+    """Scores with the share of churners that they really stand for, learned from the test rows.
+
+    Balanced class weights make the forest's probabilities too low or too high,
+    though their order is right.  Isotonic regression replaces them by the rising
+    steps that fit the test rows best; scores between two test scores are
+    interpolated.  The test rows are first reduced to one row per distinct score.
+    ``calibrated_probability`` is null when there are no test rows.
+    """
+    scores = cut_lineage(
+        score(trained.model, trained.split).select(*FEATURE_KEY, "split", "churned", "churn_probability")
+    )
+    points = cut_lineage(
+        scores.where("split = 'test'")
+        .groupBy("churn_probability")
+        .agg(F.avg("churned").alias("label"), F.count(F.lit(1)).cast("double").alias("weight"))
+    )
+    if points.isEmpty():
+        return scores.withColumn("calibrated_probability", F.lit(None).cast("double"))
+    curve = IsotonicRegression(
+        featuresCol="churn_probability", labelCol="label", weightCol="weight", predictionCol="calibrated_probability"
+    ).fit(points)
+    return curve.transform(scores)
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Persist the pipeline (encoders and forest together), replacing any earlier copy."""
     model.write().overwrite().save(path)

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import mean_half_up, money, ratio_pct_half_up
-from orderlens.operators.clean import clean_customers
 from orderlens.operators.star import calendar_columns
 from orderlens.plans.analytics import buyer_type
-from orderlens.plans.base import delivered_order_totals, sorted_small
+from orderlens.plans.base import cleaned_customers, delivered_order_totals, sorted_small
 
 CUSTOMER_TYPES = ("One-time", "Returning", "Loyal")
 
@@ -27,7 +26,7 @@ def delivered_orders_with_customers(
     orders: DataFrame, customers: DataFrame, items: DataFrame
 ) -> DataFrame:
     """Delivered orders with items, joined to their cleaned customer row (inner)."""
-    c = clean_customers(customers)
+    c = cleaned_customers(customers)
     return delivered_order_totals(orders, items).join(c, "customer_id")
 
 

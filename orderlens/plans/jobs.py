@@ -11,11 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans import analytics, churn_features as cf, churn_model as cm, extracts
-from orderlens.session import cut_lineage
+from orderlens.operators.quality import audit_table, row_counts, union_all
+from orderlens.plans import analytics, churn_features as cf, churn_model as cm, extracts, warehouse
+from orderlens.session import cut_lineage, new_work_path
 from orderlens.sources.files import read_csv, store_table, write_csv
-from orderlens.sources.raw import RawTables
-from orderlens.sources.warehouse import register_views, run_concurrently
+from orderlens.sources.raw import RawTables, read_source
+from orderlens.sources.schemas import RAW_TABLES
+from orderlens.sources.warehouse import (
+    publish_snapshot,
+    read_snapshot,
+    register_views,
+    run_concurrently,
+    write_snapshot,
+)
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 EXAMPLE_SQL_FILE = os.path.join(SQL_DIR, "revenue_by_seller_state_and_year.sql")
@@ -38,39 +46,92 @@ def _written_counts(spark: SparkSession, results: dict[str, DataFrame], out_dir:
     )
 
 
+def core_analyses(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame, translations: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The four core analyses, from raw sources or warehouse tables."""
+    return {
+        "monthly_revenue": analytics.monthly_revenue(orders, items),
+        "customer_retention": analytics.customer_retention(orders, customers),
+        "rfm_segments": analytics.rfm_segments(orders, customers, items),
+        "category_performance": analytics.category_performance(orders, items, products, translations),
+    }
+
+
+def bi_extracts(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame, translations: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The three BI extracts, from raw sources or warehouse tables.
+
+    The category extract is named ``category_export`` and never replaces the
+    ``category_performance`` analysis.
+    """
+    return {
+        "orders_master": extracts.orders_master(orders, customers, items),
+        "category_export": analytics.category_table(orders, items, products, translations),
+        "customer_summary": extracts.customer_summary(orders, customers, items),
+    }
+
+
+def _shop_tables(raw: RawTables) -> list[DataFrame]:
+    return [raw.shop_orders, raw.shop_customers, raw.order_items, raw.products, raw.category_translation]
+
+
 def analysis_batch_export(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
     """Write the four core analyses as headed CSV folders; report rows written.
 
     Each analysis has its own output folder named after it, replaced on
     every run; a failing analysis fails the job.
     """
-    results = {
-        "monthly_revenue": analytics.monthly_revenue(raw.shop_orders, raw.order_items),
-        "customer_retention": analytics.customer_retention(raw.shop_orders, raw.shop_customers),
-        "rfm_segments": analytics.rfm_segments(raw.shop_orders, raw.shop_customers, raw.order_items),
-        "category_performance": analytics.category_performance(
-            raw.shop_orders, raw.order_items, raw.products, raw.category_translation
-        ),
-    }
-    return _written_counts(spark, results, out_dir, "analysis_name")
+    return _written_counts(spark, core_analyses(*_shop_tables(raw)), out_dir, "analysis_name")
 
 
 def bi_extract_export(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
-    """Write the three BI extracts as headed CSV folders; report rows written.
+    """Write the three BI extracts as headed CSV folders; report rows written."""
+    return _written_counts(spark, bi_extracts(*_shop_tables(raw)), out_dir, "extract_name")
 
-    The category extract is written as ``category_export``, never over the
-    ``category_performance`` analysis.
+
+def stage_csv_sources(spark: SparkSession, source_dir: str, path: str) -> dict[str, DataFrame]:
+    """Read the nine headed CSV exports once and keep them as typed tables below ``path``.
+
+    A missing source or column raises before anything is written.
     """
-    results = {
-        "orders_master": extracts.orders_master(raw.shop_orders, raw.shop_customers, raw.order_items),
-        "category_export": analytics.category_table(
-            raw.shop_orders, raw.order_items, raw.products, raw.category_translation
-        ),
-        "customer_summary": extracts.customer_summary(
-            raw.shop_orders, raw.shop_customers, raw.order_items
-        ),
-    }
-    return _written_counts(spark, results, out_dir, "extract_name")
+    sources = {name: read_source(spark, source_dir, name, "csv") for name in RAW_TABLES}
+
+    def stage(name: str):
+        return lambda: sources[name].write.parquet(f"{path}/{name}")
+
+    run_concurrently({name: stage(name) for name in sources})
+    return {name: spark.read.schema(df.schema).parquet(f"{path}/{name}") for name, df in sources.items()}
+
+
+def csv_full_run(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """From nine CSV exports to a stored warehouse, analyses and BI extracts.
+
+    1. read the exports once into typed tables; 2. check all keys; 3. write a new
+    warehouse below ``out_dir/warehouse``, unseen by readers; 4. compute the audit,
+    analyses and extracts, the latter two from that warehouse; 5. publish the
+    warehouse and replace the headed CSV results below ``out_dir``.
+
+    Everything that can fail because of the data happens in steps 1 to 4.  Until
+    then the earlier warehouse and results are untouched.  Returns output_name and
+    row_count, the rows stored of each of the 14 outputs.
+    """
+    s = stage_csv_sources(spark, source_dir, new_work_path(spark, "csv-sources"))
+    keyed = [
+        s[name]
+        for name in ("shop_customers", "shop_orders", "order_items", "products", "category_translation", "sellers")
+    ]
+    warehouse.check_keys(*keyed)
+    snapshot = write_snapshot(spark, f"{out_dir}/warehouse", warehouse.star_schema(*keyed), publish=False)
+    tables = read_snapshot(spark, snapshot)
+    shop = [tables[name] for name in ("fact_orders", "dim_customers", "fact_order_items", "dim_products")]
+    results = {"data_quality_audit": union_all([audit_table(df, name) for name, df in s.items()])}
+    results |= core_analyses(*shop) | bi_extracts(*shop)
+    done = run_concurrently({name: lambda df=df: cut_lineage(df) for name, df in results.items()})
+    publish_snapshot(spark, snapshot)
+    written = _written_counts(spark, done, out_dir, "output_name")
+    return row_counts(tables).toDF("output_name", "row_count").unionByName(written)
 
 
 def reviews_table_load(reviews: DataFrame, path: str, name: str = "order_reviews") -> DataFrame:

@@ -81,21 +81,17 @@ def load_verification(tables: dict[str, DataFrame]) -> DataFrame:
     return row_counts(tables)
 
 
-def warehouse_refresh(
-    spark: SparkSession,
+def check_keys(
     customers: DataFrame,
     orders: DataFrame,
     items: DataFrame,
     products: DataFrame,
     translations: DataFrame,
     sellers: DataFrame,
-    root: str,
-) -> DataFrame:
-    """Validate, then replace the whole warehouse under ``root``.
+) -> None:
+    """Raise ``WarehouseValidationError`` when a key check reports a violation.
 
-    Raises ``WarehouseValidationError`` (writing nothing) when a key check
-    reports a violation; its message counts them per table and relation.  Returns the row counts of the published tables,
-    read back from storage.
+    Its message counts them per table and relation.
     """
     pk = primary_key_check(customers, orders, products, translations, sellers)
     fk = foreign_key_check(customers, orders, items, products, sellers)
@@ -106,6 +102,25 @@ def warehouse_refresh(
     violations = [f"{r['place']}: {r['n']} keys, such as {r['key']}" for r in found.orderBy("place").collect()]
     if violations:
         raise WarehouseValidationError("key violations: " + "; ".join(violations))
-    tables = star_schema(customers, orders, items, products, translations, sellers)
-    write_snapshot(spark, root, tables)
+
+
+def warehouse_refresh(
+    spark: SparkSession,
+    customers: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    translations: DataFrame,
+    sellers: DataFrame,
+    root: str,
+) -> DataFrame:
+    """Validate, then replace the whole warehouse under ``root``.
+
+    Raises ``WarehouseValidationError`` (writing nothing) when a key check
+    reports a violation.  Returns the row counts of the published tables, read
+    back from storage.
+    """
+    sources = customers, orders, items, products, translations, sellers
+    check_keys(*sources)
+    write_snapshot(spark, root, star_schema(*sources))
     return row_counts(read_warehouse(spark, root))

@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import clean, sampling, star
 from orderlens.operators.quality import audit_table, union_all
-from orderlens.plans import analytics, cohorts, delivery, extracts, jobs, profiles, warehouse
+from orderlens.plans import (
+    addresses,
+    analytics,
+    backlog,
+    baskets,
+    cohorts,
+    delivery,
+    extracts,
+    jobs,
+    profiles,
+    survival,
+    warehouse,
+)
 from orderlens.plans import churn_features as cf
 from orderlens.plans import payments as pay
 from orderlens.plans import churn_model as cm
@@ -65,6 +77,28 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.cohort_retention(r.shop_orders, r.shop_customers)
 
 
+def repeat_purchase_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return survival.repeat_purchase_survival(r.shop_orders, r.shop_customers)
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return baskets.bought_together(
+        baskets.people_categories(r.shop_orders, r.shop_customers, r.order_items, r.products, r.category_translation)
+    )
+
+
+def seller_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return backlog.seller_backlog(r.shop_orders, r.order_items)
+
+
+def address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return addresses.address_history(r.shop_orders, r.shop_customers)
+
+
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     return analytics.customer_retention(r.shop_orders, r.shop_customers)
@@ -230,6 +264,10 @@ def churn_risk_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return cm.churn_risk_by_category(cm.churn_scores(_trained(spark, source_dir)))
 
 
+def churn_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cm.calibrated_scores(_trained(spark, source_dir))
+
+
 def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     segments = analytics.rfm_segments(r.shop_orders, r.shop_customers, r.order_items)
@@ -363,6 +401,11 @@ def bi_extract_export(
     return jobs.bi_extract_export(spark, _raw(spark, source_dir), destination or new_work_path(spark, "bi_extracts"))
 
 
+def csv_full_run(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:
+    """``source_dir`` holds the nine exports as headed CSV."""
+    return jobs.csv_full_run(spark, source_dir, destination or new_work_path(spark, "full_run"))
+
+
 def churn_model_save(
     spark: SparkSession, source_dir: str, destination: str | None = None
 ) -> DataFrame:

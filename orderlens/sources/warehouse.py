@@ -52,11 +52,12 @@ def run_concurrently(actions: dict[str, Callable[[], object]]) -> dict[str, obje
         return {name: f.result() for name, f in futures.items()}
 
 
-def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame], publish: bool = True) -> str:
     """Write every table into a new snapshot folder and publish it atomically.
 
     The tables are written concurrently; the commit marker is created only
-    after all of them succeeded.
+    after all of them succeeded.  Without ``publish`` the caller creates it
+    later, with ``publish_snapshot``.
     """
     snapshot = f"snapshot_{uuid.uuid4().hex}"
 
@@ -64,10 +65,23 @@ def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame])
         return lambda: df.write.mode("errorifexists").parquet(f"{root}/{snapshot}/{name}")
 
     run_concurrently({name: writer(name, df) for name, df in tables.items()})
+    path = f"{root}/{snapshot}"
+    if publish:
+        publish_snapshot(spark, path)
+    return path
+
+
+def publish_snapshot(spark: SparkSession, path: str) -> None:
+    """Make a written snapshot the current warehouse."""
+    root, snapshot = path.rsplit("/", 1)
     marker, fs = hadoop_fs(spark, f"{root}/{COMMITS}/{int(time.time() * 1000):015d}-{snapshot}")
     fs.mkdirs(marker.getParent())
     fs.createNewFile(marker)
-    return f"{root}/{snapshot}"
+
+
+def read_snapshot(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The six tables of one snapshot, published or not."""
+    return {name: spark.read.parquet(f"{path}/{name}") for name in WAREHOUSE_TABLES}
 
 
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -75,7 +89,7 @@ def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     snap = current_snapshot(spark, root)
     if snap is None:
         raise FileNotFoundError(f"no published warehouse under {root}")
-    return {name: spark.read.parquet(f"{snap}/{name}") for name in WAREHOUSE_TABLES}
+    return read_snapshot(spark, snap)
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:

@@ -44,7 +44,7 @@ def test_feature_matrix_matches_brute_force(spark, odd):
         c, s = r["category"] or "unknown", r["seller_state"] or "unknown"
         want[(r["unique_customer_id"], c, s)] = (
             [
-                r["total_price"], r["total_freight"], float(r["item_count"]), float(r["delivery_days"]),
+                r["total_price"], r["total_freight"] or 0.0, float(r["item_count"]), float(r["delivery_days"]),
                 float(r["days_early_or_late"] if r["days_early_or_late"] is not None else 0),
                 r["review_score"], float(cats.index(c)), float(states.index(s)),
             ],
@@ -56,7 +56,7 @@ def test_feature_matrix_matches_brute_force(spark, odd):
         vec, label = want[(r["unique_customer_id"], r["category"] or "unknown", r["seller_state"] or "unknown")]
         assert r["churned"] == label
         for a, b in zip(r["features"], vec):
-            assert (a is None and b is None) or math.isclose(a, b)
+            assert math.isclose(a, b)
 
 
 def test_split_sizes_on_real_features(spark, sf001):
