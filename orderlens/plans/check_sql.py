@@ -573,3 +573,56 @@ SELECT person AS unique_customer_id, CAST(period AS INTEGER) AS period, city, st
        lead(valid_from) OVER (PARTITION BY person ORDER BY period) AS valid_to, orders
 FROM periods
 """
+
+
+REVENUE_CUBE_SQL = f"""
+WITH {_ORDERS}, {_CATEGORY_ITEMS},
+cells AS (
+  SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS month, {_strip('upper(customer_state)')} AS customer_state,
+         category, price, customer_unique_id AS person
+  FROM cat_items JOIN (SELECT order_id, purchase_date FROM orders_d WHERE purchase_date IS NOT NULL) USING (order_id)
+  JOIN shop_customers USING (customer_id))
+SELECT CASE grouping(month, customer_state, category)
+         WHEN 0 THEN 'month,customer_state,category' WHEN 1 THEN 'month,customer_state' WHEN 2 THEN 'month,category'
+         WHEN 3 THEN 'month' WHEN 4 THEN 'customer_state,category' WHEN 5 THEN 'customer_state'
+         WHEN 6 THEN 'category' ELSE 'total' END AS grouped_by,
+       month, customer_state, category, count(*) AS items, CAST(sum(price) AS DOUBLE) AS total_revenue,
+       CAST(count(DISTINCT person) AS DOUBLE) AS approx_buyers
+FROM cells GROUP BY CUBE (month, customer_state, category) HAVING count(*) > 0
+"""
+
+NEAREST_SELLERS_SQL = f"""
+WITH {_ORDERS}, {_CATEGORY_ITEMS},
+places AS (
+  SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
+  FROM geolocation WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL GROUP BY 1),
+selling AS (
+  SELECT DISTINCT i.seller_id, p.category FROM orders_d JOIN items_p i USING (order_id) JOIN prod p USING (product_id)),
+pairs AS (
+  SELECT a.zip, category, seller_id,
+         pow(sin(radians(b.lat - a.lat) / 2), 2)
+         + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lng - a.lng) / 2), 2) AS h
+  FROM (SELECT DISTINCT customer_zip_code_prefix AS zip FROM shop_customers) JOIN places a USING (zip),
+       selling JOIN sellers USING (seller_id) JOIN places b ON b.zip = seller_zip_code_prefix),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY zip, category ORDER BY h, seller_id) AS place FROM pairs)
+SELECT zip AS zip_code, category, CAST(place AS INTEGER) AS seller_rank, seller_id,
+       2 * 6371 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END)) AS distance_km
+FROM ranked WHERE place <= 3
+"""
+
+COMPLAINT_WORDS_SQL = r"""
+WITH used AS (
+  SELECT review_score <= 2 AS poor, lower(review_comment_message) AS message FROM order_reviews
+  WHERE review_score IS NOT NULL AND review_comment_message IS NOT NULL),
+words AS (
+  SELECT poor, unnest(list_distinct(regexp_extract_all(message, '[\p{L}\p{M}]+'))) AS word FROM used)
+SELECT word, count(*) AS reviews, count(*) FILTER (poor) AS poor_reviews,
+       count(*) FILTER (poor) / count(*) / nullif((SELECT avg(CAST(poor AS INTEGER)) FROM used), 0) AS lift
+FROM words GROUP BY word
+"""
+
+SALES_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', {_ts('order_purchase_timestamp')}) AS hour_start, count(*) AS orders
+FROM shop_orders WHERE {_ts('order_purchase_timestamp')} IS NOT NULL GROUP BY 1
+"""

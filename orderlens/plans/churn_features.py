@@ -32,6 +32,18 @@ FEATURE_COLUMNS = (
 FEATURE_KEY = ("unique_customer_id", "category", "seller_state")
 
 
+#: The raw sources that ``churn_features`` reads, in the order of its parameters.
+FEATURE_SOURCES = (
+    "shop_orders",
+    "shop_customers",
+    "order_items",
+    "products",
+    "category_translation",
+    "sellers",
+    "order_reviews",
+)
+
+
 def first_order_details(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each person's first delivered order with its timestamps, and their order count.
 

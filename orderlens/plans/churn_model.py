@@ -156,6 +156,41 @@ def train_churn_model(
     return TrainedChurnModel(model=model, split=split, train_rows=train.count())
 
 
+def backtest_churn_model(features: DataFrame, returns: DataFrame, end: DataFrame, horizon: int = 90) -> DataFrame:
+    """Scores of recent first orders by a model that saw older ones only.
+
+    ``returns`` has unique_customer_id and returned, the date of the second order;
+    ``end`` is one row with the last date of the data.  Here a person churned if
+    they did not return within ``horizon`` days.  The model learns from orders whose
+    horizon ended before the scored ones began, and every scored order's horizon
+    has ended too, so all labels are known for certain.  Encoders and class
+    weights come from the training rows alone; values they have not seen get a
+    code of their own.  If all training rows fall in one class, that class is
+    certain; without training rows the probability is null.
+    """
+    back = F.lit(-horizon)
+    within = F.datediff("returned", "purchase_date") <= horizon
+    labelled = cut_lineage(
+        features.drop("churned")
+        .join(returns.select("unique_customer_id", "returned"), "unique_customer_id", "left")
+        .withColumn("churned", F.when(within, 0).otherwise(1))
+        .withColumn("_known", F.date_add(end.scalar(), back))
+    )
+    cut_off = F.date_add("_known", back)
+    train = labelled.where(F.col("purchase_date") <= F.date_add(cut_off, back))
+    recent = labelled.where((F.col("purchase_date") > cut_off) & (F.col("purchase_date") <= F.col("_known")))
+    columns = (*FEATURE_KEY, "purchase_date", "churned", "churn_probability")
+    weights = class_weights(train, "churned").select("churned", "weight")
+    classes = [row["churned"] for row in weights.collect()]  # one row per class
+    if len(classes) < 2:
+        certain = float(classes[0]) if classes else None
+        return recent.withColumn("churn_probability", F.lit(certain).cast("double")).select(*columns)
+    encoders_spec, forest_spec = churn_pipeline()
+    encoders = encoders_spec.fit(train)
+    forest = forest_spec.fit(cut_lineage(encoders.transform(train.join(F.broadcast(weights), "churned"))))
+    return score(PipelineModel(stages=encoders.stages + forest.stages), recent).select(*columns)
+
+
 def training_summary(spark: SparkSession, trained: TrainedChurnModel) -> DataFrame:
     forest = trained.forest
     return spark.createDataFrame(

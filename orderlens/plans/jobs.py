@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.quality import audit_table, row_counts, union_all
 from orderlens.plans import analytics, churn_features as cf, churn_model as cm, extracts, warehouse
+from orderlens.plans.base import latest_purchase_date
+from orderlens.plans.survival import return_dates
 from orderlens.session import cut_lineage, new_work_path
 from orderlens.sources.files import read_csv, store_table, write_csv
 from orderlens.sources.raw import RawTables, read_source
@@ -204,6 +206,25 @@ def churn_model_job(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFr
     return scores
 
 
+def churn_backtest(spark: SparkSession, raw: RawTables, out_dir: str, horizon: int = 90) -> DataFrame:
+    """Train on older customers and check on later ones; returns the scores of the latter.
+
+    The scores and the area under their ROC curve are written as headed CSV.
+    """
+    features = cf.churn_features(*[raw.table(name) for name in cf.FEATURE_SOURCES])
+    scores = cut_lineage(
+        cm.backtest_churn_model(
+            features,
+            return_dates(raw.shop_orders, raw.shop_customers),
+            latest_purchase_date(raw.shop_orders),
+            horizon,
+        )
+    )
+    write_csv(cm.roc_auc(scores.where("churn_probability is not null")), f"{out_dir}/roc_auc")
+    write_csv(scores, f"{out_dir}/scores")
+    return scores
+
+
 def read_sql_text(spark: SparkSession, sql_path: str) -> str:
     """The text of a SQL file: read on the driver when local, else as one whole-text record."""
     if "://" not in sql_path or sql_path.startswith("file:"):

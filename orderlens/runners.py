@@ -20,9 +20,13 @@ from orderlens.plans import (
     backlog,
     baskets,
     cohorts,
+    complaints,
+    cube,
     delivery,
     extracts,
+    forecast,
     jobs,
+    nearby,
     profiles,
     survival,
     warehouse,
@@ -35,6 +39,7 @@ from orderlens.sources.files import read_csv, write_csv
 from orderlens.sources.raw import RawTables, raw_dataset_shapes
 from orderlens.sources.schemas import RAW_TABLES
 from orderlens.sources.warehouse import read_warehouse
+from orderlens.streaming import hourly as _hourly
 from orderlens.streaming import ingest as _ingest
 from orderlens.streaming import monthly as _monthly
 from orderlens.streaming import retention as _retention
@@ -99,6 +104,33 @@ def address_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return addresses.address_history(r.shop_orders, r.shop_customers)
 
 
+def revenue_cube(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:
+    """Add the source folder's orders to the cube stored at ``destination`` and return the whole cube."""
+    r, path = _raw(spark, source_dir), destination or new_work_path(spark, "revenue_cube")
+    summary = cube.cube_summary(r.shop_orders, r.shop_customers, r.order_items, r.products, r.category_translation)
+    cube.add_to_cube(summary, path, source_dir.rstrip("/").rsplit("/", 1)[-1])
+    return cube.read_cube(spark, path)
+
+
+def nearest_sellers(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
+    r = _raw(spark, source_dir)
+    selling = nearby.sellers_of_categories(
+        r.shop_orders, r.order_items, r.products, r.category_translation, r.sellers
+    )
+    return nearby.nearest_sellers(r.shop_customers, selling, r.geolocation, n)
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return forecast.revenue_forecast(
+        forecast.category_months(r.shop_orders, r.order_items, r.products, r.category_translation)
+    )
+
+
+def complaint_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    return complaints.complaint_words(_raw(spark, source_dir).order_reviews)
+
+
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     return analytics.customer_retention(r.shop_orders, r.shop_customers)
@@ -418,6 +450,12 @@ def churn_model_job(
     return jobs.churn_model_job(spark, _raw(spark, source_dir), destination or new_work_path(spark, "churn_job"))
 
 
+def churn_backtest(
+    spark: SparkSession, source_dir: str, destination: str | None = None, horizon: int = 90
+) -> DataFrame:
+    return jobs.churn_backtest(spark, _raw(spark, source_dir), destination or new_work_path(spark, "backtest"), horizon)
+
+
 def sql_file_query(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, sql_file: str = jobs.EXAMPLE_SQL_FILE
 ) -> DataFrame:
@@ -441,6 +479,12 @@ def customer_retention_stream(
     return _retention.customer_retention_stream(spark, source_dir, destination or new_work_path(spark, "retention_stream"))
 
 
+def sales_by_hour_stream(
+    spark: SparkSession, source_dir: str, destination: str | None = None
+) -> DataFrame:
+    return _hourly.sales_by_hour_stream(spark, source_dir, destination or new_work_path(spark, "hourly_stream"))
+
+
 def review_scores_stream(
     spark: SparkSession, source_dir: str, destination: str | None = None
 ) -> DataFrame:

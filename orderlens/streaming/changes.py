@@ -8,6 +8,8 @@ log into a snapshot, so that reads scan the snapshot and later batches only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,13 +51,8 @@ def _changes(spark: SparkSession, output_root: str) -> DataFrame | None:
     return spark.read.parquet(f"{output_root}/changes").withColumn("batch", F.col("batch").cast("long"))
 
 
-def newest_totals(
-    spark: SparkSession, output_root: str, keys: list[str], upto: int | None = None
-) -> DataFrame | None:
-    """The newest totals of every key, or None before the first batch.
-
-    ``upto`` leaves out the changes of later batches.
-    """
+def _logged(spark: SparkSession, output_root: str, upto: int | None) -> DataFrame | None:
+    """The newest snapshot and the changes since, or None before the first batch."""
     rows = _changes(spark, output_root)
     if rows is None:
         return None
@@ -67,12 +64,38 @@ def newest_totals(
         rows = rows.where(F.col("batch") > snapshot).unionByName(
             stored.withColumn("batch", F.lit(snapshot).cast("long"))
         )
+    return rows
+
+
+def newest_totals(
+    spark: SparkSession, output_root: str, keys: list[str], upto: int | None = None
+) -> DataFrame | None:
+    """The newest totals of every key, or None before the first batch.
+
+    ``upto`` leaves out the changes of later batches.
+    """
+    rows = _logged(spark, output_root, upto)
+    if rows is None:
+        return None
     values = [c for c in rows.columns if c not in (*keys, "batch")]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
     return newest.select(*keys, "newest.*")
 
 
-def compact_changes(spark: SparkSession, output_root: str, keys: list[str]) -> int | None:
+def summed_changes(
+    spark: SparkSession, output_root: str, keys: list[str], upto: int | None = None
+) -> DataFrame | None:
+    """Like ``newest_totals``, for logs whose batches hold what to add to each key."""
+    rows = _logged(spark, output_root, upto)
+    if rows is None:
+        return None
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def compact_changes(
+    spark: SparkSession, output_root: str, keys: list[str], current_state: Callable = newest_totals
+) -> int | None:
     """Fold the change log into a snapshot and return the batch it covers.
 
     The snapshot is published by a marker named after that batch.  Change
@@ -82,7 +105,7 @@ def compact_changes(spark: SparkSession, output_root: str, keys: list[str]) -> i
     newest = None if changes is None else changes.agg(F.max("batch")).first()[0]
     if newest is None or newest == _snapshot(spark, output_root):
         return newest
-    current = newest_totals(spark, output_root, keys, upto=newest)
+    current = current_state(spark, output_root, keys, upto=newest)
     current.write.mode("overwrite").parquet(f"{output_root}/snapshots/v={newest:012d}")
     marker, fs = hadoop_fs(spark, f"{output_root}/snapshots/{COMMITS}/{newest:012d}")
     fs.mkdirs(marker.getParent())
