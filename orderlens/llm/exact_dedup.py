@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.text import keep_rows, without_space
+from orderlens.llm.text import split_by_ids, without_rows, without_space
 from orderlens.session import cut_lineage, new_work_path
 
 DIRECTORY_BITS = 12  # the directory has at most 2**12 slots
@@ -115,5 +115,8 @@ def without_copies(docs: DataFrame, **settings) -> DataFrame:
 
     Rows may be repeated whole; different texts must have different ids.
     """
-    kept = keep_rows(docs, exact_duplicates(docs, **settings).where("kept").select("doc_id"))
-    return kept.dropDuplicates(["doc_id"])  # a repeated row has the kept id too
+    rows_of_id = exact_duplicates(docs, **settings).groupBy("doc_id")
+    found = cut_lineage(rows_of_id.agg(F.count(F.lit(1)).alias("rows"), F.max("kept").alias("kept")))
+    repeated = found.where("kept and rows > 1").select("doc_id")
+    maybe, once = split_by_ids(without_rows(docs, found.where("not kept").select("doc_id")), repeated)
+    return once.union(maybe.dropDuplicates(["doc_id"]))

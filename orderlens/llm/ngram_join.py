@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
-from orderlens.llm.text import keep_rows
+from orderlens.llm.text import keep_rows, split_by_ids, without_rows
 from orderlens.llm.words import shingle_sets
 from orderlens.session import cut_lineage
 
@@ -241,7 +241,8 @@ def ngram_links(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> D
     needed = (
         pairs.select(F.explode(F.array("a", "b")).alias("id")).union(large.select("id")).distinct()
     )
-    sets = cut_lineage(_gram_sets(keep_rows(docs, needed), width))
+    # Sets of a few other documents may come along; the joins below leave them out.
+    sets = cut_lineage(_gram_sets(split_by_ids(docs, cut_lineage(needed))[0], width))
 
     first = pairs.join(sets.toDF("a", "grams_a"), "a")
     both = first.join(sets.toDF("b", "grams_b"), "b")
@@ -292,4 +293,4 @@ def near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame
 def without_near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """`docs` with the first document of every component, columns unchanged."""
     found = near_copies(docs, width, percent)
-    return keep_rows(docs, found.where("component_id = doc_id").select("doc_id"))
+    return without_rows(docs, cut_lineage(found.where("component_id <> doc_id").select("doc_id")))

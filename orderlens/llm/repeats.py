@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.text import split_by_ids
 from orderlens.llm.words import mix, powers, text_blocks, text_bytes
 from orderlens.session import cut_lineage
 
@@ -236,12 +237,13 @@ def repeated_spans(docs: DataFrame, length: int = 200, part_rows: int = PART_ROW
         .where("count > 1")
         .select("anchor", F.ceil(F.col("count") / part_rows).alias("parts"))
     )
-    listed = (
+    listed = cut_lineage(
         found.join(twice, "anchor")
         .groupBy(F.col("id").alias("listed_id"))
         .agg(F.array_sort(F.collect_set(F.struct("anchor", "parts"))).alias("anchors"))
     )
-    around = texts.join(listed, F.col("doc_id") == F.col("listed_id")).mapInArrow(
+    may_repeat, _ = split_by_ids(texts, listed)
+    around = may_repeat.join(listed, F.col("doc_id") == F.col("listed_id")).mapInArrow(
         _surroundings(length), "id long, part long, split boolean, start long, bytes binary"
     )
     compared = cut_lineage(
@@ -267,15 +269,16 @@ def repeated_spans(docs: DataFrame, length: int = 200, part_rows: int = PART_ROW
 
 def without_repeats(docs: DataFrame, length: int = 200, part_rows: int = PART_ROWS) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans and the digest of the bytes that stay."""
-    spans = (
+    spans = cut_lineage(
         repeated_spans(docs, length, part_rows)
         .groupBy(F.col("id").alias("span_id"))
         .agg(F.array_sort(F.collect_set(F.struct("first", "end"))).alias("spans"))
     )
+    may_repeat, whole = split_by_ids(docs.select("doc_id", "text"), spans.select("span_id"))
+    spanned = may_repeat.join(spans, F.col("doc_id") == F.col("span_id"), "left").select("doc_id", "text", "spans")
+    nothing = F.lit(None).cast(spans.schema["spans"].dataType)
     return (
-        docs.select("doc_id", "text")
-        .join(spans, F.col("doc_id") == F.col("span_id"), "left")
-        .select("doc_id", "text", "spans")
+        spanned.union(whole.withColumn("spans", nothing))
         .mapInArrow(
             _cut,
             "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
