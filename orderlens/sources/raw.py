@@ -20,10 +20,6 @@ from orderlens.sources.schemas import RAW_SCHEMAS
 # Tokens that text exports use for a missing value.
 CSV_NULL_TOKENS = ("NA",)
 
-# Sources with free text, whose records may span lines.  A file read so cannot be
-# split, so the others are read line by line; a line break in them fails the read.
-MULTI_LINE_SOURCES = ("order_reviews",)
-
 
 class SourceError(ValueError):
     """A raw source is missing or does not carry its declared columns."""
@@ -61,8 +57,8 @@ def read_source(
     A missing declared column always raises.  With ``strict`` the columns are
     also cast from the file's own types; without it the declared schema is
     handed to the reader directly.  CSV exports are always read
-    strictly: by header as text, reviews may span lines (quoted newlines,
-    CRLF), and the tokens ``NA`` and empty fields become
+    strictly: by header as text, records may span lines (quoted newlines,
+    CRLF, doubled quotes), and the tokens ``NA`` and empty fields become
     null before the cast.
     """
     if name not in RAW_SCHEMAS:
@@ -83,17 +79,27 @@ def read_source(
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        df = read_text_csv(spark, path, name in MULTI_LINE_SOURCES)
+        df = read_text_csv(spark, path)
     else:
         raise SourceError(f"unsupported format {fmt!r}")
     return bind_schema(df, schema, name)
 
 
-def read_text_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a headed CSV export as text columns with null tokens removed."""
+def records_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of a CSV export holds a line break: some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed CSV export as text columns with null tokens removed.
+
+    A file whose records span lines must be read by one task.  Any other is read
+    line by line, so that large files are split.
+    """
     df = (
         spark.read.option("header", True)
-        .option("multiLine", multi_line)
+        .option("multiLine", records_span_lines(spark, path))
         .option("escape", '"')
         .option("quote", '"')
         .option("mode", "FAILFAST")

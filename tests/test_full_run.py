@@ -11,7 +11,7 @@ from orderlens import runners
 from orderlens.plans import check_sql
 from orderlens.plans.warehouse import WarehouseValidationError
 from orderlens.sources.files import write_csv
-from orderlens.sources.raw import SourceError, read_source
+from orderlens.sources.raw import SourceError, read_source, records_span_lines
 from orderlens.sources.schemas import RAW_TABLES
 from orderlens.sources.warehouse import current_snapshot, read_warehouse
 from tests.helpers import duck_rows
@@ -77,9 +77,12 @@ def test_text_of_exports_survives(spark, scratch):
     got = {r[0]: tuple(r)[1:] for r in read_source(spark, scratch, "shop_customers", "csv").collect()}
     assert got == {f"{k}": (t,) * 4 for k, t in enumerate(texts)} | {"x": (None, None, None, "SP")}
 
+    assert not records_span_lines(spark, f"{scratch}/shop_customers.csv")  # so large files can be split
+
     message = 'two\nlines,\r\n\r\nwith "quotes"; and \U0001f600'
     review = spark.createDataFrame([("r", "o", 5, "t", message, "d", "a")], spark.createDataFrame(
         [], "review_id string, order_id string, review_score int, review_comment_title string, "
         "review_comment_message string, review_creation_date string, review_answer_timestamp string").schema)
     write_csv(review, f"{scratch}/order_reviews.csv")
     assert read_source(spark, scratch, "order_reviews", "csv").select(F.col("review_comment_message")).first()[0] == message
+    assert records_span_lines(spark, f"{scratch}/order_reviews.csv")
