@@ -4,7 +4,8 @@ The lexicon is learned from labelled documents: word beginnings that are
 common in toxic documents and hardly occur in others, each grown to the
 longest beginning that keeps its support.  The terms form a trie.  Its
 intersection with Levenshtein automata (terms of four letters and more
-tolerate one edit, short ones only if the whole word matches) is one
+tolerate one edit, short ones only if the whole word matches, and terms whose
+misspellings look like ordinary words none) is one
 deterministic automaton, which reads all words of a batch side by side,
 character by character; most words die within a few characters.
 
@@ -26,7 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlens.llm.training import fit_logistic, held_out, labelled_sample, logistic
@@ -106,8 +107,10 @@ class TermAutomaton:
     one, and both stay as they are.  The last column is for the end of the word.
     """
 
-    def __init__(self, terms: list[str], fuzzy_length: int = FUZZY_LENGTH):
+    def __init__(self, terms: list[str], fuzzy_length: int = FUZZY_LENGTH, exact: frozenset[str] = frozenset()):
+        """Terms in `exact`, and those shorter than `fuzzy_length`, tolerate no edit."""
         self.terms = terms
+        self._tolerant = [len(t) >= fuzzy_length and t not in exact for t in terms]
         letters = sorted({c for t in terms for c in t})
         self.classes = np.zeros(0x3000, dtype=np.int64)  # letters in no term are class 0
         for k, c in enumerate(letters, 1):
@@ -121,22 +124,22 @@ class TermAutomaton:
             state = waiting.pop(0)
             row = []
             for letter in ["", *letters]:
-                reached = self._step(state, letter, fuzzy_length)
+                reached = self._step(state, letter)
                 if reached not in names:
                     names[reached] = len(names)
                     waiting.append(reached)
                 row.append(names[reached])
-            row.append(names["edited"] if self._ends(state, fuzzy_length) else 0)
+            row.append(names["edited"] if self._ends(state) else 0)
             rows.append(row)
         self.table = np.array(rows, dtype=np.int32)
 
-    def _step(self, state: frozenset, letter: str, fuzzy_length: int):
+    def _step(self, state: frozenset, letter: str):
         reached = set()
         for t, i, edits in state:
             term = self.terms[t]
             if letter and letter == term[i : i + 1]:
                 reached.add((t, i + 1, edits))
-            elif not edits and len(term) >= fuzzy_length:
+            elif not edits and self._tolerant[t]:
                 reached.add((t, i, 1))  # a letter too many
                 reached.add((t, i + 1, 1))  # another letter
                 if i + 1 < len(term) and letter == term[i + 1]:
@@ -150,10 +153,10 @@ class TermAutomaton:
             return "edited" if min(done) else "exact"
         return frozenset(reached) or None
 
-    def _ends(self, state: frozenset, fuzzy_length: int) -> bool:
+    def _ends(self, state: frozenset) -> bool:
         """Whether a word that ends here is a term with one edit, the last letter missing included."""
         return any(
-            i + 1 - edits == len(self.terms[t]) and len(self.terms[t]) >= fuzzy_length
+            i + 1 - edits == len(self.terms[t]) and self._tolerant[t]
             for t, i, edits in state
         )
 
@@ -202,37 +205,60 @@ def find_hits(
         first += len(block)
 
 
-def ordinary_words(sample: DataFrame, automaton: TermAutomaton) -> frozenset[str]:
-    """Words one edit away from a term that clean documents use, from rows of text and label.
+def matched_words(sample: DataFrame, automaton: TermAutomaton) -> list[Row]:
+    """Words that match a term outside quotations: word, edited, toxic and clean (documents holding it).
 
-    A word that is 30 times as common in toxic documents stays a misspelling.
+    `sample` has text and label and is bounded, and so are its words.
     """
-    totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.column("label").to_pylist()
             hits = find_hits(batch.column("text").to_pylist(), automaton)
-            found = {(row, word) for row, word, edit, quoted in hits if edit and not quoted}
+            found = sorted({(row, word, edit) for row, word, edit, quoted in hits if not quoted})
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([word for _, word in found], pa.string()),
-                    pa.array([int(labels[row] == 1) for row, _ in found], pa.int32()),
+                    pa.array([word for _, word, _ in found], pa.string()),
+                    pa.array([edit for *_, edit in found], pa.bool_()),
+                    pa.array([int(labels[row] == 1) for row, *_ in found], pa.int32()),
                 ],
-                ["word", "toxic"],
+                ["word", "edited", "toxic"],
             )
 
-    sums = (
+    return (
         sample.select("text", "label")
-        .mapInArrow(count, "word string, toxic int")
-        .groupBy("word")
+        .mapInArrow(count, "word string, edited boolean, toxic int")
+        .groupBy("word", "edited")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-        .where(F.col("clean") > 0)
+        .collect()
     )
+
+
+def judge_matches(sample: DataFrame, terms: list[str]) -> tuple[list[str], frozenset[str]]:
+    """(terms whose misspellings can be trusted, ordinary words one edit away from a term).
+
+    Ordinary words are those that clean documents use, unless they are 30 times as
+    common in toxic ones.  A term has to be told from the ordinary words that the
+    sample does not show, too.  The words seen in one clean document only tell how
+    many more to expect, so edits of a term are trusted if its most frequent word is 30 times as
+    common in toxic documents as these are in clean ones.  Chance syllables match
+    ever new words, none of them often, so they count only as they are.
+    """
+    totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = max(totals.get(1, 0), 1), max(totals.get(0, 0), 1)
-    return frozenset(
-        r["word"] for r in sums.collect() if r["toxic"] / toxic < 30 * r["clean"] / clean
-    )
+    words = matched_words(sample, TermAutomaton(terms))
+    texts = [r["word"] for r in words]
+    trusted = []
+    for term in terms:
+        own = [words[k] for k in {k for k, *_ in find_hits(texts, TermAutomaton([term]))}]
+        marked = max((r["toxic"] for r in own if not r["edited"] or r["clean"] < 2), default=0)
+        unseen = sum(r["edited"] and r["clean"] == 1 for r in own)
+        if marked / toxic >= 30 * (unseen + 1) / clean:
+            trusted.append(term)
+    ordinary = {
+        r["word"] for r in words if r["edited"] and r["clean"] and r["toxic"] / toxic < 30 * r["clean"] / clean
+    }
+    return trusted, frozenset(ordinary)
 
 
 def hit_features(
@@ -260,8 +286,8 @@ def toxicity_scores(
     """
     sample = labelled_sample(docs, labels, "toxic", most_training_rows)
     terms = learn_lexicon(sample)
-    automaton = TermAutomaton(terms)
-    ordinary = ordinary_words(sample, automaton) if terms else frozenset()
+    trusted, ordinary = judge_matches(sample, terms)
+    automaton = TermAutomaton(terms, exact=frozenset(terms) - frozenset(trusted))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
