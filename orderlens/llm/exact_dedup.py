@@ -1,89 +1,132 @@
-"""Exact deduplication through an extendible-hash index on shared files.
-
-Texts are equal when they are identical after deleting white space.  The
-index holds one entry per distinct text and original length, stored as
-Parquet below the shared folder and split into buckets by the leading bits
-of a 64-bit hash.  The bucket directory doubles until no bucket is overfull,
-so each owner task processes one bucket's range of keys.  Entries whose
-hashes collide are chained in their bucket; equality is decided on the
-bytes of the texts themselves, which are part of the grouping key.
-
-Copies are combined on each executor before anything is shuffled, so a text
-that makes up a third of the corpus is a handful of index entries.
-
-Defined cases: null texts count as empty and equal to blank ones; repeated
-rows are copies of each other; an empty table gives an empty result; further
-columns are ignored.
+"""Exact duplicates of texts, white space aside, found through an extendible-hash index.
+
+Texts are hashed to 64 bits.  A directory maps the leading bits of a hash to a
+bucket; it doubles until no bucket is overfull, and slots that need not be told
+apart share one.  It is grown from the hashes alone, before any text moves.
+
+The index is then filled bucket by bucket.  A hash that occurs once belongs to a
+text without copies.  Texts whose hash occurs again are compared within their
+bucket, byte by byte: different texts of one hash are chained there, each an
+entry of its own.  Every document is looked up in the stored index.
+
+Copies are combined on each executor before anything is shuffled, and texts that
+hold a large share of the corpus are looked up by broadcast, so a text that makes
+up a third of it is no burden for one task.
+
+Defined cases: null texts count as empty and equal to blank ones; very long texts
+are compared whole; repeated rows are copies of each other; an empty table gives an
+empty result; further columns are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.text import split_by_ids, without_rows, without_space
 from orderlens.session import cut_lineage, new_work_path
 
-DIRECTORY_BITS = 12  # the directory has at most 2**12 slots
 BUCKET_ENTRIES = 20_000
+BROADCAST_SLOTS = 1 << 20  # a larger directory is joined by shuffle
+FREQUENT_TEXTS = 1000  # a text with more than this fraction of all rows is frequent
+_INDEX = "bucket long, text_hash long, text_sha256 string, n_chars int, first_id long, copies long"
 
 
-def grow_directory(
-    slot_counts: dict[int, int], capacity: int, most_bits: int = DIRECTORY_BITS
-) -> dict[int, tuple[int, int]]:
-    """Map every directory slot to its bucket, (leading bits, number of bits).
+def _slot(bits: int) -> Column:
+    """The leading bits of a row's hash."""
+    return F.shiftrightunsigned("text_hash", 64 - bits)
 
-    Starting from one bucket, an overfull bucket is split by one more bit
-    until it holds at most `capacity` entries or `most_bits` are used.
-    """
-    directory = {}
-    waiting = [(0, 0, dict(slot_counts))]
-    while waiting:
-        prefix, bits, counts = waiting.pop()
-        if sum(counts.values()) <= capacity or bits == most_bits:
-            directory.update(dict.fromkeys(counts, (prefix, bits)))
-            continue
-        shift = most_bits - bits - 1
-        for bit in (0, 1):
-            half = {s: n for s, n in counts.items() if (s >> shift) & 1 == bit}
-            if half:
-                waiting.append((prefix * 2 + bit, bits + 1, half))
-    return directory
-
-
-def build_index(docs: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """Write the index of `docs` to `path` and return it as stored.
 
-    Columns: bucket, text_hash, text_sha256, n_chars, first_id, copies; one row
-    per distinct text and original length.
+def grow_directory(hashes: DataFrame, capacity: int = BUCKET_ENTRIES) -> tuple[DataFrame, int]:
+    """(slot and bucket of every slot in use, number of leading bits that name a slot).
+
+    `hashes` holds each text_hash once.  The directory starts with as many slots
+    as full buckets would need.  A bucket is named by its first slot and holds
+    at most `capacity` hashes.
     """
-    spark = docs.sparkSession
-    bodies = docs.select(
-        "doc_id",
+    first = bits = max(1, (hashes.count() // capacity).bit_length())
+    while True:
+        slots = cut_lineage(hashes.groupBy(_slot(bits).alias("slot")).agg(F.count(F.lit(1)).alias("entries")))
+        fullest = slots.agg(F.max("entries")).first()[0] or 0
+        if fullest <= capacity or bits == 63:
+            break
+        bits += 1
+    levels = slots.withColumn("depth", F.explode(F.sequence(F.lit(first), F.lit(bits)))).withColumn(
+        "begin", F.expr(f"shiftleft(shiftright(slot, {bits} - depth), {bits} - depth)")
+    )
+    fitting = (
+        levels.groupBy("depth", "begin")
+        .agg(F.sum("entries").alias("held"))
+        .where((F.col("held") <= capacity) | (F.col("depth") == bits))
+        .drop("held")
+    )
+    directory = (
+        levels.join(fitting, ["depth", "begin"])
+        .groupBy("slot")
+        .agg(F.min(F.struct("depth", "begin"))["begin"].alias("bucket"))
+    )
+    return cut_lineage(directory), bits
+
+
+def text_hash(body: Column) -> Column:
+    """The 64-bit hash that places a text in the index."""
+    return F.xxhash64(body)
+
+
+def _bodies(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
         F.length(F.coalesce("text", F.lit(""))).alias("n_chars"),
         without_space(F.col("text")).alias("__body"),
-    ).withColumn("text_hash", F.xxhash64("__body"))
-    entries = cut_lineage(
-        bodies.groupBy("text_hash", "__body", "n_chars")
-        .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-        .select("text_hash", F.sha2("__body", 256).alias("text_sha256"), "n_chars", "first_id", "copies")
+    ).withColumn("text_hash", text_hash(F.col("__body")))
+
+
+def text_keys(docs: DataFrame) -> DataFrame:
+    """doc_id, n_chars, text_hash and text_sha256 of every row, stored."""
+    return cut_lineage(
+        _bodies(docs).select("doc_id", "n_chars", "text_hash", F.sha2("__body", 256).alias("text_sha256"))
+    )
+
+
+def build_index(docs: DataFrame, keys: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+    """Write the index of `docs`, whose `text_keys` are `keys`, to `path` and return it as stored.
+
+    Columns: bucket, text_hash, text_sha256, n_chars, first_id, copies; one row
+    per distinct text and original length.  text_sha256 tells the texts of a
+    chain apart and is null where the hash occurs once.  Each bucket lies in one file.
+    """
+    hashes = cut_lineage(
+        keys.groupBy("text_hash").agg(
+            F.max("n_chars").alias("n_chars"), F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")
+        )
     )
-    slot = F.shiftrightunsigned("text_hash", 64 - DIRECTORY_BITS).cast("int")
-    counts = {r["slot"]: r["count"] for r in entries.groupBy(slot.alias("slot")).count().collect()}
-    directory = spark.createDataFrame(
-        [(s, f"{b:0{n}b}" if n else "all") for s, (b, n) in grow_directory(counts, capacity).items()],
-        "__slot int, bucket string",
+    directory, bits = grow_directory(hashes, capacity)
+    if directory.count() <= BROADCAST_SLOTS:
+        directory = F.broadcast(directory)
+
+    def in_buckets(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slot", _slot(bits)).join(directory, "slot").drop("slot")
+
+    repeated = hashes.where("copies > 1").select("text_hash")
+    # Hashes that share a bit of the filter with a repeated one are compared too, which is harmless.
+    compared, _ = split_by_ids(_bodies(docs), repeated, "text_hash")
+    _, single = split_by_ids(hashes, repeated, "text_hash")
+    chains = (
+        in_buckets(compared)
+        .groupBy("bucket", "text_hash", "__body", "n_chars")
+        .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("text_sha256", F.sha2("__body", 256))
     )
+    names = ["bucket", "text_hash", "text_sha256", "n_chars", "first_id", "copies"]
+    alone = in_buckets(single).withColumn("text_sha256", F.lit(None).cast("string"))
     (
-        entries.withColumn("__slot", slot)
-        .join(F.broadcast(directory), "__slot")  # at most 2**DIRECTORY_BITS rows
-        .drop("__slot")
+        chains.select(*names)
+        .union(alone.select(*names))
         .repartition("bucket")
-        .write.partitionBy("bucket")
-        .parquet(path)
+        .sortWithinPartitions("bucket", "text_hash")
+        .write.parquet(path)
     )
-    schema = "text_hash long, text_sha256 string, n_chars int, first_id long, copies long, bucket string"
-    return spark.read.schema(schema).parquet(path)
+    return docs.sparkSession.read.schema(_INDEX).parquet(path)
 
 
 def exact_duplicates(
@@ -94,14 +137,20 @@ def exact_duplicates(
     Of equal texts, the row with the most code points in its original text
     stays, then the one with the smallest id.
     """
-    path = index_path or new_work_path(docs.sparkSession, "text-index")
-    index = build_index(docs, path, capacity)
+    keys = text_keys(docs)
+    index = build_index(docs, keys, index_path or new_work_path(docs.sparkSession, "text-index"), capacity)
     best = F.max(F.struct("n_chars", (-F.col("first_id")).alias("rank"), "first_id"))
-    groups = index.groupBy(F.col("text_sha256").alias("__sha")).agg(
-        best["first_id"].alias("keep_id"), F.sum("copies").alias("group_size")
+    texts = cut_lineage(
+        index.groupBy("bucket", F.col("text_hash").alias("__hash"), F.col("text_sha256").alias("__sha")).agg(
+            best["first_id"].alias("keep_id"), F.sum("copies").alias("group_size")
+        )
     )
-    members = docs.select("doc_id", F.sha2(without_space(F.col("text")), 256).alias("text_sha256"))
-    return members.join(groups, F.col("text_sha256") == F.col("__sha")).select(
+    same = (F.col("text_hash") == F.col("__hash")) & (F.col("__sha").isNull() | (F.col("text_sha256") == F.col("__sha")))
+    is_frequent = F.col("group_size") * FREQUENT_TEXTS > keys.count()
+    frequent = F.broadcast(texts.where(is_frequent & (F.col("group_size") > 1)))  # fewer than FREQUENT_TEXTS rows
+    others = texts.where(~(is_frequent & (F.col("group_size") > 1)))
+    found = keys.join(frequent, same).union(keys.join(frequent, same, "left_anti").join(others, same))
+    return found.select(
         "doc_id",
         "keep_id",
         "group_size",

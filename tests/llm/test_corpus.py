@@ -172,11 +172,16 @@ def test_mix_meets_targets(docs, texts, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
-def test_exact_copies(docs, texts, nothing):
+@pytest.mark.parametrize("colliding", [False, True])
+def test_exact_copies(docs, texts, nothing, monkeypatch, colliding):
+    if colliding:  # texts of equal length share a hash and are chained in their bucket
+        monkeypatch.setattr(exact_dedup, "text_hash", lambda body: F.xxhash64(F.length(body)))
     groups: dict[str, list] = {}
     for i, t in texts.items():
         groups.setdefault("".join(WORD.findall(t)), []).append((-len(t), i))
-    for r in exact_dedup.exact_duplicates(docs, capacity=4).collect():
+    rows = exact_dedup.exact_duplicates(docs, capacity=4).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(texts)
+    for r in rows:
         body = "".join(WORD.findall(texts[r.doc_id]))
         assert (r.keep_id, r.group_size) == (min(groups[body])[1], len(groups[body]))
         assert r.text_sha256 == hashlib.sha256(body.encode()).hexdigest()
@@ -194,9 +199,12 @@ def test_repeated_rows_count_once(spark):
     assert sorted(mixing.mixed_documents(near).collect()) == sorted(expected.collect())
 
 
-def test_directory_splits_overfull_buckets():
-    directory = exact_dedup.grow_directory({0: 3, 1: 3, 8: 1, 15: 1}, capacity=4, most_bits=4)
-    assert directory == {0: (0, 4), 1: (1, 4), 8: (1, 1), 15: (1, 1)}
+def test_directory_splits_overfull_buckets(spark):
+    leading = [0, 0, 0, 1, 1, 1, 8, 15]  # the first four bits of eight hashes
+    hashes = [((v << 60 | n) + 2**63) % 2**64 - 2**63 for n, v in enumerate(leading)]
+    directory, bits = exact_dedup.grow_directory(spark.createDataFrame([(h,) for h in hashes], "text_hash long"), 5)
+    assert bits == 4
+    assert {r.slot: r.bucket for r in directory.collect()} == {0: 0, 1: 1, 8: 8, 15: 8}
 
 
 @pytest.mark.parametrize("small_bucket", [128, 1])
