@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm.exact_dedup import without_copies
-from orderlens.llm.text import split_by_ids, without_rows
+from orderlens.llm.text import join_groups, split_by_ids, without_rows
 
 
 @pytest.mark.parametrize("every", [1, 7, 5000])
@@ -26,3 +28,12 @@ def test_copies_and_repeated_rows_go(spark):
     rows = [(1, "a b"), (2, "ab"), (3, "c"), (3, "c"), (3, "c"), (4, None), (5, " "), (6, "d"), (7, "ab"), (7, "ab")]
     got = without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, got)) == [(1, "a b"), (3, "c"), (5, " "), (6, "d")]
+
+
+def test_frequent_and_rare_keys_are_joined_alike(spark):
+    rows = [(i, "hot" if i % 3 else f"k{i % 20}") for i in range(200)] + [(999, None)]
+    found = spark.createDataFrame(rows, "id long, key string")
+    groups = found.groupBy("key").count().where("count > 3")
+    got = join_groups(found, groups, "key", "count", frequent=5).collect()
+    sizes = Counter(key for _, key in rows)
+    assert sorted(map(tuple, got)) == sorted((i, k, sizes[k]) for i, k in rows if sizes[k] > 3)
