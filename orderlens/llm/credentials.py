@@ -3,13 +3,15 @@
 Texts are scanned once for assignments (`password=...`), access key ids and
 long hexadecimal strings, and for tokens in formats of their own.  The
 secrets found are hashed and counted over the whole corpus by distinct
-repositories and owners.  A secret held by few owners looks live; one that
-many owners hold is an example that people copied.  Tokens in formats of
-their own are reported only where they look live.
+repositories and owners.  A secret held by few owners, in few repositories,
+looks live; one that many owners hold, or that one owner's repositories repeat
+all over, is an example that people copied.  Tokens in formats of their own are
+reported only where they look live.
 
 Counting goes in steps (repository and owner, then owner, then secret), each
-combined on the executors first, so a secret copied a billion times is no
-burden for one task.
+combined on the executors first, and the counts of widely held secrets reach
+their documents by broadcast, so a secret copied a billion times is no burden
+for one task.
 
 Defined cases: null texts are empty, texts without secrets return zeros and
 empty strings, repeated rows each get their result and count as one
@@ -27,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.text import join_groups
 from orderlens.session import cut_lineage
 
 KINDS = ("assign", "access", "hex", "provider", "private_key")
@@ -135,11 +138,15 @@ def ownership(spans: DataFrame) -> DataFrame:
     )
 
 
-def secret_scan(docs: DataFrame, owner: str = "source", most_owners: int = 2) -> DataFrame:
+def secret_scan(
+    docs: DataFrame, owner: str = "source", most_owners: int = 2, most_repositories: int = 20
+) -> DataFrame:
     """Per document: counts per kind, digest of the base spans, all spans, and live-looking ones.
 
     A document is a repository and `owner` names the column of its owner.  A
-    secret held by at most `most_owners` owners looks live.
+    secret held by at most `most_owners` owners in at most `most_repositories`
+    repositories looks live.  `owners` and `repositories` are those of the
+    document's most widely held listed secrets, 0 without any.
     """
     scanned = cut_lineage(
         docs.select("doc_id", F.col(owner).cast("string").alias("owner"), "text").mapInArrow(
@@ -149,19 +156,20 @@ def secret_scan(docs: DataFrame, owner: str = "source", most_owners: int = 2) ->
     spans = scanned.select("doc_id", "owner", F.explode("spans").alias("s")).select(
         "doc_id", "owner", "s.*"
     )
-    held = ownership(spans.withColumnRenamed("doc_id", "repository")).select(
-        F.col("secret").alias("held_secret"), (F.col("owners") <= most_owners).alias("live")
-    )
+    held = cut_lineage(ownership(spans.withColumnRenamed("doc_id", "repository")))
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     names = F.array(*[F.lit(k) for k in KINDS])
+    distinct = spans.select("doc_id", "kind", "start", "end", "secret").distinct()
     judged = (
-        spans.select("doc_id", "kind", "start", "end", "secret")
-        .distinct()
-        .join(held, F.col("secret") == F.col("held_secret"))
+        join_groups(distinct, held, "secret", "repositories")
+        .withColumn("live", live)
         .where(F.col("live") | (F.col("kind") < 3))
         .groupBy(F.col("doc_id").alias("judged_id"))
         .agg(
             F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("listed"),
             F.count_if("live").alias("live_spans"),
+            F.max("owners").alias("owners"),
+            F.max("repositories").alias("repositories"),
         )
     )
     listed = F.transform(
@@ -175,4 +183,6 @@ def secret_scan(docs: DataFrame, owner: str = "source", most_owners: int = 2) ->
         "base_sha256",
         F.coalesce(F.array_join(listed, ","), F.lit("")).alias("spans"),
         F.coalesce("live_spans", F.lit(0)).cast("long").alias("n_live"),
+        F.coalesce("owners", F.lit(0)).cast("long").alias("owners"),
+        F.coalesce("repositories", F.lit(0)).cast("long").alias("repositories"),
     )

@@ -141,6 +141,40 @@ def test_secrets_copied_by_many_owners_are_examples(spark, nothing):
     assert credentials.secret_scan(nothing).count() == 0
 
 
+def test_secrets_repeated_all_over_by_one_owner_are_examples(spark):
+    # The credentials below are made up for this test.
+    shared, own = "ghp_" + "c3D4" * 9, "ghp_" + "e5F6" * 9
+    rows = [(i, f"use {shared}", None, "s", None, 0.1, 1) for i in range(4)]
+    rows += [(7, f"use {own}", None, "s", None, 0.1, 1), (8, None, None, None, None, 0.1, 1)]
+    scan = credentials.secret_scan(spark.createDataFrame(rows, SCHEMA), most_repositories=3)
+    found = {r.doc_id: (r.spans, r.n_live, r.owners, r.repositories) for r in scan.collect()}
+    assert found == {**dict.fromkeys(range(4), ("", 0, 0, 0)), 7: ("provider:4:44", 1, 1, 1), 8: ("", 0, 0, 0)}
+
+
+def test_base_spans_match_a_plain_search(spark):
+    # Random text made up for this test, rich in almost-credentials.
+    rng = random.Random(11)
+    bits = ["Password", "api_key", "apikey", "TOKEN", "secret", '"', "'", ":", "=", " ", "\n", "AKIA", "Z9" * 8]
+    bits += ["abc123", "é", "0f" * 12, "0f" * 11, "x/+=", "-"]
+    texts = {i: "".join(rng.choices(bits, k=rng.randint(0, 60))) for i in range(300)}
+    patterns = {
+        "assign": r"""(?ai:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": r"(AKIA[A-Z0-9]+)",
+        "hex": r"([0-9a-f]+)",
+    }
+    least = {"assign": 6, "access": 20, "hex": 24}
+    rows = [(i, t, None, "s", None, 0.1, 1) for i, t in texts.items()]
+    for r in credentials.secret_scan(spark.createDataFrame(rows, SCHEMA)).collect():
+        spans = [
+            (m.start(), place, f"{kind}:{m.start()}:{m.end()}")
+            for place, (kind, pattern) in enumerate(patterns.items())
+            for m in re.finditer(pattern, texts[r.doc_id])
+            if len(m[1]) >= least[kind]
+        ]
+        assert r.n_assign + r.n_access + r.n_hex == len(spans)
+        assert r.base_sha256 == hashlib.sha256(",".join(s[2] for s in sorted(spans)).encode()).hexdigest()
+
+
 def test_private_key_is_the_whole_block(spark):
     # The keys below are made up for this test.
     body = "MHcCAQEE" + "IAbCdEfGh0123456" * 6
