@@ -8,6 +8,9 @@ sizes of the partitions before it.  The partition sizes form a table with
 one row per shuffle partition, so broadcasting it is bounded by the
 configured partition count, not by the data.
 
+Only the columns that decide the order are sorted.  A tile is then told by
+comparing a row with the last key of each tile, so whole rows stay where they are.
+
 Every ordering is total: ties in the value are broken by an id column, so
 ranks and tiles are the same at any partitioning.
 """
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens.session import cut_lineage
 
+MOST_GROUPS = 1000  # of approximate tiles; bounds the marks that are ranked in one task
 _ROW_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
@@ -28,36 +32,6 @@ def _idiv(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def ntile_of_rank(rank: Column, n: Column, tiles: int) -> Column:
-    """Tile (1..tiles) of 1-based ``rank`` among ``n`` rows, larger tiles first.
-
-    With ``q, m = divmod(n, tiles)`` the first ``m`` tiles hold ``q + 1`` rows
-    and the rest ``q``, matching SQL ``NTILE``.
-    """
-    k = F.lit(tiles).cast("long")
-    q = _idiv(n, k)
-    m = F.pmod(n, k)
-    c = m * (q + 1)
-    first = _idiv(rank - 1, q + 1) + 1
-    rest = m + _idiv(rank - c - 1, F.greatest(q, F.lit(1))) + 1
-    return F.when(rank <= c, first).otherwise(rest).cast("int")
-
-
-def _sort_columns(value: str, id_col: str, descending: bool) -> list[Column]:
-    v = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
-    return [v, F.asc(id_col)]
-
-
-def global_rank(
-    df: DataFrame, value: str, id_col: str, rank_col: str, descending: bool = False
-) -> DataFrame:
-    """Add ``rank_col`` (1..n, no ties) and ``_n`` (row count) by (value, id).
-
-    Nulls in ``value`` sort last.
-    """
-    return rank_by(df, _sort_columns(value, id_col, descending), rank_col)
-
-
 def rank_by(df: DataFrame, order: list[Column], rank_col: str) -> DataFrame:
     """Add ``rank_col`` (1..n) and ``_n`` (row count) for a total ``order``.
 
@@ -82,6 +56,39 @@ def rank_by(df: DataFrame, order: list[Column], rank_col: str) -> DataFrame:
     ).drop(pos, "_part", "_offset")
 
 
+def _order_key(value: str, id_col: str, descending: bool) -> Column:
+    """A struct whose natural order is (value asc/desc, nulls last, id asc)."""
+    v = F.col(value)
+    return F.struct(v.isNull().alias("f0"), (-v if descending else v).alias("f1"), F.col(id_col).alias("f2"))
+
+
+def _tile_ends(tiles: int) -> list[Column]:
+    """Rank of the last row of every tile but the highest, among ``_n`` rows.
+
+    With ``q, m = divmod(n, tiles)`` the first ``m`` tiles hold ``q + 1`` rows
+    and the rest ``q``, matching SQL ``NTILE``.
+    """
+    size, larger = _idiv(F.col("_n"), F.lit(tiles)), F.pmod("_n", F.lit(tiles))
+    return [size * j + F.least(larger, F.lit(j)) for j in range(1, tiles)]
+
+
+def _keys_at_ends(ranked: DataFrame, key: str, tiles: int) -> DataFrame:
+    """One row with a struct of the first key at or after each tile's end."""
+    return ranked.agg(
+        F.struct(
+            *[F.min(F.when(F.col("_rank") >= e, F.col(key))).alias(f"c{j}") for j, e in enumerate(_tile_ends(tiles))]
+        )
+    )
+
+
+def _add_tiles(keyed: DataFrame, cuts: Column, out: str, tiles: int) -> DataFrame:
+    """Add ``out``: one more than the number of tiles that end before the row's ``_key``."""
+    tile = F.lit(1)
+    for j in range(tiles - 1):
+        tile = tile + (cuts[f"c{j}"] < F.col("_key")).cast("int")
+    return keyed.withColumn(out, tile).drop("_key")
+
+
 def exact_tiles(
     df: DataFrame,
     value: str,
@@ -90,23 +97,22 @@ def exact_tiles(
     tiles: int = 4,
     descending: bool = False,
 ) -> DataFrame:
-    """Add ``out``: exact ``NTILE(tiles)`` over (value, id), nulls last."""
-    ranked = global_rank(df, value, id_col, "_rank", descending)
-    return ranked.withColumn(out, ntile_of_rank(F.col("_rank"), F.col("_n"), tiles)).drop(
-        "_rank", "_n"
-    )
-
+    """Add ``out``: exact ``NTILE(tiles)`` over (value, id), nulls last; ids are unique.
 
-def _order_key(value: str, id_col: str, descending: bool) -> Column:
-    """A struct whose natural order is (value asc/desc, nulls last, id asc)."""
-    v = F.col(value)
-    return F.struct(v.isNull().alias("f0"), (-v if descending else v).alias("f1"), F.col(id_col).alias("f2"))
+    ``df`` is read twice, for its keys and for its rows, so it should be stored.
+    """
+    keyed = df.withColumn("_key", _order_key(value, id_col, descending))
+    order = [F.asc(f"_key.{field}") for field in ("f0", "f1", "f2")]
+    ranked = rank_by(keyed.select("_key"), order, "_rank")
+    at_ends = ranked.where(F.col("_rank").isin(*_tile_ends(tiles)))
+    return _add_tiles(keyed, _keys_at_ends(at_ends, "_key", tiles).scalar(), out, tiles)
 
 
 def tile_cuts(keyed: DataFrame, key: str, id_col: str, tiles: int, marks: int = 500) -> DataFrame:
     """One row holding the last key of every tile but the highest, found from all rows.
 
-    Rows are dealt into one group per shuffle partition by a hash of their id.
+    Rows are dealt into one group per shuffle partition, up to ``MOST_GROUPS``, by
+    a hash of their id.
     Every group is sorted on its own and represented by about ``marks`` evenly
     spaced keys, each standing for the rows since the one before.  The cuts are
     read off all marks in order; their rank is off by less than
@@ -124,15 +130,11 @@ def tile_cuts(keyed: DataFrame, key: str, id_col: str, tiles: int, marks: int =
         .where((left_over == 0) | (F.col("_place") == F.col("_size")))
         .select("_mark", F.when(left_over == 0, step).otherwise(left_over).alias("_rows"))
     )
-    # The windows below see the marks only: at most `marks` + 1 rows per shuffle partition.
+    # The windows below see the marks only: at most `marks` + 1 rows per group.
     ranked = marked.withColumn("_rank", F.sum("_rows").over(Window.orderBy("_mark"))).withColumn(
         "_n", F.sum("_rows").over(Window.partitionBy())
     )
-    size, larger = _idiv(F.col("_n"), F.lit(tiles)), F.pmod("_n", F.lit(tiles))
-    ends = [size * j + F.least(larger, F.lit(j)) for j in range(1, tiles)]
-    return ranked.agg(
-        F.struct(*[F.min(F.when(F.col("_rank") >= e, F.col("_mark"))).alias(f"c{j}") for j, e in enumerate(ends)])
-    )
+    return _keys_at_ends(ranked, "_mark", tiles)
 
 
 def approximate_tiles(
@@ -151,8 +153,4 @@ def approximate_tiles(
     boundary, by less than ``1 / marks`` of all rows.
     """
     keyed = df.withColumn("_key", _order_key(value, id_col, descending))
-    cuts = tile_cuts(keyed, "_key", id_col, tiles, marks).scalar()
-    tile = F.lit(1)
-    for j in range(tiles - 1):
-        tile = tile + (cuts[f"c{j}"] < F.col("_key")).cast("int")
-    return keyed.withColumn(out, tile).drop("_key")
+    return _add_tiles(keyed, tile_cuts(keyed, "_key", id_col, tiles, marks).scalar(), out, tiles)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.ranking import rank_by
+from orderlens.session import cut_lineage
 
 _PPM = 1_000_000
 
@@ -33,17 +34,15 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split_col`` = ``test`` or ``train``, stratified by ``label``.
 
-    Rows are ranked once over (label, hash, key) with the distributed global
-    rank, so a class holding most rows is never gathered in one task.  The
-    per-class sizes are a table of one row per class value.
+    Only (label, hash, key) is sorted, with the distributed global rank, so a
+    class holding most rows is never gathered in one task.  The last test row
+    of each class then tells the split of every stored row; keys are unique.
     """
     h = F.xxhash64(F.lit(seed).cast("long"), *[F.col(k) for k in key])
-    hashed = df.withColumn("_h", h)
+    hashed = cut_lineage(df.withColumn("_h", h))
     order = [F.asc(label), F.asc("_h")] + [F.asc_nulls_first(k) for k in key]
-    ranked = rank_by(hashed, order, "_grank")
+    ranked = rank_by(hashed.select(label, "_h", *key), order, "_grank")
     before = Window.orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
-    # Class sizes come from the checkpointed, ranked rows, not from the
-    # input's lineage, which would be computed a second time.
     sizes = (
         ranked.groupBy(label)
         .agg(F.count(F.lit(1)).alias("_class_n"))
@@ -54,10 +53,17 @@ def stratified_split(
         )
     )
     in_class = F.col("_grank") - F.col("_class_offset")
-    return (
+    place = F.struct("_h", *key)
+    last_test = (
         ranked.join(F.broadcast(sizes), label)
-        .withColumn(split_col, F.when(in_class <= F.col("_class_test"), "test").otherwise("train"))
-        .drop("_h", "_grank", "_n", "_class_test", "_class_offset")
+        .where(in_class == F.col("_class_test"))
+        .select(label, place.alias("_last"))
+    )  # one row per class at most
+    is_test = F.coalesce(place <= F.col("_last"), F.lit(False))
+    return (
+        hashed.join(F.broadcast(last_test), label, "left")
+        .withColumn(split_col, F.when(is_test, "test").otherwise("train"))
+        .drop("_h", "_last")
     )
 
 
