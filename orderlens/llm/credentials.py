@@ -9,9 +9,8 @@ all over, is an example that people copied.  Tokens in formats of their own are
 reported only where they look live.
 
 Counting goes in steps (repository and owner, then owner, then secret), each
-combined on the executors first, and the counts of widely held secrets reach
-their documents by broadcast, so a secret copied a billion times is no burden
-for one task.
+combined on the executors first, so a secret copied a billion times is no
+burden for one task.
 
 Defined cases: null texts are empty, texts without secrets return zeros and
 empty strings, repeated rows each get their result and count as one
@@ -29,7 +28,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.text import join_groups
 from orderlens.session import cut_lineage
 
 KINDS = ("assign", "access", "hex", "provider", "private_key")
@@ -156,12 +154,12 @@ def secret_scan(
     spans = scanned.select("doc_id", "owner", F.explode("spans").alias("s")).select(
         "doc_id", "owner", "s.*"
     )
-    held = cut_lineage(ownership(spans.withColumnRenamed("doc_id", "repository")))
+    held = ownership(spans.withColumnRenamed("doc_id", "repository"))
     live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     names = F.array(*[F.lit(k) for k in KINDS])
     distinct = spans.select("doc_id", "kind", "start", "end", "secret").distinct()
     judged = (
-        join_groups(distinct, held, "secret", "repositories")
+        distinct.join(held, "secret")
         .withColumn("live", live)
         .where(F.col("live") | (F.col("kind") < 3))
         .groupBy(F.col("doc_id").alias("judged_id"))

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.text import join_groups, split_by_ids
+from orderlens.llm.text import split_by_ids
 from orderlens.llm.words import mix, powers, text_blocks, text_bytes
 from orderlens.session import cut_lineage
 
@@ -231,10 +231,14 @@ def repeated_spans(docs: DataFrame, length: int = 200, part_rows: int = PART_ROW
     """Byte ranges of every document that repeated strings cover: id, first, end; they may overlap."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = texts.mapInArrow(_anchor_rows(length), "id long, anchor long")
-    twice = cut_lineage(found.groupBy("anchor").count().where("count > 1"))
+    twice = (
+        found.groupBy("anchor")
+        .count()
+        .where("count > 1")
+        .select("anchor", F.ceil(F.col("count") / part_rows).alias("parts"))
+    )
     listed = cut_lineage(
-        join_groups(found, twice, "anchor", "count")
-        .withColumn("parts", F.ceil(F.col("count") / part_rows))
+        found.join(twice, "anchor")
         .groupBy(F.col("id").alias("listed_id"))
         .agg(F.array_sort(F.collect_set(F.struct("anchor", "parts"))).alias("anchors"))
     )

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FILTER_BITS = 1 << 24  # of the bitmap of ids: 2 MB
-FREQUENT = 1000  # a key is frequent if more than this fraction of all rows have it
 SPACE = r"[\x20\x09-\x0D]"
 
 
@@ -79,31 +78,3 @@ def keep_rows(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFr
     """Rows of `docs` whose id occurs in the first column of `ids`; columns are unchanged."""
     kept = ids.select(F.col(ids.columns[0]).alias("__kept_id"))
     return docs.join(kept, F.col(id_col) == F.col("__kept_id"), "left_semi")
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, frequent: int = FREQUENT) -> DataFrame:
-    """Inner join of `rows` with `groups` on `key`, where a few keys may hold most rows.
-
-    `groups` has one row per key, and its column `size` counts the key's rows.
-    Fewer than `frequent` keys can hold more than 1 / `frequent` of all rows:
-    those are joined by broadcast, and their rows are then spread by a hash of
-    the whole row instead of the key.  `groups` is read several times, so it
-    should be stored.
-    """
-    total = groups.agg(F.sum(size)).first()[0] or 0
-    values = F.struct(*[c for c in groups.columns if c != key])
-    many = F.col(size) * frequent > total
-    hot = groups.where(many).select(F.col(key).alias("__hot_key"), values.alias("__hot"))
-    others = groups.where(~many).select(
-        F.col(key).alias("__key"), F.xxhash64(key).alias("__key_spread"), values.alias("__other")
-    )
-    is_hot = F.col("__hot_key").isNotNull()
-    spread = rows.join(F.broadcast(hot), F.col(key) == F.col("__hot_key"), "left").withColumn(
-        "__spread", F.when(is_hot, F.xxhash64(*rows.columns)).otherwise(F.xxhash64(key))
-    ).drop("__hot_key")
-    return (
-        spread.join(others, (F.col(key) == F.col("__key")) & (F.col("__spread") == F.col("__key_spread")), "left")
-        .withColumn("__found", F.coalesce("__hot", "__other"))
-        .where("__found is not null")
-        .select(*rows.columns, "__found.*")
-    )
