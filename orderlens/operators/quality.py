@@ -7,7 +7,7 @@ key never gathers its rows in one task, and anti-joins run on distinct keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import ratio_pct_half_even
@@ -63,6 +63,15 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def row_digest(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes, ``_h0`` and ``_h1``, that together stand for a whole row.
+
+    Hashing skips nulls, so which columns are null is hashed as well.
+    """
+    parts = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(F.lit(seed), *parts).alias(f"_h{seed}") for seed in (0, 1)]
+
+
 def audit_table(df: DataFrame, table_name: str) -> DataFrame:
     """Shape, null cells and repeated rows of one table.
 
@@ -70,8 +79,10 @@ def audit_table(df: DataFrame, table_name: str) -> DataFrame:
     ``null_pct`` is nulls over all cells times 100, rounded half to even to
     two places (null for an empty table); ``duplicates`` is rows minus
     distinct rows, with nulls comparing equal, so a row seen three times
-    counts two.  Rows are first grouped by all columns, which Spark combines
-    map-side, so heavily repeated rows never gather in one task.
+    counts two.  Rows are first grouped by a 128-bit digest of all columns, so
+    that no whole row is shuffled; two of a billion different rows share one with
+    a chance below 1 in 10**20.  Spark combines the groups map-side, so heavily
+    repeated rows never gather in one task.
     """
     from pyspark.sql.types import DoubleType, FloatType
 
@@ -83,13 +94,15 @@ def audit_table(df: DataFrame, table_name: str) -> DataFrame:
     ]
     per_row_nulls = sum((m.cast("long") for m in missing), F.lit(0).cast("long"))
     n_cols = len(df.columns)
-    groups = df.groupBy(*df.columns).agg(
-        F.count(F.lit(1)).alias("_n"), F.first(per_row_nulls).alias("_nulls")
+    groups = (
+        df.select(*row_digest(df.columns), per_row_nulls.alias("_nulls"))
+        .groupBy("_h0", "_h1")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_nulls").alias("_nulls"))
     )
     totals = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.sum(F.col("_n") * F.col("_nulls")), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum("_nulls"), F.lit(0)).alias("nulls"),
     )
     cells = F.col("rows") * n_cols
     return totals.select(

@@ -26,8 +26,10 @@ def delivered_orders_with_customers(
     orders: DataFrame, customers: DataFrame, items: DataFrame
 ) -> DataFrame:
     """Delivered orders with items, joined to their cleaned customer row (inner)."""
-    c = cleaned_customers(customers)
-    return delivered_order_totals(orders, items).join(c, "customer_id")
+    per_order = delivered_order_totals(orders, items)
+    if "has_customer" in per_order.columns:
+        return per_order.where("has_customer")
+    return per_order.join(cleaned_customers(customers), "customer_id")
 
 
 def orders_master(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.quality import audit_table, row_counts, union_all
 from orderlens.plans import analytics, churn_features as cf, churn_model as cm, extracts, warehouse
-from orderlens.plans.base import latest_purchase_date
+from orderlens.plans.base import joined_orders, latest_purchase_date
 from orderlens.plans.survival import return_dates
 from orderlens.session import cut_lineage, new_work_path
-from orderlens.sources.files import read_csv, store_table, write_csv
+from orderlens.sources.files import read_csv, store_parquet, store_table, write_csv
 from orderlens.sources.raw import RawTables, read_source
 from orderlens.sources.schemas import RAW_TABLES
 from orderlens.sources.warehouse import (
@@ -28,6 +28,8 @@ from orderlens.sources.warehouse import (
 )
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+# In the order in which the functions of ``warehouse`` take them.
+WAREHOUSE_SOURCES = ("shop_customers", "shop_orders", "order_items", "products", "category_translation", "sellers")
 EXAMPLE_SQL_FILE = os.path.join(SQL_DIR, "revenue_by_seller_state_and_year.sql")
 
 
@@ -94,43 +96,49 @@ def bi_extract_export(spark: SparkSession, raw: RawTables, out_dir: str) -> Data
 
 
 def stage_csv_sources(spark: SparkSession, source_dir: str, path: str) -> dict[str, DataFrame]:
-    """Read the nine headed CSV exports once and keep them as typed tables below ``path``.
+    """The nine headed CSV exports; those that are read more than once are kept as typed tables below ``path``.
 
     A missing source or column raises before anything is written.
     """
     sources = {name: read_source(spark, source_dir, name, "csv") for name in RAW_TABLES}
 
     def stage(name: str):
-        return lambda: sources[name].write.parquet(f"{path}/{name}")
+        return lambda: store_parquet(sources[name], f"{path}/{name}")
 
-    run_concurrently({name: stage(name) for name in sources})
-    return {name: spark.read.schema(df.schema).parquet(f"{path}/{name}") for name, df in sources.items()}
+    return sources | run_concurrently({name: stage(name) for name in WAREHOUSE_SOURCES})
 
 
 def csv_full_run(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """From nine CSV exports to a stored warehouse, analyses and BI extracts.
 
-    1. read the exports once into typed tables; 2. check all keys; 3. write a new
-    warehouse below ``out_dir/warehouse``, unseen by readers; 4. compute the audit,
-    analyses and extracts, the latter two from that warehouse; 5. publish the
-    warehouse and replace the headed CSV results below ``out_dir``.
+    1. read the exports of the warehouse into typed tables; 2. check all keys; 3. write
+    a new warehouse below ``out_dir/warehouse``, unseen by readers; 4. compute the audit,
+    analyses and extracts, the latter two from that warehouse, whose orders, items,
+    products and customers are joined once for all; 5. publish the warehouse and replace the headed
+    CSV results below ``out_dir``.
 
     Everything that can fail because of the data happens in steps 1 to 4.  Until
     then the earlier warehouse and results are untouched.  Returns output_name and
     row_count, the rows stored of each of the 14 outputs.
     """
-    s = stage_csv_sources(spark, source_dir, new_work_path(spark, "csv-sources"))
-    keyed = [
-        s[name]
-        for name in ("shop_customers", "shop_orders", "order_items", "products", "category_translation", "sellers")
-    ]
+    work = new_work_path(spark, "csv-sources")
+    s = stage_csv_sources(spark, source_dir, work)
+    keyed = [s[name] for name in WAREHOUSE_SOURCES]
     warehouse.check_keys(*keyed)
     snapshot = write_snapshot(spark, f"{out_dir}/warehouse", warehouse.star_schema(*keyed), publish=False)
     tables = read_snapshot(spark, snapshot)
-    shop = [tables[name] for name in ("fact_orders", "dim_customers", "fact_order_items", "dim_products")]
+    orders, customers, items, products = [
+        tables[name] for name in ("fact_orders", "dim_customers", "fact_order_items", "dim_products")
+    ]
+    joined = store_parquet(joined_orders(orders, customers, items, products), f"{work}/joined_orders")
+    shop = joined, customers, items, products
     results = {"data_quality_audit": union_all([audit_table(df, name) for name, df in s.items()])}
     results |= core_analyses(*shop) | bi_extracts(*shop)
-    done = run_concurrently({name: lambda df=df: cut_lineage(df) for name, df in results.items()})
+    # These two only select from stored rows, so they need no copy of their own.
+    narrow = ("orders_master", "rfm_segments")
+    done = results | run_concurrently(
+        {name: lambda df=df: cut_lineage(df) for name, df in results.items() if name not in narrow}
+    )
     publish_snapshot(spark, snapshot)
     written = _written_counts(spark, done, out_dir, "output_name")
     return row_counts(tables).toDF("output_name", "row_count").unionByName(written)

@@ -47,6 +47,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def store_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` at a new ``path`` and return the stored rows.
+
+    Zstandard halves columns of hexadecimal ids, which Snappy leaves as they are.
+    """
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Store ``df`` as a named catalog table at ``path``, replacing any earlier copy.
 

@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.sources.files import store_parquet
 from orderlens.sources.schemas import WAREHOUSE_TABLES
 
 COMMITS = "_commits"
@@ -62,7 +63,7 @@ def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     snapshot = f"snapshot_{uuid.uuid4().hex}"
 
     def writer(name: str, df: DataFrame):
-        return lambda: df.write.mode("errorifexists").parquet(f"{root}/{snapshot}/{name}")
+        return lambda: store_parquet(df, f"{root}/{snapshot}/{name}")
 
     run_concurrently({name: writer(name, df) for name, df in tables.items()})
     path = f"{root}/{snapshot}"

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens import runners
+from orderlens.operators import star
+from orderlens.operators.quality import audit_table
 from orderlens.plans import check_sql
+from orderlens.plans.base import joined_orders
+from orderlens.plans.jobs import bi_extracts, core_analyses
 from orderlens.plans.warehouse import WarehouseValidationError
-from orderlens.sources.files import write_csv
-from orderlens.sources.raw import SourceError, read_source, records_span_lines
+from orderlens.sources.files import store_parquet, write_csv
+from orderlens.sources.raw import RawTables, SourceError, read_source, records_span_lines
 from orderlens.sources.schemas import RAW_TABLES
 from orderlens.sources.warehouse import current_snapshot, read_warehouse
 from tests.helpers import duck_rows
+from tests.test_plans import plan_text
 
 SQL = {
     "monthly_revenue": check_sql.MONTHLY_REVENUE_SQL,
@@ -86,3 +92,24 @@ def test_text_of_exports_survives(spark, scratch):
     write_csv(review, f"{scratch}/order_reviews.csv")
     assert read_source(spark, scratch, "order_reviews", "csv").select(F.col("review_comment_message")).first()[0] == message
     assert records_span_lines(spark, f"{scratch}/order_reviews.csv")
+
+
+def test_audit_shuffles_digests_and_counts_repeated_rows_exactly(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("b", "b", float("nan")), ("b", "b", float("nan"))]
+    df = spark.createDataFrame(rows + [(None, None, None)] * 3, "x string, y string, z double")
+    audit = audit_table(df, "t")
+    assert [str(v) for v in audit.first()] == ["t", "8", "3", "14", "58.33", "4"]
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_text(audit))
+    assert keys and not any(re.search(r"\b[xyz]#", key) for key in keys)
+
+
+def test_analyses_of_joined_orders_join_nothing_again(spark, sf0001, scratch):
+    raw = RawTables(spark, sf0001)
+    orders, customers = star.fact_orders(raw.shop_orders), star.dim_customers(raw.shop_customers)
+    items, products = star.fact_order_items(raw.order_items), star.dim_products(raw.products, raw.category_translation)
+    joined = store_parquet(joined_orders(orders, customers, items, products), f"{scratch}/joined")
+    for make in (core_analyses, bi_extracts):
+        apart = make(orders, customers, items, products)
+        for name, df in make(joined, customers, items, products).items():
+            assert numbers(df.collect()) == numbers(apart[name].collect()), name
+            assert not re.search(r"keys \[\d+\]: \[(order|customer|product)_id#", plan_text(df)), name
